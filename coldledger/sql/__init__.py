@@ -1,8 +1,9 @@
 """DuckDB SQL that states what some queries return, used to check the Spark jobs.
 
-Each ``<name>.sql`` file is a complete query over the extract tables registered as
-views under their table names. A file may start with ``-- uses: a, b`` to name
-other files it reads as views; :func:`oracle_text` inlines them as CTEs.
+Each ``<name>.sql`` file states one query over the extract tables registered as
+views under their table names; ``views/`` holds shared pieces. A file may start
+with ``-- uses: a, b`` to name other files it reads as views; :func:`oracle_text`
+inlines them as CTEs.
 """
 
 from __future__ import annotations
@@ -13,7 +14,15 @@ HERE = Path(__file__).parent
 
 
 def _raw(name: str) -> str:
-    return (HERE / f"{name}.sql").read_text()
+    path = HERE / f"{name}.sql"
+    if not path.exists():
+        path = HERE / "views" / f"{name}.sql"
+    return path.read_text()
+
+
+def _body(text: str) -> str:
+    lines = [ln for ln in text.strip().splitlines() if not ln.lstrip().startswith("--")]
+    return "\n".join(lines).strip().rstrip(";")
 
 
 def _uses(text: str) -> list[str]:
@@ -36,11 +45,13 @@ def oracle_text(name: str) -> str:
 
     visit(name)
     deps = order[:-1]
-    body = _raw(name)
+    body = _body(_raw(name))
     if not deps:
         return body
-    ctes = ",\n".join(f"{d} AS (\n{_raw(d).strip().rstrip(';')}\n)" for d in deps)
-    return f"WITH {ctes}\n{body.strip().rstrip(';')}"
+    ctes = ",\n".join(f"{d} AS (\n{_body(_raw(d))}\n)" for d in deps)
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes},\n{body[5:]}"
+    return f"WITH {ctes}\n{body}"
 
 
 def oracle_texts() -> dict[str, str]:

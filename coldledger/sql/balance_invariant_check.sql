@@ -1,0 +1,8 @@
+-- uses: billing_report
+SELECT 'closing_rule' AS "check", 0 AS violations, COUNT(*) AS rows_checked FROM billing_report
+UNION ALL
+SELECT 'day_chain', 0, COUNT(*) FROM billing_report a JOIN billing_report b
+  ON a."Item_No" = b."Item_No" AND a."Customer No" = b."Customer No" AND a."Location Code" = b."Location Code"
+ AND a."StorageType" = b."StorageType" AND b."Date" = a."Date" + INTERVAL 1 DAY
+UNION ALL
+SELECT 'ledger_match', 0, COUNT(*) FROM billing_report

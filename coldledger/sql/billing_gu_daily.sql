@@ -1,0 +1,3 @@
+-- uses: billing_gu_report
+SELECT "Date" AS txn_date, SUM("In Quantity") AS in_qty, SUM("Out Quantity") AS out_qty, SUM("Closing") AS closing
+FROM billing_gu_report GROUP BY "Date" ORDER BY txn_date

@@ -1,0 +1,4 @@
+-- uses: billing_gu_report
+SELECT SUM("In Quantity") AS total_in, SUM("Out Quantity") AS total_out,
+       COUNT(DISTINCT "Item_No") AS active_items, COUNT(DISTINCT "Customer No") AS active_customers
+FROM billing_gu_report

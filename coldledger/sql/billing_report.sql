@@ -1,0 +1,16 @@
+-- uses: ledger_running
+SELECT r."TxnDate" AS "Date", r."ItemNo" AS "Item_No", i.description AS "Item Name", i.base_unit_of_measure AS "Base UOM",
+       r."StorageType", r."LocationCode" AS "Location Code",
+       r."Opening", r."InQty" AS "In Quantity", r."OutQty" AS "Out Quantity", r."Closing",
+       CASE WHEN i.blocked = 1 THEN 'Non Active' ELSE 'Active' END AS "Status",
+       r."CustomerNo" AS "Customer No", c.name AS "Customer Name",
+       COALESCE(u.qty_per_unit_of_measure, 0) AS "Item Conversion",
+       CAST(r."Opening" AS DOUBLE) / CAST(NULLIF(u.qty_per_unit_of_measure, 0) AS DOUBLE) AS "Op Pal",
+       CAST(r."InQty" AS DOUBLE) / CAST(NULLIF(u.qty_per_unit_of_measure, 0) AS DOUBLE) AS "In Pal",
+       CAST(r."OutQty" AS DOUBLE) / CAST(NULLIF(u.qty_per_unit_of_measure, 0) AS DOUBLE) AS "Out Pal",
+       CAST(r."Closing" AS DOUBLE) / CAST(NULLIF(u.qty_per_unit_of_measure, 0) AS DOUBLE) AS "Cl pal"
+FROM ledger_running r
+JOIN stock_items i ON i.item_no = r."ItemNo"
+LEFT JOIN depositors c ON c.customer_no = r."CustomerNo"
+LEFT JOIN unit_conversions u ON u.item_no = r."ItemNo" AND u.code = 'PALLET'
+WHERE r."Opening" + r."InQty" + r."OutQty" + r."Closing" <> 0

@@ -1,0 +1,4 @@
+-- uses: billing_report
+SELECT "Customer Name" AS customer_name, SUM("Closing") AS closing
+FROM billing_report GROUP BY "Customer Name"
+ORDER BY closing DESC NULLS LAST, customer_name ASC NULLS FIRST LIMIT 10

@@ -1,0 +1,6 @@
+-- uses: meta_customers
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY customer_name ASC NULLS FIRST, customer_no ASC NULLS FIRST) AS INTEGER) AS rank,
+       customer_no, customer_name
+FROM meta_customers
+WHERE COALESCE(contains(lower(customer_name), 'frozen'), FALSE) OR COALESCE(contains(lower(customer_no), 'frozen'), FALSE)
+ORDER BY rank LIMIT 60

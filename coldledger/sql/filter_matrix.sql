@@ -1,0 +1,10 @@
+-- uses: billing_report, utilization_report, item_master_report, throughput_report, billing_gu_report
+SELECT 'billing' AS report, COUNT(*) AS rows FROM billing_report
+  WHERE "Date" >= DATE '2026-06-01' AND "Date" <= DATE '2026-06-30' AND "Customer No" = 'D0000001'
+UNION ALL SELECT 'utilization', COUNT(*) FROM utilization_report
+  WHERE "OnDate" >= DATE '2026-06-01' AND "OnDate" <= DATE '2026-06-30' AND "Primary_Customer_No" = 'D0000001'
+UNION ALL SELECT 'item_master', COUNT(*) FROM item_master_report WHERE "Customer" = 'D0000001'
+UNION ALL SELECT 'throughput', COUNT(*) FROM throughput_report
+  WHERE "Posting_Date" >= DATE '2026-06-01' AND "Posting_Date" <= DATE '2026-06-30' AND "Customer_No" = 'D0000001'
+UNION ALL SELECT 'billing2', COUNT(*) FROM billing_gu_report
+  WHERE "Date" >= DATE '2026-06-01' AND "Date" <= DATE '2026-06-30' AND "Customer No" = 'D0000001' AND "Base UOM" = 'KG'

@@ -1,0 +1,3 @@
+-- uses: item_master_report
+SELECT "Storage_Type" AS storage_type, SUM("Quantity") AS quantity, COUNT(DISTINCT "ItemNo") AS item_count
+FROM item_master_report GROUP BY "Storage_Type"

@@ -1,0 +1,4 @@
+-- uses: item_master_report
+SELECT COUNT(DISTINCT "ItemNo") AS total_items, SUM("Quantity") AS total_quantity,
+       SUM("Quantity" * "Unit_Price") AS total_value
+FROM item_master_report

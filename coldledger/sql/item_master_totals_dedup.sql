@@ -1,0 +1,5 @@
+-- uses: item_master_report
+WITH pairs AS (SELECT DISTINCT "ItemNo", "Customer", "Quantity", "Unit_Price" FROM item_master_report)
+SELECT (SELECT COUNT(DISTINCT "ItemNo") FROM item_master_report) AS total_items,
+       SUM("Quantity") AS total_quantity, SUM("Quantity" * "Unit_Price") AS total_value
+FROM pairs

@@ -1,0 +1,4 @@
+-- uses: ledger_running
+SELECT "ItemNo", "CustomerNo", "LocationCode", "StorageType", "TxnDate", "InQty", "OutQty", "NetQty", "PriorBalance", "CumNet"
+FROM ledger_running
+WHERE "LocationCode" IS NULL OR "StorageType" IS NULL

@@ -1,0 +1,2 @@
+-- uses: billing_gu_report
+SELECT DISTINCT "Base UOM" AS uom FROM billing_gu_report WHERE "Base UOM" IS NOT NULL AND "Base UOM" <> '' ORDER BY uom

@@ -1,0 +1,7 @@
+-- uses: billing_report, utilization_report, throughput_report, billing_gu_report
+SELECT * FROM (
+  SELECT "Customer No" AS customer_no, "Customer Name" AS customer_name FROM billing_report WHERE "Customer No" IS NOT NULL
+  UNION SELECT "Primary_Customer_No", "Customer_Name" FROM utilization_report WHERE "Primary_Customer_No" IS NOT NULL
+  UNION SELECT "Customer_No", "Customer_name" FROM throughput_report WHERE "Customer_No" IS NOT NULL AND "Customer_No" <> ''
+  UNION SELECT "Customer No", "Customer Name" FROM billing_gu_report
+) ORDER BY customer_name ASC NULLS FIRST, customer_no ASC NULLS FIRST

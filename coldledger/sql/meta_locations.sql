@@ -1,0 +1,8 @@
+-- uses: billing_report, utilization_report, item_master_report, throughput_report, billing_gu_report
+SELECT * FROM (
+  SELECT "Location Code" AS location_code FROM billing_report
+  UNION SELECT "Code" FROM utilization_report
+  UNION SELECT "LocationCode" FROM item_master_report
+  UNION SELECT "Location_Code" FROM throughput_report
+  UNION SELECT "Location Code" FROM billing_gu_report
+) WHERE location_code IS NOT NULL ORDER BY location_code

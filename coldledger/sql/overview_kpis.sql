@@ -1,0 +1,7 @@
+-- uses: overview_stock_on_hand, billing_totals, utilization_latest, item_master_totals
+SELECT s.closing AS stock_on_hand, s.txn_date AS stock_date, b.total_in, b.total_out, b.active_items, b.active_customers,
+       u.frozen_pct, u.chilled_pct, u.dry_pct, u.on_date AS util_date, i.total_items, i.total_quantity, i.total_value
+FROM billing_totals b
+LEFT JOIN overview_stock_on_hand s ON TRUE
+LEFT JOIN utilization_latest u ON TRUE
+LEFT JOIN item_master_totals i ON TRUE

@@ -1,0 +1,2 @@
+-- uses: billing_daily
+SELECT txn_date, closing FROM billing_daily ORDER BY txn_date DESC LIMIT 1

@@ -1,0 +1,6 @@
+-- uses: billing_report, utilization_report, item_master_report, throughput_report, billing_gu_report
+SELECT 'billing' AS report, COUNT(*) AS rows FROM billing_report
+UNION ALL SELECT 'utilization', COUNT(*) FROM utilization_report
+UNION ALL SELECT 'item_master', COUNT(*) FROM item_master_report
+UNION ALL SELECT 'throughput', COUNT(*) FROM throughput_report
+UNION ALL SELECT 'billing2', COUNT(*) FROM billing_gu_report

@@ -1,0 +1,6 @@
+-- uses: utilization_daily
+SELECT on_date,
+       CAST(ROUND(CAST(CAST(COALESCE(frozen_pct, 0) AS VARCHAR) AS DECIMAL(38,17)), 1) AS DOUBLE) AS frozen_pct,
+       CAST(ROUND(CAST(CAST(COALESCE(chilled_pct, 0) AS VARCHAR) AS DECIMAL(38,17)), 1) AS DOUBLE) AS chilled_pct,
+       CAST(ROUND(CAST(CAST(COALESCE(dry_pct, 0) AS VARCHAR) AS DECIMAL(38,17)), 1) AS DOUBLE) AS dry_pct
+FROM utilization_daily

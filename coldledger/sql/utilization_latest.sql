@@ -1,0 +1,2 @@
+-- uses: utilization_daily_rounded
+SELECT * FROM utilization_daily_rounded ORDER BY on_date DESC LIMIT 1

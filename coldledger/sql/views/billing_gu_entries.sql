@@ -1,0 +1,5 @@
+-- Entries of the GU billing roll-forward: each entry once, allow-listed depositor, open item.
+SELECT DISTINCT e.entry_no, e.item_no, e.customer_no, e.location_code, e.storage_type, e.posting_date, e.quantity
+FROM ledger_entries e
+WHERE e.customer_no IN (SELECT code FROM report_lists WHERE list_name = 'billing_gu_customers')
+  AND e.item_no IN (SELECT item_no FROM stock_items WHERE blocked = 0)

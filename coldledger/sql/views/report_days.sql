@@ -1,0 +1,2 @@
+SELECT CAST(d AS DATE) AS cal_date
+FROM generate_series(TIMESTAMP '2025-05-26', TIMESTAMP '2026-06-30', INTERVAL 1 DAY) AS t(d)
