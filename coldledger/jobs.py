@@ -143,8 +143,8 @@ def join_allowlist_semi(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ledger entries (each once) of depositors on the billing allow-list."""
     x = Extract(spark, base_dir)
     allow = broadcast_if_small(list_codes(x.lists, BILLING_CUSTOMERS, "customer_no"))
-    rows = x.ledger.join(allow, "customer_no", "left_semi")
-    return L.unique_entries(rows, ["customer_no", "quantity"])
+    rows = L.unique_entries(x.ledger, ["customer_no", "quantity"]).join(allow, "customer_no", "left_semi")
+    return rows.select("entry_no", "customer_no", "quantity")
 
 
 def uom_conversion(spark: SparkSession, base_dir: str, as_of=None, date_from=None, date_to=None) -> DataFrame:

@@ -130,7 +130,8 @@ def late_entry_window(ledger: DataFrame) -> DataFrame:
     """Per extract batch day: entries first delivered, how many are late or future-dated,
     and the earliest posting day among them. Only the first copy of an entry counts."""
     first = ledger.groupBy("entry_no").agg(
-        F.min("extracted_at").alias("first_extracted"), F.min("posting_date").alias("posting_date")
+        F.min("extracted_at").alias("first_extracted"),
+        F.min_by("posting_date", "extracted_at").alias("posting_date"),
     )
     rows = first.select(
         F.to_date("first_extracted").alias("batch_day"), F.to_date("posting_date").alias("posting_day")

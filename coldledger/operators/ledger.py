@@ -46,14 +46,20 @@ def _ts(day: dt.date) -> F.Column:
 
 
 def unique_entries(ledger: DataFrame, columns: list[str]) -> DataFrame:
-    """Ledger rows with each entry_no once.
-
-    Repeats of an entry agree in every column except extracted_at, so projecting
-    away extracted_at and dropping duplicate entry numbers is exact. Filters on
-    those columns may be applied before this step without changing the result.
+    """Ledger rows with each entry_no once: the first delivered copy (smallest extracted_at).
+
+    A re-delivered entry normally repeats every column, but a later copy may differ;
+    the first copy is the entry's value. Rows equal in entry_no and extracted_at are
+    exact copies, so ties do not matter. The aggregation combines map-side, so
+    repeats collapse before the shuffle on entry_no. Filters on any column must be
+    applied after this step (a later copy must not stand in for a filtered-out first
+    one); a ledger already cleaned by ingest skips it and keeps pushdown.
     """
-    cols = ["entry_no"] + [c for c in columns if c != "entry_no"]
-    return ledger.select(*cols).dropDuplicates(["entry_no"])
+    cols = [c for c in columns if c not in ("entry_no", "extracted_at")]
+    first = ledger.groupBy("entry_no").agg(
+        F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("extracted_at")).alias("_first")
+    )
+    return first.select("entry_no", *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
 def qualifying_entries(
@@ -75,13 +81,13 @@ def qualifying_entries(
     open_items = broadcast_if_small(
         items.where(F.col("blocked") == 0).select("item_no").distinct()
     )
+    cols = ["item_no", "customer_no", "location_code", "storage_type", "posting_date", "quantity"]
+    rows = ledger.select("entry_no", *cols) if deduplicated else unique_entries(ledger, cols)
     rows = (
-        ledger.where(F.col("posting_date") < _ts(date_to + _ONE_DAY))
+        rows.where(F.col("posting_date") < _ts(date_to + _ONE_DAY))
         .join(allow, "customer_no", "left_semi")
         .join(open_items, "item_no", "left_semi")
     )
-    cols = ["item_no", "customer_no", "location_code", "storage_type", "posting_date", "quantity"]
-    rows = rows.select("entry_no", *cols) if deduplicated else unique_entries(rows, cols)
     return rows.select(
         "entry_no",
         F.col("item_no").alias("ItemNo"),

@@ -126,13 +126,14 @@ def billing_gu_report(ledger, items, depositors, units, lists, window, deduplica
 def window_entries(ledger: DataFrame, window: ReportWindow, columns: list[str], deduplicated: bool = False) -> DataFrame:
     """Ledger entries (each once) whose posting day lies in the window.
 
-    The bounds are written on the raw timestamp so they reach the Parquet scan.
+    The bounds are written on the raw timestamp so that, on a cleaned ledger, they
+    reach the Parquet scan.
     """
-    rows = ledger.where(
+    rows = ledger.select("entry_no", *columns) if deduplicated else L.unique_entries(ledger, columns)
+    return rows.where(
         (F.col("posting_date") >= _midnight(window.date_from))
         & (F.col("posting_date") < _midnight(window.date_to + ONE_DAY))
     )
-    return rows.select("entry_no", *columns) if deduplicated else L.unique_entries(rows, columns)
 
 
 def _by_type(entry_type: str, value: str) -> F.Column:
@@ -220,9 +221,7 @@ def throughput_report(ledger, sites, depositors, window, deduplicated=False) ->
     """
     cols = ["posting_date", "location_code", "storage_type", "customer_no", "entry_type",
             "quantity", "quantity_in_pallets"]
-    rows = window_entries(
-        ledger.where(F.col("customer_no").isNotNull() & (F.col("customer_no") != "")), window, cols, deduplicated
-    )
+    rows = window_entries(ledger, window, cols, deduplicated)
     return finish_throughput(throughput_sums(rows), sites, depositors)
 
 

@@ -205,8 +205,7 @@ def clean_ledger_table(spark: SparkSession, ledger: DataFrame, path: str) -> Dat
 
     All five reports then read this table; the data-sized dedup shuffle runs once.
     """
-    cols = [c for c in ledger.columns if c not in ("entry_no", "extracted_at")]
-    L.unique_entries(ledger, cols).write.mode("overwrite").parquet(path)
+    L.unique_entries(ledger, ledger.columns).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

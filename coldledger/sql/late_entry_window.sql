@@ -1,8 +1,6 @@
-WITH first AS (
-  SELECT entry_no, MIN(extracted_at) AS first_extracted, MIN(posting_date) AS posting_date FROM ledger_entries GROUP BY entry_no
-)
-SELECT CAST(first_extracted AS DATE) AS batch_day, COUNT(*) AS entries,
-       COUNT(*) FILTER (WHERE CAST(posting_date AS DATE) < CAST(first_extracted AS DATE) - INTERVAL 1 DAY) AS late_entries,
+-- uses: unique_ledger
+SELECT CAST(extracted_at AS DATE) AS batch_day, COUNT(*) AS entries,
+       COUNT(*) FILTER (WHERE CAST(posting_date AS DATE) < CAST(extracted_at AS DATE) - INTERVAL 1 DAY) AS late_entries,
        MIN(CAST(posting_date AS DATE)) AS earliest_posting_day,
-       COUNT(*) FILTER (WHERE CAST(posting_date AS DATE) > CAST(first_extracted AS DATE)) AS future_entries
-FROM first GROUP BY CAST(first_extracted AS DATE)
+       COUNT(*) FILTER (WHERE CAST(posting_date AS DATE) > CAST(extracted_at AS DATE)) AS future_entries
+FROM unique_ledger GROUP BY CAST(extracted_at AS DATE)
