@@ -13,11 +13,12 @@ from pathlib import Path
 HERE = Path(__file__).parent
 
 
-def _raw(name: str) -> str:
-    path = HERE / f"{name}.sql"
-    if not path.exists():
-        path = HERE / "views" / f"{name}.sql"
-    return path.read_text()
+def _raw(name: str, extra: tuple[Path, ...] = ()) -> str:
+    for folder in (*extra, HERE, HERE / "views"):
+        path = Path(folder) / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise FileNotFoundError(f"{name}.sql")
 
 
 def _body(text: str) -> str:
@@ -32,12 +33,15 @@ def _uses(text: str) -> list[str]:
     return []
 
 
-def oracle_text(name: str) -> str:
-    """The SQL of ``name`` with every view it uses inlined (dependencies first)."""
+def oracle_text(name: str, extra: tuple[Path, ...] = ()) -> str:
+    """The SQL of ``name`` with every view it uses inlined (dependencies first).
+
+    ``extra`` folders are searched before this package's own.
+    """
     order: list[str] = []
 
     def visit(n: str):
-        for dep in _uses(_raw(n)):
+        for dep in _uses(_raw(n, extra)):
             if dep not in order:
                 visit(dep)
         if n not in order:
@@ -45,14 +49,17 @@ def oracle_text(name: str) -> str:
 
     visit(name)
     deps = order[:-1]
-    body = _body(_raw(name))
+    body = _body(_raw(name, extra))
     if not deps:
         return body
-    ctes = ",\n".join(f"{d} AS (\n{_body(_raw(d))}\n)" for d in deps)
+    ctes = ",\n".join(f"{d} AS (\n{_body(_raw(d, extra))}\n)" for d in deps)
     if body[:5].upper() == "WITH ":
         return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"
 
 
-def oracle_texts() -> dict[str, str]:
-    return {p.stem: oracle_text(p.stem) for p in sorted(HERE.glob("*.sql"))}
+def oracle_texts(folder: Path | str | None = None) -> dict[str, str]:
+    """Every statement of ``folder`` (default: this package's), by query name."""
+    folder = Path(folder) if folder else HERE
+    extra = (folder,) if folder != HERE else ()
+    return {p.stem: oracle_text(p.stem, extra) for p in sorted(folder.glob("*.sql"))}

@@ -1,0 +1,5 @@
+-- uses: billing_report
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY "Date" DESC, "Item_No" ASC NULLS FIRST, "StorageType" ASC NULLS FIRST,
+       "Location Code" ASC NULLS FIRST, "Customer No" ASC NULLS FIRST) AS INTEGER) AS row_no, *
+FROM billing_report
+ORDER BY row_no LIMIT 500

@@ -1,0 +1,12 @@
+-- uses: item_master_report
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY "Item Name" ASC NULLS FIRST, "Report" ASC NULLS FIRST, "LocationCode" ASC NULLS FIRST,
+       "Location" ASC NULLS FIRST, "Customer" ASC NULLS FIRST, "Customer Name" ASC NULLS FIRST, "ItemNo" ASC NULLS FIRST,
+       "Base_Unit_of_Measure" ASC NULLS FIRST, "Quantity" ASC NULLS FIRST, "Storage_Type" ASC NULLS FIRST,
+       "PalletConv" ASC NULLS FIRST, "Billing Category Qty" ASC NULLS FIRST, "BillingCategoryUOM" ASC NULLS FIRST,
+       "KGConv" ASC NULLS FIRST, "CASEConv" ASC NULLS FIRST, "CRATEConv" ASC NULLS FIRST, "BILLKGConv" ASC NULLS FIRST,
+       "BAGConv" ASC NULLS FIRST, "BOXConv" ASC NULLS FIRST, "DRUMConv" ASC NULLS FIRST, "NOSConv" ASC NULLS FIRST,
+       "PCSConv" ASC NULLS FIRST, "PKTConv" ASC NULLS FIRST, "BOTTLEConv" ASC NULLS FIRST, "BUCKETConv" ASC NULLS FIRST,
+       "EACHConv" ASC NULLS FIRST, "Unit_Price" ASC NULLS FIRST, "Qty in Pal" ASC NULLS FIRST,
+       "Min_Billable Quantity" ASC NULLS FIRST) AS INTEGER) AS row_no, *
+FROM item_master_report
+ORDER BY row_no LIMIT 500

@@ -1,0 +1,9 @@
+-- uses: report_row_counts
+SELECT * FROM refresh_history
+UNION ALL
+SELECT (SELECT MAX(id) + 1 FROM refresh_history), TIMESTAMP '2026-07-01 06:00:00', 'success',
+       (SELECT rows FROM report_row_counts WHERE report = 'billing'),
+       (SELECT rows FROM report_row_counts WHERE report = 'utilization'),
+       (SELECT rows FROM report_row_counts WHERE report = 'item_master'),
+       (SELECT rows FROM report_row_counts WHERE report = 'throughput'),
+       (SELECT rows FROM report_row_counts WHERE report = 'billing2'), NULL
