@@ -28,6 +28,10 @@ from coldledger.plans.params import ReportWindow
 from coldledger.plans.registry import REFRESH_LOG, REPORT_NAMES, REPORTS, conform
 from coldledger.sources.tables import Extract
 
+def _utcnow() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 LOG_COUNT_COLUMNS = {
     "billing": "billing_rows",
     "utilization": "utilization_rows",
@@ -120,11 +124,11 @@ def read_published(spark: SparkSession, store: str, name: str, run_id: str | Non
 
 def publish(spark: SparkSession, store: str, reports: dict[str, DataFrame], run_id: str | None = None) -> str:
     """Write every report into a new snapshot, then point readers at it. Returns the run-id."""
-    run_id = run_id or dt.datetime.utcnow().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    run_id = run_id or _utcnow().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     base = snapshot_dir(store, run_id)
     for name, df in reports.items():
         write_report(df, f"{base}/{name}", name)
-    stamp = dt.datetime.utcnow().strftime("%Y%m%dT%H%M%S%f")
+    stamp = _utcnow().strftime("%Y%m%dT%H%M%S%f")
     write_text_atomic(spark, f"{store}/pointers/{stamp}-{run_id}", run_id)
     return run_id
 
@@ -225,16 +229,16 @@ def nightly_refresh(
     """
     ran_at_value = ran_at
     try:
-        run_id = run_id or dt.datetime.utcnow().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+        run_id = run_id or _utcnow().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
         x = Extract(spark, base_dir)
         clean = clean_ledger_table(spark, x.ledger, f"{store}/work/{run_id}/clean_ledger")
         publish(spark, store, build_reports(spark, x, window, clean), run_id)
         counts_df = published_counts(spark, store, run_id)
         counts = {r["report"]: int(r["rows"]) for r in counts_df.collect()}
-        append_log(spark, f"{store}/log", ran_at_value or dt.datetime.utcnow(), "success", counts)
+        append_log(spark, f"{store}/log", ran_at_value or _utcnow(), "success", counts)
         return counts_df
     except Exception as exc:
-        append_log(spark, f"{store}/log", ran_at_value or dt.datetime.utcnow(), "failed", None, str(exc)[:4000])
+        append_log(spark, f"{store}/log", ran_at_value or _utcnow(), "failed", None, str(exc)[:4000])
         raise
 
 
