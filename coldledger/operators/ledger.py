@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,6 +109,22 @@ def _movement_sums(q: F.Column) -> list[F.Column]:
     ]
 
 
+# Quantities have four decimals. The roll-forward adds them as whole numbers of
+# 1/10000 units in 64-bit integers: exact, fixed-width (hash aggregation, no
+# BigDecimal), and with ANSI arithmetic an overflow fails the job instead of
+# wrapping. Results are turned back into exact decimals at the end.
+QTY_SCALE = 4
+_UNIT = 10**QTY_SCALE
+
+
+def to_units(q: F.Column) -> F.Column:
+    return (q * F.lit(_UNIT)).cast("bigint")
+
+
+def from_units(u: F.Column, dtype: T.DecimalType) -> F.Column:
+    return (u.cast(T.DecimalType(38, 0)) * F.lit(Decimal(1) / _UNIT)).cast(dtype)
+
+
 def prior_balance(entries: DataFrame, window: ReportWindow) -> DataFrame:
     """Summed quantity per combo of entries posted before the first window day."""
     return (
@@ -139,21 +156,25 @@ def _any_key_null() -> F.Column:
 
 
 def _event_rows(entries: DataFrame, window: ReportWindow, all_combos: bool) -> DataFrame:
-    """One row per combo and event day; days before the window share one bucket."""
+    """One row per combo and event day; days before the window share one bucket.
+
+    Amounts (i, o, n: inward, outward, net) are in 1/10000 units.
+    """
     day_before = window.date_from - _ONE_DAY
     src = entries.where(F.col("TxnDay") <= F.lit(window.date_to))
     if not all_combos:
         # Combos with a NULL key never receive movement or prior balance.
         src = src.where(~_any_key_null())
-    agg = src.groupBy(
-        *KEYS, F.greatest(F.col("TxnDay"), F.lit(day_before)).alias("EventDay")
-    ).agg(*_movement_sums(F.col("quantity")))
+    q = to_units(F.col("quantity"))
+    zero = F.lit(0).cast("bigint")
+    agg = src.groupBy(*KEYS, F.greatest(F.col("TxnDay"), F.lit(day_before)).alias("EventDay")).agg(
+        F.sum(F.when(q > 0, q).otherwise(zero)).alias("i"),
+        F.sum(F.when(q < 0, -q).otherwise(zero)).alias("o"),
+        F.sum(q).alias("n"),
+    )
     if all_combos:
-        zero = F.lit(0).cast(SUM_QTY)
         agg = agg.select(
-            *KEYS,
-            "EventDay",
-            *[F.when(_any_key_null(), zero).otherwise(F.col(c)).alias(c) for c in ("InQty", "OutQty", "NetQty")],
+            *KEYS, "EventDay", *[F.when(_any_key_null(), zero).otherwise(F.col(c)).alias(c) for c in ("i", "o", "n")]
         )
     return agg
 
@@ -177,26 +198,29 @@ def roll_forward(
     expand into days, so lookups join a few rows per combo rather than every day.
     """
     d_from, d_to = window.date_from, window.date_to
-    events = _event_rows(entries, window, all_combos=all_days)
+    # Segment rows are few (at most window days + 1 per combo) but each expands into
+    # up to a window of days after the shuffle, so they are spread over the full
+    # shuffle width by combo; adaptive execution would otherwise coalesce this small
+    # shuffle into a few tasks that then do all the expanding. The window below
+    # reuses this partitioning.
+    width = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    events = _event_rows(entries, window, all_combos=all_days).repartition(width, *KEYS)
 
     by_combo = Window.partitionBy(*KEYS).orderBy("EventDay")
     running = by_combo.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    net = F.col("NetQty")
+    n = F.col("n")
     seg = events.select(
         *KEYS,
         "EventDay",
-        "InQty",
-        "OutQty",
-        "NetQty",
-        F.sum(net).over(running).cast(BALANCE).alias("Balance"),
+        "i",
+        "o",
+        "n",
+        F.sum(n).over(running).alias("bal"),
         # The prior bucket, when present, is the first row of its combo.
-        F.coalesce(
-            F.sum(F.when(F.col("EventDay") < F.lit(d_from), net)).over(running), F.lit(0)
-        ).cast(SUM_QTY).alias("PriorBalance"),
+        F.coalesce(F.sum(F.when(F.col("EventDay") < F.lit(d_from), n)).over(running), F.lit(0)).alias("prior"),
         F.coalesce(F.lead("EventDay").over(by_combo), F.lit(d_to + _ONE_DAY)).alias("NextDay"),
         F.lag("EventDay").over(by_combo).alias("PrevDay"),
     )
-
     extra: list[str] = []
     if enrich is not None:
         enriched = enrich(seg)
@@ -205,36 +229,50 @@ def roll_forward(
 
     event_day = F.col("EventDay")
     last_day = F.date_sub(F.col("NextDay"), 1)
+    bal = F.col("bal")
     if all_days:
         start = F.when(F.col("PrevDay").isNull(), F.lit(d_from)).otherwise(event_day)
         end = last_day
     else:
-        start = F.greatest(event_day, F.lit(d_from))
-        end = F.when(F.col("Balance") != 0, last_day).when(event_day >= F.lit(d_from), event_day)
+        # The event day is billed unless Opening + In = 0 there; the days after it
+        # up to the next event are billed only while the balance is not zero.
+        keep_event = (event_day >= F.lit(d_from)) & (bal - n + F.col("i") != 0)
+        start = F.when(keep_event, event_day).otherwise(F.greatest(F.date_add(event_day, 1), F.lit(d_from)))
+        end = F.when(bal != 0, last_day).when(keep_event, event_day)
     days = F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
 
+    # Every per-day value is one of a few per-segment constants, so the exact
+    # decimals are made once per segment, before the rows multiply.
+    dec = seg.select(
+        *KEYS,
+        "EventDay",
+        days.alias("_days"),
+        from_units(F.col("i"), SUM_QTY).alias("_in"),
+        from_units(F.col("o"), SUM_QTY).alias("_out"),
+        from_units(n, SUM_QTY).alias("_net"),
+        from_units(F.col("prior"), SUM_QTY).alias("PriorBalance"),
+        from_units(bal - F.col("prior"), BALANCE).alias("_cum"),
+        from_units(bal - n, BALANCE).alias("_open"),
+        from_units(bal, BALANCE).alias("_bal"),
+        *[F.col(f"`{c}`") for c in extra],
+    )
     day = F.col("TxnDate")
-    is_event = day == event_day
-    before = day < event_day
+    is_event = day == F.col("EventDay")
+    before = day < F.col("EventDay")
     zero = F.lit(0).cast(SUM_QTY)
-    bal = F.col("Balance")
-    opening = F.when(before, F.lit(0)).when(is_event, bal - net).otherwise(bal).cast(BALANCE)
-    closing = F.when(before, F.lit(0)).otherwise(bal).cast(BALANCE)
-    out = seg.select("*", F.explode(days).alias("TxnDate")).select(
+    zero_bal = F.lit(0).cast(BALANCE)
+    return dec.select("*", F.explode("_days").alias("TxnDate")).select(
         *KEYS,
         "TxnDate",
-        F.when(is_event, F.col("InQty")).otherwise(zero).alias("InQty"),
-        F.when(is_event, F.col("OutQty")).otherwise(zero).alias("OutQty"),
-        F.when(is_event, net).otherwise(zero).alias("NetQty"),
+        F.when(is_event, F.col("_in")).otherwise(zero).alias("InQty"),
+        F.when(is_event, F.col("_out")).otherwise(zero).alias("OutQty"),
+        F.when(is_event, F.col("_net")).otherwise(zero).alias("NetQty"),
         "PriorBalance",
-        (closing - F.col("PriorBalance")).cast(BALANCE).alias("CumNet"),
-        opening.alias("Opening"),
-        closing.alias("Closing"),
+        F.when(before, zero_bal).otherwise(F.col("_cum")).alias("CumNet"),
+        F.when(before, zero_bal).when(is_event, F.col("_open")).otherwise(F.col("_bal")).alias("Opening"),
+        F.when(before, zero_bal).otherwise(F.col("_bal")).alias("Closing"),
         *[F.col(f"`{c}`") for c in extra],
     )
-    if not all_days:
-        out = out.where(F.col("Opening") + F.col("InQty") != 0)
-    return out
 
 
 def billable_days(entries: DataFrame, window: ReportWindow) -> DataFrame:
