@@ -30,28 +30,12 @@ def balance_invariants(report: DataFrame, entries: DataFrame) -> DataFrame:
     ledger_match: Closing = sum of the combo's qualifying entries posted up to that day.
 
     ``entries`` are the qualifying entries (keys ItemNo, CustomerNo, LocationCode,
-    StorageType, TxnDay, quantity). The ledger check is an as-of lookup done with one
-    union and one running sum per combo, never by pairing rows with entries.
+    StorageType, TxnDay, quantity). Report rows and the ledger's daily sums are put in
+    one relation and walked once per combo (ordered by day, ledger before report):
+    the running ledger sum is the as-of balance of each report row, and the previous
+    report row gives the day chain. No row is ever paired with entries.
     """
     combo = [_c(k) for k in BILLING_COMBO]
-    rule = report.agg(
-        F.count(F.when(_c("Closing") != _c("Opening") + _c("In Quantity") - _c("Out Quantity"), 1)).alias("violations"),
-        F.count(F.lit(1)).alias("rows_checked"),
-    ).select(F.lit("closing_rule").alias("check"), "violations", "rows_checked")
-
-    w = Window.partitionBy(*combo).orderBy("Date")
-    chained = report.select(
-        *combo,
-        "Date",
-        "Opening",
-        F.lag("Date").over(w).alias("prev_date"),
-        F.lag("Closing").over(w).alias("prev_closing"),
-    ).where(F.col("prev_date") == F.date_sub(F.col("Date"), 1))
-    chain = chained.agg(
-        F.count(F.when(F.col("Opening") != F.col("prev_closing"), 1)).alias("violations"),
-        F.count(F.lit(1)).alias("rows_checked"),
-    ).select(F.lit("day_chain").alias("check"), "violations", "rows_checked")
-
     moves = entries.groupBy(
         F.col("ItemNo").alias("Item_No"),
         F.col("CustomerNo").alias("Customer No"),
@@ -59,19 +43,41 @@ def balance_invariants(report: DataFrame, entries: DataFrame) -> DataFrame:
         "StorageType",
         F.col("TxnDay").alias("Date"),
     ).agg(F.sum("quantity").alias("net"))
-    tagged = moves.select(
-        *combo, "Date", F.col("net"), F.lit(0).alias("kind"), F.lit(None).cast("decimal(38,4)").alias("Closing")
-    ).unionByName(
-        report.select(*combo, "Date", F.lit(None).cast(moves.schema["net"].dataType).alias("net"),
-                      F.lit(1).alias("kind"), "Closing")
+    amount = moves.schema["net"].dataType
+    nothing = [F.lit(None).cast("decimal(38,4)").alias(c) for c in ("Opening", "In Quantity", "Out Quantity", "Closing")]
+    tagged = moves.select(*combo, "Date", "net", F.lit(0).alias("kind"), *nothing).unionByName(
+        report.select(*combo, "Date", F.lit(None).cast(amount).alias("net"), F.lit(1).alias("kind"),
+                      _c("Opening").cast("decimal(38,4)").alias("Opening"),
+                      _c("In Quantity").cast("decimal(38,4)").alias("In Quantity"),
+                      _c("Out Quantity").cast("decimal(38,4)").alias("Out Quantity"),
+                      _c("Closing").cast("decimal(38,4)").alias("Closing"))
+    )
+    w = Window.partitionBy(*combo).orderBy("Date", "kind")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    prev = F.last(F.when(F.col("kind") == 1, F.struct(F.col("Date").alias("d"), F.col("Closing").alias("c"))),
+                  ignorenulls=True).over(before)
+    walked = tagged.select(
+        "kind", "Date", "Opening", "In Quantity", "Out Quantity", "Closing",
+        F.coalesce(F.sum("net").over(upto), F.lit(0)).alias("ledger_balance"),
+        prev.alias("prev"),
+    ).where(F.col("kind") == 1)
+    pair = F.col("prev.d") == F.date_sub(F.col("Date"), 1)
+    totals = walked.agg(
+        F.count(F.when(_c("Closing") != _c("Opening") + _c("In Quantity") - _c("Out Quantity"), 1)).alias("rule_v"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(pair & (F.col("Opening") != F.col("prev.c")), 1)).alias("chain_v"),
+        F.count(F.when(pair, 1)).alias("pairs"),
+        F.count(F.when(F.col("Closing") != F.col("ledger_balance"), 1)).alias("match_v"),
+    )
+    checks = F.array(
+        F.struct(F.lit("closing_rule").alias("check"), F.col("rule_v").alias("violations"), F.col("rows").alias("rows_checked")),
+        F.struct(F.lit("day_chain").alias("check"), F.col("chain_v").alias("violations"), F.col("pairs").alias("rows_checked")),
+        F.struct(F.lit("ledger_match").alias("check"), F.col("match_v").alias("violations"), F.col("rows").alias("rows_checked")),
     )
-    wl = Window.partitionBy(*combo).orderBy("Date", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    asof = tagged.select("kind", "Closing", F.coalesce(F.sum("net").over(wl), F.lit(0)).alias("ledger_balance"))
-    match = asof.where(F.col("kind") == 1).agg(
-        F.count(F.when(F.col("Closing") != F.col("ledger_balance"), 1)).alias("violations"),
-        F.count(F.lit(1)).alias("rows_checked"),
-    ).select(F.lit("ledger_match").alias("check"), "violations", "rows_checked")
-    return _union_all([rule, chain, match])
+    return totals.select(F.explode(checks).alias("c")).select(
+        "c.check", F.col("c.violations").cast("bigint").alias("violations"),
+        F.col("c.rows_checked").cast("bigint").alias("rows_checked"))
 
 
 def calendar_gaps(calendar: DataFrame) -> DataFrame:

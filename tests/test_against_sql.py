@@ -9,10 +9,12 @@ from coldledger.sql import oracle_texts
 
 STATEMENTS = oracle_texts()
 
-# Full-row comparisons of the largest reports run on the smallest extract; the
-# rest also on the odd tables (NULLs, repeated rows and keys).
-SLOW = {"billing_report", "ledger_spine", "ledger_running", "join_null_key_left", "balance_invariant_check",
-        "nightly_refresh", "ledger_upsert"}
+# The odd tables (NULLs, repeated rows, re-deliveries that differ) are checked on
+# the jobs that read the raw ledger or the repeated feeds directly.
+ODD = ["billing_gu_report", "ledger_combos", "ledger_daily_movement", "ledger_prior_balance", "throughput_report",
+       "throughput_lines", "stock_on_hand", "item_master_report", "join_allowlist_semi", "uom_conversion",
+       "late_entry_window", "date_normalize", "ledger_ingest", "ledger_quarantine", "utilization_ingest",
+       "utilization_daily", "meta_customers", "customer_search", "dimension_load", "calendar_gaps"]
 
 
 def _check(spark, name, folder):
@@ -26,6 +28,6 @@ def test_smallest_extract(spark, name):
     _check(spark, name, data_dir("sf0.001"))
 
 
-@pytest.mark.parametrize("name", sorted(n for n in STATEMENTS if n not in SLOW))
+@pytest.mark.parametrize("name", ODD)
 def test_odd_tables(spark, name):
     _check(spark, name, data_dir("odd"))

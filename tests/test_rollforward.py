@@ -178,3 +178,20 @@ def test_spine_has_every_combo_and_day(spark):
     assert bad == 0
     nulls = run.where(F.col("LocationCode").isNull() | F.col("StorageType").isNull())
     assert nulls.where((F.col("NetQty") != 0) | (F.col("PriorBalance") != 0) | (F.col("CumNet") != 0)).count() == 0
+
+
+def test_invariant_check_counts_violations(spark):
+    from coldledger.operators.checks import balance_invariants
+
+    x = standard(spark)
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2025-12-20"), 8)
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2026-01-04"), -3, "Sale")
+    rep = billing(x)
+    entries = L.qualifying_entries(x.ledger, x.items, x.lists, "billing_customers", W.date_to)
+    clean = {r["check"]: (r["violations"], r["rows_checked"]) for r in balance_invariants(rep, entries).collect()}
+    assert clean == {"closing_rule": (0, 10), "day_chain": (0, 9), "ledger_match": (0, 10)}
+    # made-up corruption: one closing off by one on the 5th
+    bad = rep.withColumn("Closing", F.when(F.col("Date") == dt.date(2026, 1, 5), F.col("Closing") + 1)
+                         .otherwise(F.col("Closing")))
+    got = {r["check"]: r["violations"] for r in balance_invariants(bad, entries).collect()}
+    assert got == {"closing_rule": 1, "day_chain": 1, "ledger_match": 1}
