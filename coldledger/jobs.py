@@ -94,6 +94,12 @@ def report(spark: SparkSession, base_dir: str, name: str, filters: Filters | Non
     return apply_filters(REPORT_BUILDERS[name](spark, base_dir, **window), REPORTS[name], filters)
 
 
+def reports(spark: SparkSession, base_dir: str, filters: Filters | None = None, **window) -> dict[str, DataFrame]:
+    """All five reports (lazily), with the shared filters applied; item master ignores dates."""
+    return {name: report(spark, base_dir, name, filters, **({} if name == "item_master" else window))
+            for name in REPORTS}
+
+
 # ----------------------------------------------------------- ledger pieces ---
 
 
@@ -281,12 +287,13 @@ def throughput_totals(spark, base_dir, filters: Filters | None = None, **window)
 
 def overview_kpis(spark, base_dir, filters: Filters | None = None, **window) -> DataFrame:
     """Latest stock, billing totals, latest utilization and item-master totals in one row."""
-    totals = billing_totals(spark, base_dir, filters, **window)
-    stock = overview_stock_on_hand(spark, base_dir, filters, **window).select(
+    r = reports(spark, base_dir, filters, **window)
+    totals = A.billing_totals(r["billing"])
+    stock = A.latest_stock(A.billing_daily(r["billing"])).select(
         F.col("closing").alias("stock_on_hand"), F.col("txn_date").alias("stock_date"))
-    util = utilization_latest(spark, base_dir, filters, **window).select(
+    util = A.latest_day(A.rounded_percentages(A.utilization_daily(r["utilization"])), "on_date").select(
         "frozen_pct", "chilled_pct", "dry_pct", F.col("on_date").alias("util_date"))
-    im = item_master_totals(spark, base_dir, filters)
+    im = A.item_master_totals(r["item_master"])
     row = A.one_row_join(A.one_row_join(A.one_row_join(totals, stock, "left"), util, "left"), im, "left")
     return row.select(
         "stock_on_hand", "stock_date", "total_in", "total_out", "active_items", "active_customers",
@@ -298,18 +305,13 @@ def overview_kpis(spark, base_dir, filters: Filters | None = None, **window) ->
 
 
 def meta_customers(spark, base_dir, **window) -> DataFrame:
-    return M.meta_customers(
-        _rep(spark, base_dir, "billing", **window), _rep(spark, base_dir, "utilization", **window),
-        _rep(spark, base_dir, "throughput", **window), _rep(spark, base_dir, "billing2", **window),
-    )
+    r = reports(spark, base_dir, **window)
+    return M.meta_customers(r["billing"], r["utilization"], r["throughput"], r["billing2"])
 
 
 def meta_locations(spark, base_dir, **window) -> DataFrame:
-    return M.meta_locations(
-        _rep(spark, base_dir, "billing", **window), _rep(spark, base_dir, "utilization", **window),
-        _rep(spark, base_dir, "item_master"), _rep(spark, base_dir, "throughput", **window),
-        _rep(spark, base_dir, "billing2", **window),
-    )
+    r = reports(spark, base_dir, **window)
+    return M.meta_locations(r["billing"], r["utilization"], r["item_master"], r["throughput"], r["billing2"])
 
 
 def meta_base_uoms(spark, base_dir, **window) -> DataFrame:
@@ -328,11 +330,13 @@ FILTER_MATRIX_FILTERS = Filters(
 
 def filter_matrix(spark, base_dir, filters: Filters = FILTER_MATRIX_FILTERS, **window) -> DataFrame:
     """Row count of each report under one set of shared filters."""
+    return _counts(reports(spark, base_dir, filters, **window))
+
+
+def _counts(built: dict[str, DataFrame]) -> DataFrame:
     counts = None
     for name in REPORTS:
-        kw = {} if name == "item_master" else window
-        c = report(spark, base_dir, name, filters, **kw).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("report"), "rows")
+        c = built[name].agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts
 
@@ -427,13 +431,7 @@ def refresh_age_text(spark, base_dir, now: dt.datetime = DEFAULT_NOW) -> DataFra
 
 def report_row_counts(spark, base_dir, **window) -> DataFrame:
     """Row counts of the five reports of one refresh."""
-    counts = None
-    for name in REPORTS:
-        kw = {} if name == "item_master" else window
-        c = report(spark, base_dir, name, **kw).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("report"), "rows")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    return _counts(reports(spark, base_dir, **window))
 
 
 # ------------------------------------------------------------------ loading ---
