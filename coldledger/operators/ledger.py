@@ -70,6 +70,7 @@ def qualifying_entries(
     list_name: str,
     date_to: dt.date,
     deduplicated: bool = False,
+    raw_between: bool = False,
 ) -> DataFrame:
     """Entries the billing roll-forward uses.
 
@@ -77,6 +78,10 @@ def qualifying_entries(
     card (blocked = 0; unknown and blocked items are left out), posted on or before
     ``date_to``. Columns: entry_no, the four combo keys, TxnDay (posting day) and
     quantity.
+
+    By default the last day counts whole (its posting day is compared). With
+    ``raw_between`` the posting timestamp is compared with midnight of ``date_to``,
+    so movements later on the last day are left out, as a raw date-time BETWEEN does.
     """
     allow = broadcast_if_small(list_codes(lists, list_name, "customer_no"))
     open_items = broadcast_if_small(
@@ -85,7 +90,7 @@ def qualifying_entries(
     cols = ["item_no", "customer_no", "location_code", "storage_type", "posting_date", "quantity"]
     rows = ledger.select("entry_no", *cols) if deduplicated else unique_entries(ledger, cols)
     rows = (
-        rows.where(F.col("posting_date") < _ts(date_to + _ONE_DAY))
+        rows.where(F.col("posting_date") <= _ts(date_to) if raw_between else F.col("posting_date") < _ts(date_to + _ONE_DAY))
         .join(allow, "customer_no", "left_semi")
         .join(open_items, "item_no", "left_semi")
     )

@@ -58,15 +58,17 @@ def billing_report(
     list_name: str = BILLING_CUSTOMERS,
     uom_columns=BILLING_UOM_COLUMNS,
     deduplicated: bool = False,
+    raw_between: bool = False,
 ) -> DataFrame:
     """Daily opening / in / out / closing stock per billed combo, with unit conversions.
 
     ``list_name`` selects the depositor allow-list; ``uom_columns`` lists, per unit
     code, the factor column and the four converted quantity columns. The billing
     report uses pallets only; the GU variant pallets, billing kilograms and cases.
-    Set ``deduplicated`` when ``ledger`` already holds each entry once.
+    Set ``deduplicated`` when ``ledger`` already holds each entry once; see
+    :func:`coldledger.operators.ledger.qualifying_entries` for ``raw_between``.
     """
-    entries = L.qualifying_entries(ledger, items, lists, list_name, window.date_to, deduplicated)
+    entries = L.qualifying_entries(ledger, items, lists, list_name, window.date_to, deduplicated, raw_between)
     item_dim = items.select(
         F.col("item_no").alias("ItemNo"),
         F.col("description").alias("Item Name"),

@@ -55,3 +55,11 @@ def rolling_window(as_of=None, days_back: int = WINDOW_DAYS_BACK) -> ReportWindo
 
 
 DEFAULT_WINDOW = rolling_window(DEFAULT_AS_OF)
+
+# Days a dashboard page shows before the user picks a range: the last 30 days and today.
+PAGE_DAYS_BACK = 30
+
+
+def default_page_range(as_of=None) -> ReportWindow:
+    """The range a report page filters on by default: ``[as_of - 30 days, as_of]``."""
+    return rolling_window(as_of, PAGE_DAYS_BACK)

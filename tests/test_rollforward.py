@@ -195,3 +195,12 @@ def test_invariant_check_counts_violations(spark):
                          .otherwise(F.col("Closing")))
     got = {r["check"]: r["violations"] for r in balance_invariants(bad, entries).collect()}
     assert got == {"closing_rule": 1, "day_chain": 1, "ledger_match": 1}
+
+
+def test_raw_between_leaves_out_later_movement_on_last_day(spark):
+    x = standard(spark)
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2026-01-10", 0), 3)
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2026-01-10", 9), 7)
+    whole = rows_by_day(billing(x))[dt.date(2026, 1, 10)]
+    raw = rows_by_day(R.billing_report(x.ledger, x.items, x.depositors, x.units, x.lists, W, raw_between=True))
+    assert whole["In Quantity"] == 10 and raw[dt.date(2026, 1, 10)]["In Quantity"] == 3
