@@ -21,8 +21,18 @@ from coldledger.operators import reports as R
 from coldledger.operators import summaries as A
 from coldledger.operators.export import csv_lines
 from coldledger.operators.joins import broadcast_if_small, list_codes
-from coldledger.operators.units import duplicate_check, factor_columns, uom_pivot as _uom_pivot
+from coldledger.operators.units import duplicate_check, factor_columns, per_unit
+from coldledger.operators.units import uom_pivot as _uom_pivot
 from coldledger.plans import freshness
+from coldledger.plans import refresh as publishing
+from coldledger.plans.ingest import (
+    ingest_ledger,
+    ingest_utilization,
+    load_dimensions,
+    merge_batches,
+    merged_ledger,
+    read_ledger_extract,
+)
 from coldledger.plans.params import (
     BILLING_CUSTOMERS,
     DEFAULT_AS_OF,
@@ -31,6 +41,7 @@ from coldledger.plans.params import (
     rolling_window,
 )
 from coldledger.plans.registry import REPORTS, Filters, apply_filters, order_columns, resolve_limit
+from coldledger.session import new_work_dir
 from coldledger.sources.tables import Extract
 
 
@@ -155,7 +166,6 @@ def join_allowlist_semi(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def uom_conversion(spark: SparkSession, base_dir: str, as_of=None, date_from=None, date_to=None) -> DataFrame:
     """Daily movement expressed in pallets, billing kilograms and cases."""
-    from coldledger.operators.units import per_unit
 
     x = Extract(spark, base_dir)
     w = window_of(as_of, date_from, date_to)
@@ -439,8 +449,6 @@ def report_row_counts(spark, base_dir, **window) -> DataFrame:
 
 def ledger_ingest(spark, base_dir, out_dir: str | None = None) -> DataFrame:
     """Validate the ledger extract; write the clean ledger and the quarantine; return the clean ledger."""
-    from coldledger.plans.ingest import ingest_ledger, read_ledger_extract
-    from coldledger.session import new_work_dir
 
     clean, _ = ingest_ledger(spark, read_ledger_extract(spark, base_dir), out_dir or new_work_dir(spark, "ledger-ingest"))
     return clean
@@ -448,8 +456,6 @@ def ledger_ingest(spark, base_dir, out_dir: str | None = None) -> DataFrame:
 
 def ledger_quarantine(spark, base_dir, out_dir: str | None = None) -> DataFrame:
     """Rejected ledger entries with the first rule they fail."""
-    from coldledger.plans.ingest import ingest_ledger, read_ledger_extract
-    from coldledger.session import new_work_dir
 
     _, quarantine = ingest_ledger(spark, read_ledger_extract(spark, base_dir), out_dir or new_work_dir(spark, "ledger-ingest"))
     return quarantine
@@ -457,8 +463,6 @@ def ledger_quarantine(spark, base_dir, out_dir: str | None = None) -> DataFrame:
 
 def ledger_upsert(spark, base_dir, store: str | None = None, through_day=None) -> DataFrame:
     """Merge the extract's nightly batches into the stored ledger; return the stored ledger."""
-    from coldledger.plans.ingest import merge_batches, merged_ledger, read_ledger_extract
-    from coldledger.session import new_work_dir
 
     store = store or new_work_dir(spark, "ledger-store")
     merge_batches(spark, store, read_ledger_extract(spark, base_dir), through_day)
@@ -467,16 +471,12 @@ def ledger_upsert(spark, base_dir, store: str | None = None, through_day=None) -
 
 def utilization_ingest(spark, base_dir, out_dir: str | None = None) -> DataFrame:
     """The utilization feed without double-loaded rows, stored by day."""
-    from coldledger.plans.ingest import ingest_utilization
-    from coldledger.session import new_work_dir
 
     return ingest_utilization(spark, Extract(spark, base_dir).utilization, out_dir or new_work_dir(spark, "utilization"))
 
 
 def dimension_load(spark, base_dir, out_dir: str | None = None) -> DataFrame:
     """Load the dimension extracts and report their key problems."""
-    from coldledger.plans.ingest import load_dimensions
-    from coldledger.session import new_work_dir
 
     return load_dimensions(spark, base_dir, out_dir or new_work_dir(spark, "dimensions"))
 
@@ -486,31 +486,25 @@ def dimension_load(spark, base_dir, out_dir: str | None = None) -> DataFrame:
 
 def nightly_refresh(spark, base_dir, store: str | None = None, as_of=None, ran_at: dt.datetime | None = None) -> DataFrame:
     """Rebuild, publish and log all five reports; returns (report, rows) of the published run."""
-    from coldledger.plans.refresh import nightly_refresh as run
-    from coldledger.session import new_work_dir
 
     w = rolling_window(as_of if as_of is not None else DEFAULT_AS_OF)
-    return run(spark, base_dir, store or new_work_dir(spark, "reports"), w, ran_at=ran_at)
+    return publishing.nightly_refresh(spark, base_dir, store or new_work_dir(spark, "reports"), w, ran_at=ran_at)
 
 
 def refresh_log(spark, base_dir, log_path: str | None = None, ran_at: dt.datetime = DEFAULT_NOW, **window) -> DataFrame:
     """Append this run's record (status and the five report row counts) to a copy of the log."""
-    from coldledger.plans.refresh import append_log, read_log
-    from coldledger.session import new_work_dir
 
     if log_path is None:
         log_path = new_work_dir(spark, "refresh-log")
         Extract(spark, base_dir).refresh_history.write.parquet(log_path)
     counts = {r["report"]: int(r["rows"]) for r in report_row_counts(spark, base_dir, **window).collect()}
-    append_log(spark, log_path, ran_at, "success", counts)
-    return read_log(spark, log_path)
+    publishing.append_log(spark, log_path, ran_at, "success", counts)
+    return publishing.read_log(spark, log_path)
 
 
 def refresh_replace(spark, base_dir, store: str | None = None, **window) -> DataFrame:
     """Publish the throughput report in place of the current one; return what readers now see."""
-    from coldledger.plans.refresh import read_published, replace_report
-    from coldledger.session import new_work_dir
 
     store = store or new_work_dir(spark, "reports")
-    replace_report(spark, store, "throughput", throughput_report(spark, base_dir, **window))
-    return read_published(spark, store, "throughput")
+    publishing.replace_report(spark, store, "throughput", throughput_report(spark, base_dir, **window))
+    return publishing.read_published(spark, store, "throughput")

@@ -187,7 +187,7 @@ def ingest_utilization(spark: SparkSession, feed: DataFrame, out_dir: str) -> Da
     """Drop double-loaded rows (identical in every column) and write the feed by on_date."""
     cols = [f.name for f in SCHEMAS["daily_utilization"].fields]
     rows = feed.select(*cols).distinct()
-    rows.repartition("on_date").write.mode("overwrite").partitionBy("on_date").parquet(out_dir)
+    rows.hint("rebalance", "on_date").write.mode("overwrite").partitionBy("on_date").parquet(out_dir)
     df = spark.read.parquet(out_dir)
     return df.select(*cols)
 

@@ -107,10 +107,13 @@ def current_snapshot(spark: SparkSession, store: str) -> str | None:
 def write_report(df: DataFrame, path: str, name: str) -> None:
     """Write one report; dated reports are partitioned by their date column."""
     spec = REPORTS[name]
-    w = conform(df, spec.schema).write.mode("overwrite")
+    rows = conform(df, spec.schema)
     if spec.date_col:
-        w = w.partitionBy(spec.date_col)
-    w.parquet(path)
+        # Rows of one date go to few tasks (adaptive execution still splits a large
+        # date), so each date folder gets a few files instead of one per task.
+        rows.hint("rebalance", spec.date_col).write.mode("overwrite").partitionBy(spec.date_col).parquet(path)
+    else:
+        rows.write.mode("overwrite").parquet(path)
 
 
 def read_published(spark: SparkSession, store: str, name: str, run_id: str | None = None) -> DataFrame:
