@@ -71,6 +71,7 @@ def qualifying_entries(
     date_to: dt.date,
     deduplicated: bool = False,
     raw_between: bool = False,
+    collation: str | None = None,
 ) -> DataFrame:
     """Entries the billing roll-forward uses.
 
@@ -82,17 +83,25 @@ def qualifying_entries(
     By default the last day counts whole (its posting day is compared). With
     ``raw_between`` the posting timestamp is compared with midnight of ``date_to``,
     so movements later on the last day are left out, as a raw date-time BETWEEN does.
+
+    Codes match exactly by default. ``collation`` (a Spark collation such as
+    ``UTF8_LCASE`` or ``UTF8_LCASE_RTRIM``) matches depositor and item codes the way a
+    case- or trailing-blank-insensitive source database compares them.
     """
-    allow = broadcast_if_small(list_codes(lists, list_name, "customer_no"))
-    open_items = broadcast_if_small(
-        items.where(F.col("blocked") == 0).select("item_no").distinct()
-    )
+    allow = list_codes(lists, list_name, "_allowed")
+    open_items = items.where(F.col("blocked") == 0).select(F.col("item_no").alias("_open_item")).distinct()
     cols = ["item_no", "customer_no", "location_code", "storage_type", "posting_date", "quantity"]
     rows = ledger.select("entry_no", *cols) if deduplicated else unique_entries(ledger, cols)
+
+    def key(c: F.Column) -> F.Column:
+        return F.collate(c, collation) if collation else c
+
+    allow = broadcast_if_small(allow.select(key(F.col("_allowed")).alias("_allowed")))
+    open_items = broadcast_if_small(open_items.select(key(F.col("_open_item")).alias("_open_item")))
     rows = (
         rows.where(F.col("posting_date") <= _ts(date_to) if raw_between else F.col("posting_date") < _ts(date_to + _ONE_DAY))
-        .join(allow, "customer_no", "left_semi")
-        .join(open_items, "item_no", "left_semi")
+        .join(allow, key(F.col("customer_no")) == F.col("_allowed"), "left_semi")
+        .join(open_items, key(F.col("item_no")) == F.col("_open_item"), "left_semi")
     )
     return rows.select(
         "entry_no",

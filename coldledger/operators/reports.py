@@ -59,6 +59,7 @@ def billing_report(
     uom_columns=BILLING_UOM_COLUMNS,
     deduplicated: bool = False,
     raw_between: bool = False,
+    collation: str | None = None,
 ) -> DataFrame:
     """Daily opening / in / out / closing stock per billed combo, with unit conversions.
 
@@ -66,9 +67,11 @@ def billing_report(
     code, the factor column and the four converted quantity columns. The billing
     report uses pallets only; the GU variant pallets, billing kilograms and cases.
     Set ``deduplicated`` when ``ledger`` already holds each entry once; see
-    :func:`coldledger.operators.ledger.qualifying_entries` for ``raw_between``.
+    :func:`coldledger.operators.ledger.qualifying_entries` for ``raw_between`` and
+    ``collation``.
     """
-    entries = L.qualifying_entries(ledger, items, lists, list_name, window.date_to, deduplicated, raw_between)
+    entries = L.qualifying_entries(ledger, items, lists, list_name, window.date_to, deduplicated, raw_between,
+                                   collation)
     item_dim = items.select(
         F.col("item_no").alias("ItemNo"),
         F.col("description").alias("Item Name"),

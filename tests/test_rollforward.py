@@ -204,3 +204,11 @@ def test_raw_between_leaves_out_later_movement_on_last_day(spark):
     whole = rows_by_day(billing(x))[dt.date(2026, 1, 10)]
     raw = rows_by_day(R.billing_report(x.ledger, x.items, x.depositors, x.units, x.lists, W, raw_between=True))
     assert whole["In Quantity"] == 10 and raw[dt.date(2026, 1, 10)]["In Quantity"] == 3
+
+
+def test_collation_matches_codes_ignoring_case_and_trailing_blanks(spark):
+    x = standard(spark)
+    x.entry("I1", "c1  ", "L1", "FROZEN", ts("2026-01-10"), 6)  # made-up code with case and blank variants
+    assert billing(x).count() == 0
+    loose = R.billing_report(x.ledger, x.items, x.depositors, x.units, x.lists, W, collation="UTF8_LCASE_RTRIM")
+    assert [r["In Quantity"] for r in loose.collect()] == [6]
