@@ -106,9 +106,17 @@ def report(spark: SparkSession, base_dir: str, name: str, filters: Filters | Non
 
 
 def reports(spark: SparkSession, base_dir: str, filters: Filters | None = None, **window) -> dict[str, DataFrame]:
-    """All five reports (lazily), with the shared filters applied; item master ignores dates."""
-    return {name: report(spark, base_dir, name, filters, **({} if name == "item_master" else window))
-            for name in REPORTS}
+    """All five reports (lazily), with the shared filters applied; item master ignores dates.
+
+    Jobs that combine several reports use this. The ledger is deduplicated once and
+    written as a Parquet table below the cluster's checkpoint folder (this runs a job
+    right away); every report then reads that table, so no report repeats the dedup
+    shuffle and window and depositor filters reach the scan.
+    """
+    x = Extract(spark, base_dir)
+    clean = publishing.clean_ledger_table(spark, x.ledger, new_work_dir(spark, "clean-ledger"))
+    built = publishing.build_reports(spark, x, window_of(**window), clean_ledger=clean)
+    return {name: apply_filters(df, REPORTS[name], filters) for name, df in built.items()}
 
 
 # ----------------------------------------------------------- ledger pieces ---
