@@ -145,17 +145,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     and so does every text if the model knows no language. ``ambiguous`` marks predictions
     whose score is below ``clear``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = shared.value
         for texts in batches:
             lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-            readable = [i for i, t in enumerate(texts) if t and has_letter(t)] if known.languages else []
+            readable = [i for i, t in enumerate(texts) if t and has_letter(t)] if model.languages else []
             for at in range(0, len(readable), 256):
                 some = readable[at : at + 256]
-                lang[some], score[some] = known.predict([texts.iloc[i].encode() for i in some])
+                lang[some], score[some] = model.predict([texts.iloc[i].encode() for i in some])
             yield pd.DataFrame({"lang": lang, "score": score})
 
     return (

@@ -114,7 +114,7 @@ def _sample(rows: DataFrame, plan: DataFrame, side: Callable[[DataFrame], DataFr
 def _ranked(rows: DataFrame) -> DataFrame:
     """Pareto ranks: random odds over the odds of being included."""
     odds = F.col("_draw") / (1 - F.col("_draw"))
-    share = F.least(F.col("_share"), F.lit(1 - 1e-12))
+    share = F.least(F.greatest(F.col("_share"), F.lit(1e-12)), F.lit(1 - 1e-12))
     return rows.withColumn("_band", F.floor(F.col("_draw") * BANDS).cast("int")).withColumn(
         "_rank", odds * (1 - share) / share
     )

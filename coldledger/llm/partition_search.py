@@ -175,14 +175,14 @@ def search(
     x = unit(np.array([r.vector for r in drawn if len(r.vector) == width]))
     while parts > 1 and len(x) < 32 * parts:
         parts //= 2
-    router = spark.sparkContext.broadcast(fit_router(x, part_chances(x, parts, seed), seed))
+    router = fit_router(x, part_chances(x, parts, seed), seed)
 
     @F.pandas_udf("array<int>")
     def by_chance(v: pd.Series) -> pd.Series:
         """Part numbers, the most probable first."""
         if not len(v):
             return pd.Series([], dtype=object)
-        return pd.Series(list(np.argsort(-router.value.scores(unit(np.stack(v.to_numpy()))), axis=1, kind="stable").astype("int32")))
+        return pd.Series(list(np.argsort(-router.scores(unit(np.stack(v.to_numpy()))), axis=1, kind="stable").astype("int32")))
 
     placed = saved(usable.where(F.size("vector") == width).withColumn("parts", by_chance("vector")))
     held = {r.part: r.rows for r in placed.groupBy(F.col("parts")[0].alias("part")).agg(F.count("id").alias("rows")).collect()}
