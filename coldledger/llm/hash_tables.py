@@ -39,8 +39,8 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
 
 
-def in_buckets(block: int, buckets: int, hashes: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
-    """Rows (block, bucket, hashes, ...) of sorted hashes and what belongs to each, as bytes."""
+def in_buckets(block: int, buckets: int, hashes: np.ndarray, **columns: np.ndarray | list[bytes]) -> pd.DataFrame:
+    """Rows (block, bucket, hashes, ...) of sorted hashes and what belongs to each (numbers or texts), as bytes."""
     bucket = (hashes >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)
     edges = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
     spans = [(k, a, b) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a]
@@ -49,6 +49,6 @@ def in_buckets(block: int, buckets: int, hashes: np.ndarray, **columns: np.ndarr
             "block": np.full(len(spans), block, np.int32),
             "bucket": np.array([k for k, _, _ in spans], np.int32),
             "hashes": [packed(hashes[a:b]) for _, a, b in spans],
-            **{name: [v[a:b].tobytes() for _, a, b in spans] for name, v in columns.items()},
+            **{name: [b"".join(v[a:b]) for _, a, b in spans] for name, v in columns.items()},
         }
     )

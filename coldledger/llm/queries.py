@@ -10,6 +10,7 @@ from coldledger.llm.decontamination import find_items
 from coldledger.llm.language_id import fit_languages, identify_languages
 from coldledger.llm.mixing import cyclic_weights, mix_sources, word_count
 from coldledger.llm.partition_search import search
+from coldledger.llm.repeat_removal import remove_repeats
 from coldledger.llm.secret_scan import PATTERN_KINDS, of_kinds, scan_secrets, spans_text
 from coldledger.llm.sharding import assign_shards, number_slots
 from coldledger.llm.simhash_dedup import near_duplicates
@@ -48,6 +49,12 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, base.alias("base_sha256"), spans_text(F.col("secrets")).alias("spans"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without the 50-byte strings that an earlier one holds."""
+    kept = remove_repeats(table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the place and similarity of each."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
