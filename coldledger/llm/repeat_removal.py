@@ -13,6 +13,7 @@ every document or a crowd of copies weighs no more than once for each block.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,10 @@ from coldledger.llm.tables import BROADCAST_ROWS, saved, text_bytes
 GRAM = 16
 # Low bits of a sort key that hold the place in the text; longer texts are cut in overlapping parts.
 PLACE = 24
+# Stretches are many times larger than their grams, so they are dealt into so many times more buckets.
+FINER = 4
+# Bytes whose suffixes are sorted together; sorting takes some 150 times as much memory.
+SORTED = 1 << 18
 LARGE = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93))
 
 ANSWERS = "block int, hashes binary, pieces binary, starts binary, ends binary, least binary"
@@ -65,7 +70,7 @@ def owners(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.concatenate(c) for c in zip(*found, strict=True))
 
 
-@dataclass
+@dataclass(slots=True)
 class Stretch:
     """Text in a block whose starts one gram owns; it may occur in several of the block's documents."""
 
@@ -113,9 +118,22 @@ def least_documents(texts: list[bytes], least: list[int], size: int) -> list[np.
     return [d[: len(d) - size + 1] for d in np.split(document, np.cumsum(lengths)[:-1])]
 
 
+def sortable(groups: Iterable[set[bytes]]) -> Iterator[list[bytes]]:
+    """Texts of whole groups, about ``SORTED`` bytes at a time: strings of different grams never match."""
+    texts, held = [], 0
+    for same in groups:
+        texts += same
+        held += sum(map(len, same))
+        if held >= SORTED:
+            yield texts
+            texts, held = [], 0
+    if texts:
+        yield texts
+
+
 def answer(rows: pd.DataFrame, size: int) -> pd.DataFrame:
     """For the stretches of all blocks, the starts whose string an earlier document of another block holds."""
-    held, least, by_gram = [], {}, {}
+    held, least, only, mixed = [], {}, {}, {}
     for block, grams, pieces, docs, lengths, text in rows.itertuples(index=False):
         ends = np.cumsum(np.frombuffer(lengths, "<i8")).tolist()
         texts = [text[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
@@ -123,10 +141,12 @@ def answer(rows: pd.DataFrame, size: int) -> pd.DataFrame:
         held.append((block, list(zip(np.frombuffer(pieces, "<i8").tolist(), texts, docs, strict=True))))
         for gram, t, doc in zip(unpacked(grams).tolist(), texts, docs, strict=True):
             least[t] = min(least.get(t, doc), doc)
-            by_gram.setdefault(gram, set()).add(t)
+            if only.setdefault(gram, t) != t:
+                mixed.setdefault(gram, {only[gram]}).add(t)
     # A stretch that is its gram's only one repeats whole or not at all; the others are compared string by string.
-    mixed = sorted(t for same in by_gram.values() if len(same) > 1 for t in same)
-    each = dict(zip(mixed, least_documents(mixed, [least[t] for t in mixed], size), strict=True)) if mixed else {}
+    each: dict[bytes, np.ndarray] = {}
+    for texts in sortable(mixed.values()):
+        each |= zip(texts, least_documents(texts, [least[t] for t in texts], size), strict=True)
     out = []
     for block, own in held:
         runs = []
@@ -196,7 +216,7 @@ def remove_repeats(
     def list_stretches(key: tuple, rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         found = BlockStretches(rows, grams_of(known), size).all
         return in_buckets(
-            int(key[0]), blocks, np.array([s.gram for s in found], np.uint64),
+            int(key[0]), FINER * blocks, np.array([s.gram for s in found], np.uint64),
             pieces=np.arange(len(found), dtype="<i8"), docs=np.array([s.least for s in found], "<i8"),
             lengths=np.array([len(s.text) for s in found], "<i8"), text=[s.text for s in found],
         )
