@@ -1,8 +1,10 @@
 """Runnable jobs: each takes a Spark session and the folder of one extract delivery.
 
 These are the entry points a scheduler or notebook calls. Every job reads the
-extract tables from ``base_dir`` with their declared schemas and returns a lazy
-DataFrame (nothing is collected). Dated jobs default to the rolling window that
+extract tables from ``base_dir`` (a folder, or a reader such as ``jdbc_reader`` gives)
+with their declared schemas and returns a DataFrame. Jobs that publish, load or export
+write at once; all others are lazy. Summaries, lookups and pages read published reports
+if given their ``store``. Dated jobs default to the rolling window that
 ends on :data:`coldledger.plans.params.DEFAULT_AS_OF`; pass ``as_of`` or an explicit
 ``date_from``/``date_to`` for another run date.
 """
@@ -19,7 +21,7 @@ from coldledger.operators import ledger as L
 from coldledger.operators import lookups as M
 from coldledger.operators import reports as R
 from coldledger.operators import summaries as A
-from coldledger.operators.export import csv_lines
+from coldledger.operators.export import csv_lines, write_csv_file
 from coldledger.operators.joins import broadcast_if_small, list_codes
 from coldledger.operators.units import duplicate_check, factor_columns, per_unit
 from coldledger.operators.units import uom_pivot as _uom_pivot
@@ -100,23 +102,36 @@ REPORT_BUILDERS = {
 }
 
 
-def report(spark: SparkSession, base_dir: str, name: str, filters: Filters | None = None, **window) -> DataFrame:
-    """One of the five reports by its published name, with the shared filters applied."""
-    return apply_filters(REPORT_BUILDERS[name](spark, base_dir, **window), REPORTS[name], filters)
+def report(spark: SparkSession, base_dir: str, name: str, filters: Filters | None = None, store: str | None = None,
+           **window) -> DataFrame:
+    """One of the five reports by its published name, with the shared filters applied.
 
+    With ``store``, the report published there is read; otherwise it is built from the extract.
+    """
+    rows = publishing.read_published(spark, store, name) if store else REPORT_BUILDERS[name](spark, base_dir, **window)
+    return apply_filters(rows, REPORTS[name], filters)
 
-def reports(spark: SparkSession, base_dir: str, filters: Filters | None = None, **window) -> dict[str, DataFrame]:
-    """All five reports (lazily), with the shared filters applied; item master ignores dates.
 
-    Jobs that combine several reports use this. The ledger is deduplicated once and
-    written as a Parquet table below the cluster's checkpoint folder (this runs a job
-    right away); every report then reads that table, so no report repeats the dedup
-    shuffle and window and depositor filters reach the scan.
-    """
-    x = Extract(spark, base_dir)
-    clean = publishing.clean_ledger_table(spark, x.ledger, new_work_dir(spark, "clean-ledger"))
-    built = publishing.build_reports(spark, x, window_of(**window), clean_ledger=clean)
-    return {name: apply_filters(df, REPORTS[name], filters) for name, df in built.items()}
+def reports(spark: SparkSession, base_dir: str, filters: Filters | None = None, **options) -> dict[str, DataFrame]:
+    """All five reports, each as :func:`report` gives it; nothing runs before a result is asked for."""
+    return {name: report(spark, base_dir, name, filters, **options) for name in REPORTS}
+
+
+def published(spark: SparkSession, base_dir: str, name: str, store: str | None = None, **window) -> DataFrame:
+    """Build one report, write it by date in place of the published one, and read it back."""
+    store = store or new_work_dir(spark, "reports")
+    publishing.replace_report(spark, store, name, report(spark, base_dir, name, **window))
+    return publishing.read_published(spark, store, name)
+
+
+def publish_throughput(spark: SparkSession, base_dir: str, store: str | None = None, **window) -> DataFrame:
+    """The throughput report, as published in place of the previous one."""
+    return published(spark, base_dir, "throughput", store, **window)
+
+
+def publish_utilization(spark: SparkSession, base_dir: str, store: str | None = None, **window) -> DataFrame:
+    """The utilization report, as published in place of the previous one."""
+    return published(spark, base_dir, "utilization", store, **window)
 
 
 # ----------------------------------------------------------- ledger pieces ---
@@ -279,16 +294,16 @@ def utilization_latest(spark, base_dir, filters: Filters | None = None, **window
     return A.latest_day(utilization_daily_rounded(spark, base_dir, filters, **window), "on_date")
 
 
-def item_master_by_storage(spark, base_dir, filters: Filters | None = None) -> DataFrame:
-    return A.item_master_by_storage(_rep(spark, base_dir, "item_master", filters))
+def item_master_by_storage(spark, base_dir, filters: Filters | None = None, **window) -> DataFrame:
+    return A.item_master_by_storage(_rep(spark, base_dir, "item_master", filters, **window))
 
 
-def item_master_totals(spark, base_dir, filters: Filters | None = None) -> DataFrame:
-    return A.item_master_totals(_rep(spark, base_dir, "item_master", filters))
+def item_master_totals(spark, base_dir, filters: Filters | None = None, **window) -> DataFrame:
+    return A.item_master_totals(_rep(spark, base_dir, "item_master", filters, **window))
 
 
-def item_master_totals_dedup(spark, base_dir, filters: Filters | None = None) -> DataFrame:
-    return A.item_master_totals_dedup(_rep(spark, base_dir, "item_master", filters))
+def item_master_totals_dedup(spark, base_dir, filters: Filters | None = None, **window) -> DataFrame:
+    return A.item_master_totals_dedup(_rep(spark, base_dir, "item_master", filters, **window))
 
 
 def throughput_daily(spark, base_dir, filters: Filters | None = None, **window) -> DataFrame:
@@ -363,8 +378,7 @@ def detail(spark, base_dir, name: str, filters: Filters | None = None, limit=Non
     """A detail page: first ``limit`` rows in report order, with their position."""
     spec = REPORTS[name]
     n = resolve_limit(limit, spec.default_limit)
-    kw = {} if name == "item_master" else window
-    return A.numbered(report(spark, base_dir, name, filters, **kw), order_columns(spec), n)
+    return A.numbered(report(spark, base_dir, name, filters, **window), order_columns(spec), n)
 
 
 def billing_detail(spark, base_dir, filters=None, limit=None, **window):
@@ -383,34 +397,39 @@ def throughput_detail(spark, base_dir, filters=None, limit=None, **window):
     return detail(spark, base_dir, "throughput", filters, limit, **window)
 
 
-def item_master_detail(spark, base_dir, filters=None, limit=None):
-    return detail(spark, base_dir, "item_master", filters, limit)
+def item_master_detail(spark, base_dir, filters=None, limit=None, **window):
+    return detail(spark, base_dir, "item_master", filters, limit, **window)
 
 
-def export_lines(spark, base_dir, name: str, filters: Filters | None = None, **window) -> DataFrame:
-    """CSV lines (line_no, line) of every report row matching the filters, in report order."""
-    kw = {} if name == "item_master" else window
-    return csv_lines(spark, report(spark, base_dir, name, filters, **kw), order_columns(REPORTS[name]))
+def export_csv(spark, base_dir, name: str, filters: Filters | None = None, path: str | None = None, **window) -> DataFrame:
+    """Write every report row matching the filters, in report order, as the CSV file ``path``.
+
+    Without a path the file goes to a fresh folder below the checkpoint folder. Returns the
+    file's lines (line_no, line).
+    """
+    lines = csv_lines(spark, report(spark, base_dir, name, filters, **window), order_columns(REPORTS[name]))
+    write_csv_file(spark, lines, path or f"{new_work_dir(spark, 'csv')}/{name}.csv")
+    return lines
 
 
-def billing_csv(spark, base_dir, filters=None, **window):
-    return export_lines(spark, base_dir, "billing", filters, **window)
+def billing_csv(spark, base_dir, filters=None, **options):
+    return export_csv(spark, base_dir, "billing", filters, **options)
 
 
-def billing_gu_csv(spark, base_dir, filters=None, **window):
-    return export_lines(spark, base_dir, "billing2", filters, **window)
+def billing_gu_csv(spark, base_dir, filters=None, **options):
+    return export_csv(spark, base_dir, "billing2", filters, **options)
 
 
-def utilization_csv(spark, base_dir, filters=None, **window):
-    return export_lines(spark, base_dir, "utilization", filters, **window)
+def utilization_csv(spark, base_dir, filters=None, **options):
+    return export_csv(spark, base_dir, "utilization", filters, **options)
 
 
-def throughput_csv(spark, base_dir, filters=None, **window):
-    return export_lines(spark, base_dir, "throughput", filters, **window)
+def throughput_csv(spark, base_dir, filters=None, **options):
+    return export_csv(spark, base_dir, "throughput", filters, **options)
 
 
-def item_master_csv(spark, base_dir, filters=None):
-    return export_lines(spark, base_dir, "item_master", filters)
+def item_master_csv(spark, base_dir, filters=None, **options):
+    return export_csv(spark, base_dir, "item_master", filters, **options)
 
 
 # ------------------------------------------------------------ data checks ---
@@ -513,6 +532,4 @@ def refresh_log(spark, base_dir, log_path: str | None = None, ran_at: dt.datetim
 def refresh_replace(spark, base_dir, store: str | None = None, **window) -> DataFrame:
     """Publish the throughput report in place of the current one; return what readers now see."""
 
-    store = store or new_work_dir(spark, "reports")
-    publishing.replace_report(spark, store, "throughput", throughput_report(spark, base_dir, **window))
-    return publishing.read_published(spark, store, "throughput")
+    return publish_throughput(spark, base_dir, store, **window)

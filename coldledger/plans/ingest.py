@@ -5,27 +5,28 @@ into a clean ledger and a quarantine with the reason. Nightly batches are merged
 by entry number without rewriting the stored ledger:
 
     store/
-      entries/batch_day=<day>/      valid entries of that night's batch, one row per entry
-      quarantine/batch_day=<day>/   rejected rows of that batch
-      _commits/<seq>                one file per merge run: the batch days it committed
-
-A batch becomes visible only once a commit file names it, and a batch's partition
-is written with dynamic partition overwrite, so a run that stopped half-way leaves
-nothing visible and is simply redone by the next run. The ledger is the merge of
-all committed batches by entry_no: values and first_extracted_at from the earliest
+      entries/run=<run>/      valid entries that one merge run brought, one row per entry
+      quarantine/run=<run>/   rejected rows of that run
+      _commits/<run>          the nights the run merged, with a digest of each night's rows
+
+A run becomes visible only once its commit file exists, so one that stopped half-way
+leaves nothing visible and is simply redone by the next. The ledger is the merge of
+all committed runs by entry_no: values and first_extracted_at from the earliest
 copy, last_extracted_at from the latest.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldledger.plans.refresh import _fs, path_exists, write_text_atomic
-from coldledger.sources.tables import LEDGER_ENTRIES, SCHEMAS, check_schema, read_table, table_path
+from coldledger.plans.refresh import _fs, read_text, write_text_atomic
+from coldledger.sources.tables import LEDGER_ENTRIES, SCHEMAS, read_table
 
 # Entry types the ERP posts; anything else (including case variants) is rejected.
 ENTRY_TYPES = ["Purchase", "Sale", "Transfer", "Positive Adjmt.", "Negative Adjmt."]
@@ -91,87 +92,71 @@ def ingest_ledger(spark: SparkSession, ledger: DataFrame, out_dir: str) -> tuple
 # ------------------------------------------------------------ batch merges ---
 
 
-def committed_batches(spark: SparkSession, store: str) -> list[dt.date]:
-    """Batch days named by the commit files of ``store``, ascending."""
+def _commits(spark: SparkSession, store: str) -> dict[str, list[tuple[dt.date, str]]]:
+    """What each committed run merged: nights with the digests of their rows."""
     fs, p = _fs(spark, f"{store}/_commits")
     if not fs.exists(p):
-        return []
-    days: set[dt.date] = set()
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.endswith(".tmp"):
-            continue
-        fs_in = fs.open(st.getPath())
-        try:
-            reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(fs_in, "UTF-8"))
-            line = reader.readLine()
-            while line is not None:
-                if line.strip():
-                    days.add(dt.date.fromisoformat(line.strip()))
-                line = reader.readLine()
-        finally:
-            fs_in.close()
-    return sorted(days)
-
-
-def _next_commit_name(spark: SparkSession, store: str) -> str:
-    fs, p = _fs(spark, f"{store}/_commits")
-    n = 0
-    if fs.exists(p):
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.isdigit():
-                n = max(n, int(name))
-    return f"{n + 1:010d}"
+        return {}
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    commits = {n: json.loads(read_text(spark, f"{store}/_commits/{n}")) for n in sorted(names) if not n.endswith(".tmp")}
+    return {n: [(dt.date.fromisoformat(day), digest) for day, digest in nights] for n, nights in commits.items()}
 
 
-def pending_batches(spark: SparkSession, store: str, extract: DataFrame, through_day=None) -> list[dt.date]:
-    """Batch days present in ``extract`` and not yet committed (up to ``through_day``)."""
-    days = extract.select(F.to_date("extracted_at").alias("d")).distinct()
+def committed_batches(spark: SparkSession, store: str) -> list[dt.date]:
+    """Nights of which ``store`` holds rows, ascending."""
+    return sorted({day for nights in _commits(spark, store).values() for day, _ in nights})
+
+
+def _pending(spark: SparkSession, store: str, extract: DataFrame, through_day=None) -> list[tuple[dt.date, str]]:
+    days = extract.groupBy(F.to_date("extracted_at").alias("d")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*LEDGER_ENTRIES.names).cast("decimal(38,0)")).alias("h"))
+    days = days.where("d is not null")
     if through_day is not None:
         days = days.where(F.col("d") <= F.lit(through_day))
     # One row per delivery night: a bounded list, not data.
-    present = sorted(r["d"] for r in days.collect() if r["d"] is not None)
-    done = set(committed_batches(spark, store))
-    return [d for d in present if d not in done]
+    present = sorted((r["d"], f"{r['n']}:{r['h']}") for r in days.collect())
+    done = {night for nights in _commits(spark, store).values() for night in nights}
+    return [night for night in present if night not in done]
+
+
+def pending_batches(spark: SparkSession, store: str, extract: DataFrame, through_day=None) -> list[dt.date]:
+    """Nights of ``extract`` (up to ``through_day``) with rows that no committed run has merged as they are now."""
+    return [day for day, _ in _pending(spark, store, extract, through_day)]
 
 
 def merge_batches(spark: SparkSession, store: str, extract: DataFrame, through_day=None) -> list[dt.date]:
-    """Merge every pending batch of ``extract`` into ``store``; returns the days merged.
+    """Merge every pending night of ``extract`` into ``store``; returns the nights merged.
 
-    All pending nights are written in one job (one partition per night), then one
-    commit file records them. Re-running after a stop redoes only uncommitted
-    nights; running again with nothing new changes nothing.
+    A night whose rows differ from what was merged of it, as when it arrives in parts, is
+    merged again; entries met twice are harmless. All pending nights are written by one run
+    into a folder of its own, which counts once a commit file names it: a stopped run leaves
+    nothing visible, and running again with nothing new changes nothing.
     """
-    pending = pending_batches(spark, store, extract, through_day)
+    pending = _pending(spark, store, extract, through_day)
     if not pending:
         return []
-    rows = extract.withColumn("batch_day", F.to_date("extracted_at")).where(F.col("batch_day").isin(pending))
-    classified = first_copies(rows, ["batch_day"]).persist(StorageLevel.DISK_ONLY)
+    days = [day for day, _ in pending]
+    run = f"{len(_commits(spark, store)) + 1:010d}-{uuid.uuid4().hex[:8]}"
+    classified = first_copies(extract.where(F.to_date("extracted_at").isin(days))).persist(StorageLevel.DISK_ONLY)
     try:
-        valid = classified.where(F.col("reason").isNull()).select(
-            "batch_day", *CLEAN_COLUMNS, "first_extracted_at", "last_extracted_at")
-        (valid.repartition("batch_day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_day").parquet(f"{store}/entries"))
-        (quarantine_rows(classified, ["batch_day"]).repartition("batch_day").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_day").parquet(f"{store}/quarantine"))
+        valid = classified.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "first_extracted_at", "last_extracted_at")
+        valid.write.parquet(f"{store}/entries/run={run}")
+        quarantine_rows(classified).write.parquet(f"{store}/quarantine/run={run}")
     finally:
         classified.unpersist()
-    write_text_atomic(spark, f"{store}/_commits/{_next_commit_name(spark, store)}",
-                      "\n".join(d.isoformat() for d in pending) + "\n")
-    return pending
+    write_text_atomic(spark, f"{store}/_commits/{run}", json.dumps([(day.isoformat(), digest) for day, digest in pending]))
+    return days
 
 
 def merged_ledger(spark: SparkSession, store: str) -> DataFrame:
-    """The stored clean ledger: one row per valid entry over all committed batches."""
-    days = committed_batches(spark, store)
+    """The stored clean ledger: one row per valid entry over all committed runs."""
+    runs = list(_commits(spark, store))
     cols = [*CLEAN_COLUMNS, "first_extracted_at", "last_extracted_at"]
-    if not days or not path_exists(spark, f"{store}/entries"):
+    if not runs:
         schema = {f.name: f.dataType for f in LEDGER_ENTRIES.fields}
         return spark.createDataFrame([], ", ".join(
             f"{c} {(schema.get(c) or schema['extracted_at']).simpleString()}" for c in cols))
-    parts = spark.read.parquet(f"{store}/entries").where(F.col("batch_day").isin(days))
-    agg = parts.groupBy("entry_no").agg(
+    agg = spark.read.parquet(*[f"{store}/entries/run={run}" for run in runs]).groupBy("entry_no").agg(
         F.min_by(F.struct(*[F.col(c) for c in BUSINESS_COLUMNS]), F.col("first_extracted_at")).alias("_v"),
         F.min("first_extracted_at").alias("first_extracted_at"),
         F.max("last_extracted_at").alias("last_extracted_at"),
@@ -216,8 +201,7 @@ def load_dimensions(spark: SparkSession, base_dir: str, out_dir: str) -> DataFra
 
     tables = {}
     for name in DIMENSIONS:
-        check_schema(spark.read.parquet(table_path(base_dir, name)).schema, SCHEMAS[name], name)
-        tables[name] = read_table(spark, base_dir, name)
+        tables[name] = read_table(spark, base_dir, name, strict=True)
     checks = dimension_checks(tables)
     # A dozen check rows, not data.
     rows = checks.collect()
@@ -225,5 +209,6 @@ def load_dimensions(spark: SparkSession, base_dir: str, out_dir: str) -> DataFra
     if broken:
         raise DimensionKeyError("; ".join(f"{r['table_name']}: {r['violations']} duplicate keys" for r in broken))
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        # Repeated list codes and calendar dates are reported, and stored once.
+        df.distinct().write.mode("overwrite").parquet(f"{out_dir}/{name}")
     return spark.createDataFrame(rows, checks.schema)

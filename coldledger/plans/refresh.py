@@ -17,6 +17,7 @@ deleted: old snapshots and pointers are left for the operator's retention policy
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,15 +94,20 @@ def snapshot_dir(store: str, run_id: str) -> str:
     return f"{store}/snapshots/{run_id}"
 
 
-def current_snapshot(spark: SparkSession, store: str) -> str | None:
-    """Run-id of the published snapshot, or None before the first publish."""
+def _pointer(spark: SparkSession, store: str, run_id: str | None = None) -> dict | None:
+    """The latest pointer, or that of ``run_id``: the run, and for each report the run that wrote it."""
     fs, p = _fs(spark, f"{store}/pointers")
     if not fs.exists(p):
         return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if not st.getPath().getName().endswith(".tmp"))
-    if not names:
-        return None
-    return read_text(spark, f"{store}/pointers/{names[-1]}")
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p))
+    names = [n for n in names if not n.endswith(".tmp") and (run_id is None or n.endswith(f"-{run_id}"))]
+    return json.loads(read_text(spark, f"{store}/pointers/{names[-1]}")) if names else None
+
+
+def current_snapshot(spark: SparkSession, store: str) -> str | None:
+    """Run-id of the published snapshot, or None before the first publish."""
+    pointer = _pointer(spark, store)
+    return pointer and pointer["run"]
 
 
 def write_report(df: DataFrame, path: str, name: str) -> None:
@@ -118,38 +124,49 @@ def write_report(df: DataFrame, path: str, name: str) -> None:
 
 def read_published(spark: SparkSession, store: str, name: str, run_id: str | None = None) -> DataFrame:
     """A published report in declared column order (partition columns restored)."""
-    run_id = run_id or current_snapshot(spark, store)
-    if run_id is None:
-        raise FileNotFoundError(f"nothing published in {store}")
-    df = spark.read.parquet(f"{snapshot_dir(store, run_id)}/{name}")
-    return conform(df, REPORTS[name].schema)
+    pointer = _pointer(spark, store, run_id)
+    if pointer is None or name not in pointer["reports"]:
+        raise FileNotFoundError(f"{name} is not published in {store}")
+    return _written(spark, store, name, pointer["reports"][name])
 
 
-def publish(spark: SparkSession, store: str, reports: dict[str, DataFrame], run_id: str | None = None) -> str:
-    """Write every report into a new snapshot, then point readers at it. Returns the run-id."""
-    run_id = run_id or _utcnow().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    base = snapshot_dir(store, run_id)
+def _written(spark: SparkSession, store: str, name: str, run_id: str) -> DataFrame:
+    return conform(spark.read.parquet(f"{snapshot_dir(store, run_id)}/{name}"), REPORTS[name].schema)
+
+
+def new_run_id() -> str:
+    return _utcnow().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+
+
+def write_snapshot(store: str, reports: dict[str, DataFrame], run_id: str) -> None:
+    """Write reports where no reader sees them yet."""
     for name, df in reports.items():
-        write_report(df, f"{base}/{name}", name)
+        write_report(df, f"{snapshot_dir(store, run_id)}/{name}", name)
+
+
+def point_to(spark: SparkSession, store: str, run_id: str, reports: dict[str, str]) -> None:
+    """Let readers see ``reports``: for each, the run whose files hold it."""
     stamp = _utcnow().strftime("%Y%m%dT%H%M%S%f")
-    write_text_atomic(spark, f"{store}/pointers/{stamp}-{run_id}", run_id)
+    write_text_atomic(spark, f"{store}/pointers/{stamp}-{run_id}", json.dumps({"run": run_id, "reports": reports}))
+
+
+def publish(spark: SparkSession, store: str, reports: dict[str, DataFrame], run_id: str | None = None) -> str:
+    """Write every report into a new snapshot, then point readers at it. Returns the run-id."""
+    run_id = run_id or new_run_id()
+    write_snapshot(store, reports, run_id)
+    point_to(spark, store, run_id, dict.fromkeys(reports, run_id))
     return run_id
 
 
 def replace_report(spark: SparkSession, store: str, name: str, df: DataFrame) -> str:
-    """Replace one published report atomically; the other reports carry over unchanged.
+    """Replace one published report atomically.
 
-    The new snapshot references nothing of the old one: unchanged reports are
-    copied from the current snapshot, so readers of either snapshot stay consistent.
+    Only this report is written; the new pointer names the files of the others where they are.
     """
-    current = current_snapshot(spark, store)
-    reports = {}
-    if current is not None:
-        for other in REPORT_NAMES:
-            if other != name and path_exists(spark, f"{snapshot_dir(store, current)}/{other}"):
-                reports[other] = read_published(spark, store, other, current)
-    reports[name] = df
-    return publish(spark, store, reports)
+    run_id, current = new_run_id(), _pointer(spark, store)
+    write_snapshot(store, {name: df}, run_id)
+    point_to(spark, store, run_id, {**(current["reports"] if current else {}), name: run_id})
+    return run_id
 
 
 # --------------------------------------------------------------------- log ---
@@ -226,30 +243,31 @@ def nightly_refresh(
 ) -> DataFrame:
     """Rebuild and publish all five reports, then log the run.
 
-    Returns (report, rows) of the published snapshot. On failure the error is
-    logged with status 'failed' and NULL counts, the previous snapshot stays
-    published, and the exception is raised again.
+    All reports are written and counted before any reader sees them. Returns (report, rows)
+    of the published snapshot. On failure the whole error is logged with status 'failed' and
+    NULL counts, the previous snapshot stays published, and the exception is raised again.
     """
-    ran_at_value = ran_at
+    run_id = run_id or new_run_id()
     try:
-        run_id = run_id or _utcnow().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
         x = Extract(spark, base_dir)
         clean = clean_ledger_table(spark, x.ledger, f"{store}/work/{run_id}/clean_ledger")
-        publish(spark, store, build_reports(spark, x, window, clean), run_id)
-        counts_df = published_counts(spark, store, run_id)
+        reports = build_reports(spark, x, window, clean)
+        write_snapshot(store, reports, run_id)
+        counts_df = written_counts(spark, store, run_id)
         counts = {r["report"]: int(r["rows"]) for r in counts_df.collect()}
-        append_log(spark, f"{store}/log", ran_at_value or _utcnow(), "success", counts)
-        return counts_df
+        point_to(spark, store, run_id, dict.fromkeys(reports, run_id))
     except Exception as exc:
-        append_log(spark, f"{store}/log", ran_at_value or _utcnow(), "failed", None, str(exc)[:4000])
+        append_log(spark, f"{store}/log", ran_at or _utcnow(), "failed", None, str(exc))
         raise
+    append_log(spark, f"{store}/log", ran_at or _utcnow(), "success", counts)
+    return counts_df
 
 
-def published_counts(spark: SparkSession, store: str, run_id: str | None = None) -> DataFrame:
-    """(report, rows) of a published snapshot."""
+def written_counts(spark: SparkSession, store: str, run_id: str) -> DataFrame:
+    """(report, rows) of the reports that one run wrote."""
     out = None
     for name in REPORT_NAMES:
-        c = read_published(spark, store, name, run_id).agg(F.count(F.lit(1)).alias("rows")).select(
+        c = _written(spark, store, name, run_id).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("report"), "rows")
         out = c if out is None else out.unionByName(c)
     return out

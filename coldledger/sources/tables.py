@@ -9,6 +9,7 @@ production the same tables arrive from the ERP through ``spark.read.jdbc``
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -140,13 +141,22 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, strict: bool = False) -> DataFrame:
-    """Read one extract table with its declared schema.
+# Where jobs read from: the folder of a delivery, or a function from table name to DataFrame.
+Source = str | Callable[[str], DataFrame]
+
+
+def read_table(spark: SparkSession, base_dir: Source, name: str, strict: bool = False) -> DataFrame:
+    """Read one extract table with its declared schema, from a folder or through a reader.
 
     With ``strict=True`` the file's own schema is compared first and a mismatch
     fails the read instead of silently producing NULL columns.
     """
     declared = SCHEMAS[name]
+    if callable(base_dir):
+        df = base_dir(name)
+        if strict:
+            check_schema(df.schema, declared, name)
+        return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
     path = table_path(base_dir, name)
     if strict:
         check_schema(spark.read.parquet(path).schema, declared, path)
@@ -183,10 +193,24 @@ def read_jdbc_table(
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
 
 
+def jdbc_reader(spark: SparkSession, url: str, source_tables: dict[str, str], slices: dict[str, dict] | None = None,
+                properties: dict | None = None) -> Callable[[str], DataFrame]:
+    """A reader for :class:`Extract` and all jobs that takes each table from the ERP database.
+
+    ``source_tables`` maps table names to the database's; ``slices`` holds, for tables to be
+    read in parallel, the partition options of :func:`read_jdbc_table`.
+    """
+
+    def read(name: str) -> DataFrame:
+        return read_jdbc_table(spark, url, name, source_tables[name], properties=properties, **(slices or {}).get(name, {}))
+
+    return read
+
+
 class Extract:
-    """The extract tables of one delivery folder, read lazily with their schemas."""
+    """The extract tables of one delivery (a folder or a reader), read lazily with their schemas."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: Source):
         self.spark = spark
         self.base_dir = base_dir
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldledger.operators import reports as R
+from coldledger.operators.joins import broadcast_if_small
 from coldledger.plans.ingest import BUSINESS_COLUMNS, rejection_reason
 from coldledger.plans.params import ReportWindow
 from coldledger.plans.refresh import path_exists
@@ -35,6 +36,16 @@ def _write_epoch(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
 
 
+def unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows of ``batch`` whose entry_no isn't among the ``stored`` ones.
+
+    The batch's numbers go to the stored ones, which are many and stay where they are; the
+    few found there then leave the batch.
+    """
+    repeats = stored.join(broadcast_if_small(batch.select("entry_no")), "entry_no", "left_semi").distinct()
+    return batch.join(repeats, "entry_no", "left_anti")
+
+
 def _process(spark: SparkSession, store: str, batch: DataFrame, epoch_id: int) -> None:
     firsts = batch.groupBy("entry_no").agg(
         F.min_by(F.struct(*[F.col(c) for c in BUSINESS_COLUMNS]), F.col("extracted_at")).alias("_v"),
@@ -43,7 +54,7 @@ def _process(spark: SparkSession, store: str, batch: DataFrame, epoch_id: int) -
     entries_path = f"{store}/entries"
     if path_exists(spark, entries_path):
         seen = spark.read.parquet(entries_path).where(F.col("epoch") < epoch_id).select("entry_no")
-        firsts = firsts.join(seen, "entry_no", "left_anti")
+        firsts = unseen(firsts, seen)
     new = firsts.withColumn("reason", rejection_reason()).withColumn("epoch", F.lit(epoch_id))
     _write_epoch(new, entries_path)
 

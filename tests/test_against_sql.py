@@ -11,10 +11,9 @@ STATEMENTS = oracle_texts()
 
 # The odd tables (NULLs, repeated rows, re-deliveries that differ) are checked on
 # the jobs that read the raw ledger or the repeated feeds directly.
-ODD = ["billing_gu_report", "ledger_combos", "ledger_daily_movement", "ledger_prior_balance", "throughput_report",
-       "throughput_lines", "stock_on_hand", "item_master_report", "join_allowlist_semi", "uom_conversion",
-       "late_entry_window", "date_normalize", "ledger_ingest", "ledger_quarantine", "utilization_ingest",
-       "utilization_daily", "meta_customers", "customer_search", "dimension_load", "calendar_gaps"]
+ODD = ["ledger_combos", "ledger_daily_movement", "ledger_prior_balance", "throughput_report", "throughput_lines",
+       "stock_on_hand", "join_allowlist_semi", "uom_conversion", "late_entry_window", "date_normalize", "ledger_ingest",
+       "ledger_quarantine", "utilization_ingest", "dimension_load", "calendar_gaps"]
 
 
 def _check(spark, name, folder):

@@ -25,9 +25,11 @@ def test_number_text(spark):
     dec = spark.createDataFrame([(Decimal("10.0000"),), (Decimal("2.5000"),), (Decimal("-0.2500"),), (Decimal("0"),)],
                                 "d decimal(18,4)")
     assert [r[0] for r in dec.select(decimal_text(F.col("d"))).collect()] == ["10", "2.5", "-0.25", "0"]
-    dbl = spark.createDataFrame([(1e-7,), (10.0,), (2.5,), (-0.25,), (1.0 / 3,), (12345678.0,), (None,)], "x double")
+    dbl = spark.createDataFrame([(1e-7,), (10.0,), (2.5,), (-0.25,), (1.0 / 3,), (12345678.0,), (None,), (2e15,), (1 / 3e9,),
+                                 (-1.5e-9,), (-0.0,), (1.25e20,), (123.0625,)], "x double")
     got = [r[0] for r in dbl.select(double_text(F.col("x"))).collect()]
-    assert got == ["0.0000001", "10", "2.5", "-0.25", "0.3333333333333333", "12345678", None]
+    assert got == ["0.0000001", "10", "2.5", "-0.25", "0.3333333333333333", "12345678", None, "2000000000000000",
+                   "0.0000000003333333333333333", "-0.0000000015", "0", "125000000000000000000", "123.0625"]
 
 
 def test_numbering_is_consecutive_across_partitions(spark):
@@ -40,11 +42,11 @@ def test_numbering_is_consecutive_across_partitions(spark):
 def test_throughput_csv_round_trips(spark, tmp_path):
     folder = data_dir("sf0.001")
     report = jobs.throughput_report(spark, folder)
-    lines = jobs.throughput_csv(spark, folder)
+    path = str(tmp_path / "throughput.csv")
+    lines = jobs.throughput_csv(spark, folder, path=path)
     rows = lines.orderBy("line_no").collect()
     assert [r["line_no"] for r in rows] == list(range(len(rows)))
     assert rows[0]["line"] == ",".join(REPORTS["throughput"].columns)
-    path = write_csv_file(spark, lines, str(tmp_path / "throughput.csv"))
     raw = open(path, "rb").read()
     assert raw.startswith(b"\xef\xbb\xbf") and raw.endswith(b"\r\n")
     text = raw[3:].decode("utf-8")

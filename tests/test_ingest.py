@@ -48,16 +48,25 @@ def test_batch_cuts_and_reruns_give_the_same_ledger(spark, tmp_path):
     assert first["first_extracted_at"] == dt.datetime(2026, 1, 1, 2) and first["last_extracted_at"] == dt.datetime(2026, 1, 4, 2)
 
 
+def test_a_night_delivered_in_parts_gives_the_same_ledger(spark, tmp_path):
+    ledger = _nightly_ledger(spark).withColumn("extracted_at", F.lit(dt.datetime(2026, 1, 1, 2)).cast("timestamp_ntz"))
+    once, parts = str(tmp_path / "once"), str(tmp_path / "parts")
+    merge_batches(spark, once, ledger)
+    odd = F.col("entry_no") % 2 == 1
+    for delivery in (ledger.where(odd), ledger.where(~odd), ledger, ledger.where(odd)):
+        merge_batches(spark, parts, delivery)
+    assert _rows(merged_ledger(spark, parts)) == _rows(merged_ledger(spark, once))
+    assert merge_batches(spark, parts, ledger) == []
+
+
 def test_restart_after_partial_write(spark, tmp_path):
     ledger = _nightly_ledger(spark)
     store = str(tmp_path / "store")
     merge_batches(spark, store, ledger, through_day=dt.date(2026, 1, 3))
     # stand-in for a run killed mid-write: rows of night 4 on disk, no commit
-    partial = first_copies(ledger.withColumn("batch_day", F.to_date("extracted_at"))
-                           .where(F.col("batch_day") == dt.date(2026, 1, 4)), ["batch_day"])
+    partial = first_copies(ledger.where(F.to_date("extracted_at") == dt.date(2026, 1, 4)))
     partial.where(F.col("reason").isNull()).select(
-        "batch_day", *CLEAN_COLUMNS, "first_extracted_at", "last_extracted_at"
-    ).write.mode("append").partitionBy("batch_day").parquet(f"{store}/entries")
+        *CLEAN_COLUMNS, "first_extracted_at", "last_extracted_at").write.parquet(f"{store}/entries/run=stopped")
     before = _rows(merged_ledger(spark, store))
     assert all(r[-2] < dt.datetime(2026, 1, 4) for r in before)  # uncommitted night not visible
     merge_batches(spark, store, ledger)

@@ -1,6 +1,7 @@
 """Snapshot publishing, run log, freshness state and age wording."""
 
 import datetime as dt
+import os
 
 import pytest
 from conftest import data_dir
@@ -8,10 +9,10 @@ from fixtures import MiniExtract
 from pyspark.sql import functions as F
 
 from coldledger import jobs
-from coldledger.plans import freshness
+from coldledger.plans import freshness, refresh
 from coldledger.plans.params import DEFAULT_NOW, rolling_window
 from coldledger.plans.refresh import (append_log, current_snapshot, nightly_refresh, publish, read_log,
-                                      read_published)
+                                      read_published, replace_report)
 
 NOW = dt.datetime(2026, 7, 1, 6, 0, 0)
 
@@ -46,6 +47,31 @@ def test_failed_refresh_keeps_previous_reports_and_logs_failure(spark, tmp_path)
     assert log[0]["billing_rows"] == read_published(spark, store, "billing").count()
 
 
+def test_failure_while_counting_publishes_nothing(spark, tmp_path, monkeypatch):
+    store, folder, message = str(tmp_path / "store"), data_dir("sf0.001"), "no count " * 1000
+    publish(spark, store, {"throughput": jobs.throughput_report(spark, folder).limit(3)})
+    before = current_snapshot(spark, store)
+
+    def fail(*_):
+        raise RuntimeError(message)
+
+    monkeypatch.setattr(refresh, "written_counts", fail)
+    with pytest.raises(RuntimeError):
+        nightly_refresh(spark, folder, store, rolling_window("2026-06-30"), ran_at=NOW)
+    assert current_snapshot(spark, store) == before and read_published(spark, store, "throughput").count() == 3
+    assert [(r["status"], r["error"]) for r in read_log(spark, f"{store}/log").collect()] == [("failed", message)]
+
+
+def test_replacing_one_report_writes_only_that_one(spark, tmp_path):
+    store, folder = str(tmp_path / "store"), data_dir("sf0.001")
+    rows = jobs.throughput_report(spark, folder)
+    publish(spark, store, {"throughput": rows.limit(3), "utilization": jobs.utilization_report(spark, folder).limit(2)})
+    run = replace_report(spark, store, "throughput", rows.limit(5))
+    assert os.listdir(f"{store}/snapshots/{run}") == ["throughput"]
+    assert read_published(spark, store, "throughput").count() == 5
+    assert read_published(spark, store, "utilization").count() == 2
+
+
 def test_log_append_gives_consecutive_ids(spark, tmp_path):
     path = str(tmp_path / "log")
     assert append_log(spark, path, NOW, "success", {"billing": 5}) == 1

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from coldledger.operators import reports as R
 from coldledger.plans.ingest import first_copies
 from coldledger.plans.params import ReportWindow
-from coldledger.streaming.ledger_stream import run_ledger_stream, stream_balance, stream_ledger, stream_throughput
+from coldledger.streaming.ledger_stream import (run_ledger_stream, stream_balance, stream_ledger,
+                                                stream_throughput, unseen)
 
 
 def _land(ledger, landing, nights):
@@ -60,3 +61,12 @@ def test_stream_survives_restart_and_counts_entries_once(spark, tmp_path):
     live = stream_throughput(spark, store, w, x.sites, x.depositors)
     batch = R.throughput_report(ledger, x.sites, x.depositors, w)
     assert sorted(map(tuple, live.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_stored_history_is_not_shuffled(spark, tmp_path):
+    spark.range(100_000).select(F.col("id").alias("entry_no")).write.parquet(str(tmp_path / "stored"))
+    spark.range(99_990, 100_010).select(F.col("id").alias("entry_no")).write.parquet(str(tmp_path / "batch"))
+    new = unseen(spark.read.parquet(str(tmp_path / "batch")), spark.read.parquet(str(tmp_path / "stored")))
+    plan = new._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin [entry_no" in plan and "LeftSemi" in plan
+    assert sorted(r[0] for r in new.collect()) == list(range(100_000, 100_010))
