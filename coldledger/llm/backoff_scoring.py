@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldledger.llm.hash_tables import block_count, in_blocks, in_buckets, packed, unpacked
+from coldledger.llm.hash_tables import block_count, from_planes, in_blocks, in_buckets, packed, planes, unpacked
 from coldledger.llm.mixing import word_count
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -72,7 +72,7 @@ def score_documents(
     text_col: str = "text",
     order: int = 2,
     discount: float = 0.4,
-    block_bytes: int = 4 << 20,
+    block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """For each row: its id, ``n_words``, ``log_score`` (the sum of log10 scores) and ``mean_log_score``.
 
@@ -103,14 +103,14 @@ def score_documents(
             {
                 "block": rows["block"],
                 "hashes": [packed(g[m]) for g, m in zip(grams, more, strict=True)],
-                "counts": [f[m].tobytes() for f, m in zip(full, more, strict=True)],
+                "counts": [planes(f[m]) for f, m in zip(full, more, strict=True)],
             }
         )
 
     def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         words = Words(rows["text"].tolist(), order)
         elsewhere = np.concatenate([*map(unpacked, known["hashes"]), np.empty(0, np.uint64)])
-        totals = np.concatenate([*(np.frombuffer(c, "<i8") for c in known["counts"]), np.empty(0, np.int64)])
+        totals = np.concatenate([*(from_planes(c).astype(np.int64) for c in known["counts"]), np.empty(0, np.int64)])
         sort = np.argsort(elsewhere)
         others = []
         for n, gram in enumerate(words.grams, 1):

@@ -28,15 +28,22 @@ def in_blocks(docs: DataFrame, id_col: str, text_col: str, blocks: int) -> DataF
     )
 
 
+def planes(numbers: np.ndarray) -> bytes:
+    """64-bit numbers with all lowest bytes first, then all second ones, and so on."""
+    return np.ascontiguousarray(numbers, "<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel()
+
+
 def packed(numbers: np.ndarray) -> bytes:
-    """Rising 64-bit numbers as differences, all lowest bytes first, then all second ones, and so on."""
-    steps = np.diff(numbers.astype("<u8"), prepend=np.zeros(1, "<u8"))
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Rising 64-bit numbers as the planes of their differences."""
+    return planes(np.diff(numbers.astype("<u8"), prepend=np.zeros(1, "<u8")))
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view("<u8").ravel(), dtype=np.uint64)
+    return np.cumsum(from_planes(data), dtype=np.uint64)
 
 
 def in_buckets(block: int, buckets: int, hashes: np.ndarray, **columns: np.ndarray | list[bytes]) -> pd.DataFrame:
