@@ -1,7 +1,7 @@
 """Remove long strings that an earlier document holds already.
 
 Texts are cut where their content says, so that equal strings are cut alike: every string of
-``size`` bytes belongs to the 16-byte gram in it that hashes lowest. Only strings whose gram
+``size`` bytes belongs to the 24-byte gram in it that hashes lowest. Only strings whose gram
 occurs in several documents can repeat. Those stretches are brought together by gram, each
 different one once; their suffixes are sorted by the difference-cover method, and neighbours
 in that order that share ``size`` bytes are the same string. Each start then learns the
@@ -25,7 +25,7 @@ from coldledger.llm.hash_tables import block_count, in_blocks, in_buckets, packe
 from coldledger.llm.suffix_array import suffix_order
 from coldledger.llm.tables import BROADCAST_ROWS, saved, text_bytes
 
-GRAM = 16
+GRAM = 24
 # Low bits of a sort key that hold the place in the text; longer texts are cut in overlapping parts.
 PLACE = 24
 # Stretches are many times larger than their grams, so they are dealt into so many times more buckets.
@@ -44,7 +44,7 @@ def eight_bytes(text: np.ndarray) -> np.ndarray:
 
 def _owners(text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     eight = eight_bytes(text)
-    grams = eight[: len(text) - GRAM + 1] * LARGE[0] ^ eight[8:] * LARGE[1]
+    grams = eight[:-16] * LARGE[0] ^ eight[8:-8] * LARGE[1] ^ eight[16:] * LARGE[2]
     grams = (grams ^ (grams >> np.uint64(32))) * LARGE[2]
     grams ^= grams >> np.uint64(29)
     low = np.uint64((1 << PLACE) - 1)
@@ -54,7 +54,8 @@ def _owners(text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.nda
     starts = len(text) - size + 1
     least = np.minimum(least[:starts], least[window - width :][:starts]) & low
     first = np.flatnonzero(np.diff(least, prepend=least[:1] + np.uint64(1)))
-    return grams[least[first].astype(np.int64)], first, np.append(first[1:], starts)
+    # Owners hash low; multiplied again they spread evenly over the buckets.
+    return grams[least[first].astype(np.int64)] * LARGE[0], first, np.append(first[1:], starts)
 
 
 def owners(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -101,13 +102,14 @@ class BlockStretches:
         self.number = {s.text: k for k, s in enumerate(self.all)}
 
 
-def least_documents(texts: list[bytes], least: list[int], size: int) -> list[np.ndarray]:
-    """For each start in each text, the smallest document with the same ``size`` bytes in any of them."""
+def least_runs(texts: list[bytes], least: list[int], size: int) -> list[list[tuple[int, int, int]]]:
+    """For each text, runs (start, end, document) of starts whose ``size`` bytes that smallest document holds first."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     lengths = np.array([len(t) for t in texts])
     place = np.arange(len(data)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    is_start = place <= np.repeat(lengths, lengths) - size
     order = suffix_order(data.astype(np.int64) + 1)
-    order = order[(place <= np.repeat(lengths, lengths) - size)[order]]
+    order = order[is_start[order]]
     eight, fresh = eight_bytes(data), np.zeros(len(order), bool)
     fresh[:1] = True
     for k in [*range(0, size - 8, 8), size - 8]:
@@ -115,7 +117,13 @@ def least_documents(texts: list[bytes], least: list[int], size: int) -> list[np.
     document = np.repeat(np.array(least, np.int64), lengths)
     groups = np.minimum.reduceat(document[order], np.flatnonzero(fresh))
     document[order] = groups[np.cumsum(fresh) - 1]
-    return [d[: len(d) - size + 1] for d in np.split(document, np.cumsum(lengths)[:-1])]
+
+    place, document = place[is_start], document[is_start]
+    first = np.flatnonzero((place == 0) | (np.diff(document, prepend=document[:1]) != 0))
+    last = np.append(first[1:], len(place)) - 1
+    runs = list(zip(place[first].tolist(), (place[last] + 1).tolist(), document[first].tolist(), strict=True))
+    edges = [*np.flatnonzero(place[first] == 0).tolist(), len(runs)]
+    return [runs[a:b] for a, b in zip(edges[:-1], edges[1:], strict=True)]
 
 
 def sortable(groups: Iterable[set[bytes]]) -> Iterator[list[bytes]]:
@@ -144,20 +152,15 @@ def answer(rows: pd.DataFrame, size: int) -> pd.DataFrame:
             if only.setdefault(gram, t) != t:
                 mixed.setdefault(gram, {only[gram]}).add(t)
     # A stretch that is its gram's only one repeats whole or not at all; the others are compared string by string.
-    each: dict[bytes, np.ndarray] = {}
+    each: dict[bytes, list[tuple[int, int, int]]] = {}
     for texts in sortable(mixed.values()):
-        each |= zip(texts, least_documents(texts, [least[t] for t in texts], size), strict=True)
+        each |= zip(texts, least_runs(texts, [least[t] for t in texts], size), strict=True)
     out = []
     for block, own in held:
         runs = []
         for piece, text, doc in own:
-            if text not in each:
-                if least[text] < doc:
-                    runs.append((piece, 0, len(text) - size + 1, least[text]))
-                continue
-            first = each[text]
-            edges = [0, *(np.flatnonzero(np.diff(first)) + 1).tolist(), len(first)]
-            runs += [(piece, a, b, int(first[a])) for a, b in zip(edges[:-1], edges[1:], strict=True) if first[a] < doc]
+            whole = ((0, len(text) - size + 1, least[text]),)
+            runs += [(piece, *run) for run in each.get(text, whole) if run[2] < doc]
         out.append((block, b"", *(c.tobytes() for c in np.array(runs, "<i8").reshape(-1, 4).T)))
     return pd.DataFrame(out, columns=["block", "hashes", "pieces", "starts", "ends", "least"])
 
