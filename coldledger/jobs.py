@@ -20,11 +20,13 @@ from coldledger.operators import checks as C
 from coldledger.operators import ledger as L
 from coldledger.operators import lookups as M
 from coldledger.operators import reports as R
+from coldledger.operators import statements as S
 from coldledger.operators import summaries as A
 from coldledger.operators.export import csv_lines, write_csv_file
 from coldledger.operators.joins import broadcast_if_small, list_codes
 from coldledger.operators.units import duplicate_check, factor_columns, per_unit
 from coldledger.operators.units import uom_pivot as _uom_pivot
+from coldledger.plans import extract as copying
 from coldledger.plans import freshness
 from coldledger.plans import refresh as publishing
 from coldledger.plans.ingest import (
@@ -39,7 +41,9 @@ from coldledger.plans.params import (
     BILLING_CUSTOMERS,
     DEFAULT_AS_OF,
     DEFAULT_NOW,
+    DEFAULT_WINDOW,
     ReportWindow,
+    as_date,
     rolling_window,
 )
 from coldledger.plans.registry import REPORTS, Filters, apply_filters, order_columns, resolve_limit
@@ -219,6 +223,33 @@ def balance_invariant_check(spark: SparkSession, base_dir: str, as_of=None, date
     return C.balance_invariants(rep, entries)
 
 
+# ---------------------------------------------------------------- invoices ---
+
+
+def billing_monthly_statement(spark: SparkSession, base_dir: str, as_of=None, date_from=None, date_to=None) -> DataFrame:
+    """Monthly opening, movement, closing, peak and stock-days per billed combo: the basis of the storage invoice."""
+    x = Extract(spark, base_dir)
+    w = window_of(as_of, date_from, date_to)
+    return S.monthly_statement(L.monthly_balances(_entries(spark, base_dir, w), w), x.depositors, x.units)
+
+
+# When the latest invoices of the bundled extract went out.
+DEFAULT_INVOICED_AT = dt.datetime(2026, 6, 1)
+
+
+def billing_restatements(spark: SparkSession, base_dir: str, invoiced_at: dt.datetime = DEFAULT_INVOICED_AT,
+                         date_from=DEFAULT_WINDOW.date_from) -> DataFrame:
+    """Days before ``invoiced_at`` whose billed figures were changed by entries delivered since."""
+    x = Extract(spark, base_dir)
+    w = ReportWindow(date_from, invoiced_at.date() - dt.timedelta(days=1))
+    return S.restatements(x.ledger, x.items, x.lists, w, invoiced_at)
+
+
+def stock_ageing(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Remaining stock per receipt day, oldest stock leaving first."""
+    return S.stock_ageing(Extract(spark, base_dir).ledger, as_date(as_of))
+
+
 # ------------------------------------------------------------- item master ---
 
 
@@ -334,6 +365,20 @@ def overview_kpis(spark, base_dir, filters: Filters | None = None, **window) ->
     )
 
 
+def published_headlines(spark: SparkSession, store: str) -> DataFrame:
+    """The headline figures of all report pages, (page, figure, value), from one published run."""
+    run = publishing.current_snapshot(spark, store)
+    r = {name: publishing.read_published(spark, store, name, run) for name in REPORTS}
+    fill = A.latest_day(A.rounded_percentages(A.utilization_daily(r["utilization"])), "on_date").drop("on_date")
+    return A.figures({
+        "billing": A.billing_totals(r["billing"]),
+        "billing2": A.billing_totals(r["billing2"]),
+        "throughput": A.throughput_totals(r["throughput"]),
+        "item_master": A.item_master_totals(r["item_master"]),
+        "utilization": fill.agg(*[F.max(c).alias(c) for c in fill.columns]),  # a row of NULLs if there is no day
+    })
+
+
 # ------------------------------------------------------- lookups & details ---
 
 
@@ -474,6 +519,12 @@ def report_row_counts(spark, base_dir, **window) -> DataFrame:
 # ------------------------------------------------------------------ loading ---
 
 
+def source_extract(spark, source, store: str | None = None) -> DataFrame:
+    """Copy the source system's tables (a folder or a reader) into the extract of ``store``; count what was written."""
+    store = store or new_work_dir(spark, "extract")
+    return copying.table_counts(spark, copying.copy_tables(spark, source, store))
+
+
 def ledger_ingest(spark, base_dir, out_dir: str | None = None) -> DataFrame:
     """Validate the ledger extract; write the clean ledger and the quarantine; return the clean ledger."""
 

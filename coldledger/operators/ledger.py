@@ -289,14 +289,44 @@ def roll_forward(
     )
 
 
-def billable_days(entries: DataFrame, window: ReportWindow) -> DataFrame:
-    """Rows of the billing roll-forward that the report keeps.
-
-    The report drops a day when Opening + In + Out + Closing = 0. Since
-    Closing = Opening + In - Out, that sum is 2 * (Opening + In), so a day is kept
-    exactly when Opening + In <> 0 (decimals are exact, so the test is exact).
+def monthly_balances(entries: DataFrame, window: ReportWindow) -> DataFrame:
+    """Per combo and calendar month of the window: opening, inward, outward, closing, peak, stock-days.
+
+    The same figures as adding up :func:`running` by month, without its daily rows: the balance
+    stands still between two event days, so each such stretch is cut into months, not days.
+    Opening is that of the month's first window day, closing that of its last; peak is the largest
+    daily closing and stock-days their sum. Months in which a combo has neither opening stock nor
+    movement are left out, and so are combos with a NULL key.
     """
-    return roll_forward(entries, window, all_days=False)
+    d_from, d_to = F.lit(window.date_from), F.lit(window.date_to + _ONE_DAY)
+    by_combo = Window.partitionBy(*KEYS).orderBy("EventDay")
+    stretches = _event_rows(entries, window, all_combos=False).select(
+        "*",
+        F.sum("n").over(by_combo.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("bal"),
+        F.greatest("EventDay", d_from).alias("start"),
+        F.date_sub(F.coalesce(F.lead("EventDay").over(by_combo), d_to), 1).alias("end"),
+        F.lag("EventDay").over(by_combo).isNull().alias("is_first"),
+    )
+    months = F.sequence(F.trunc("start", "month"), F.col("end"), F.expr("interval 1 month"))
+    parts = stretches.where(F.col("start") <= F.col("end")).select("*", F.explode(months).alias("Month"))
+    parts = parts.withColumn("first_day", F.greatest("start", "Month"))
+    zero = F.lit(0).cast("bigint")
+    moves = F.col("first_day") == F.col("EventDay")
+    # A combo that starts within a month held nothing on the days before.
+    empty_before = F.col("is_first") & moves & (F.col("first_day") > F.greatest(F.col("Month"), d_from))
+    n_days = F.datediff(F.least("end", F.last_day("Month")), "first_day") + 1
+    sums = parts.groupBy(*KEYS, "Month").agg(
+        F.min_by(F.when(moves, F.col("bal") - F.col("n")).otherwise(F.col("bal")), "first_day").alias("Opening"),
+        F.sum(F.when(moves, F.col("i")).otherwise(zero)).alias("InQty"),
+        F.sum(F.when(moves, F.col("o")).otherwise(zero)).alias("OutQty"),
+        F.max_by("bal", "first_day").alias("Closing"),
+        F.max(F.when(empty_before, F.greatest(F.col("bal"), zero)).otherwise(F.col("bal"))).alias("Peak"),
+        F.sum(F.col("bal") * n_days).alias("StockDays"),
+    )
+    amounts = ["Opening", "InQty", "OutQty", "Closing", "Peak", "StockDays"]
+    return sums.where("Opening != 0 OR InQty != 0 OR OutQty != 0").select(
+        *KEYS, "Month", *[from_units(F.col(c), BALANCE).alias(c) for c in amounts]
+    )
 
 
 def spine(entries: DataFrame, window: ReportWindow) -> DataFrame:

@@ -8,6 +8,8 @@ aggregation; only top-k outputs carry a limit, and that limit is the feature.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -204,3 +206,12 @@ def numbered(df: DataFrame, order, limit: int, name: str = "row_no") -> DataFram
     """
     top = df.orderBy(*order).limit(limit)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias(name), *[F.col(f"`{c}`") for c in df.columns])
+
+
+def figures(pages: dict[str, DataFrame]) -> DataFrame:
+    """One-row summaries, by page name, as one list: (page, figure, value), a figure per column."""
+    rows = []
+    for page, totals in pages.items():
+        pairs = [F.struct(F.lit(c).alias("figure"), F.col(c).cast("decimal(38,6)").alias("value")) for c in totals.columns]
+        rows.append(totals.select(F.lit(page).alias("page"), F.inline(F.array(*pairs))))
+    return reduce(DataFrame.unionByName, rows)

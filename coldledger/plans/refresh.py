@@ -131,7 +131,9 @@ def read_published(spark: SparkSession, store: str, name: str, run_id: str | Non
 
 
 def _written(spark: SparkSession, store: str, name: str, run_id: str) -> DataFrame:
-    return conform(spark.read.parquet(f"{snapshot_dir(store, run_id)}/{name}"), REPORTS[name].schema)
+    # With its schema given, a dated report without rows, hence without files, can be read too.
+    schema = REPORTS[name].schema
+    return conform(spark.read.schema(schema).parquet(f"{snapshot_dir(store, run_id)}/{name}"), schema)
 
 
 def new_run_id() -> str:
