@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldledger.llm.tables import until_stable
+from coldledger.llm.tables import saved, until_stable
 
 
 def _tie_larger(links: DataFrame) -> DataFrame:
@@ -32,4 +32,5 @@ def component_roots(links: DataFrame) -> DataFrame:
         return state.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
     links = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    return until_stable(lambda state: _tie_smaller(_tie_larger(state)), links, digest)
+    # Saved first: every step reads its links several times, and finding them may be costly.
+    return until_stable(lambda state: _tie_smaller(_tie_larger(state)), saved(links), digest)
