@@ -70,12 +70,13 @@ def score_documents(
     docs: DataFrame,
     id_col: str = "doc_id",
     text_col: str = "text",
-    order: int = 2,
+    order: int = 3,
     discount: float = 0.4,
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """For each row: its id, ``n_words``, ``log_score`` (the sum of log10 scores) and ``mean_log_score``.
 
+    A word is scored by the longest n-gram of up to ``order`` words that ends in it and occurs elsewhere.
     All rows feed the counts, copies included. Null, empty and blank texts have no words, score 0
     and a null mean. Other columns take no part. A block holds about ``block_bytes`` of text.
     """

@@ -47,19 +47,24 @@ def test_near_copies(make, prose):
     assert {r["doc_id"] for r in drop_near_duplicates(make(texts)).collect()} == {d for d, c in label.items() if c == d}
 
 
-def test_scores(make, prose):
-    texts = [*ODD[:8], *[prose(40) for _ in range(6)], "the same text again"]
+@pytest.mark.parametrize(("order", "options"), [(3, {}), (2, {"order": 2}), (4, {"order": 4})])
+def test_scores(make, prose, order, options):
+    texts = [*ODD[:8], *[prose(40) for _ in range(6)], "the same text again", "not the same word", "some same text again"]
     words = [(t or "").encode().lower().split() for t in texts]
-    grams = lambda w: Counter([(a,) for a in w] + list(zip(w, w[1:])))
+    grams = lambda w: Counter(tuple(w[i : i + n]) for n in range(1, order + 1) for i in range(len(w) - n + 1))
     total, size, want = sum(map(grams, words), Counter()), sum(map(len, words)), {}
+
+    def score(gram, rest, others):
+        if len(gram) == 1:
+            return math.log10(max(rest[gram], 1) / max(others, 1))
+        return math.log10(rest[gram] / rest[gram[:-1]]) if rest[gram] else math.log10(0.4) + score(gram[1:], rest, others)
+
     for d, w in enumerate(words):
-        rest, score = total - grams(w), 0.0
-        for i, word in enumerate(w):
-            single = math.log10(max(rest[(word,)], 1) / max(size - len(w), 1))
-            pair = (w[i - 1], word)
-            score += single if not i else math.log10(rest[pair] / rest[pair[:1]]) if rest[pair] else single + math.log10(0.4)
-        want[d] = (len(w), pytest.approx(score))
-    assert {r["doc_id"]: (r["n_words"], r["log_score"]) for r in score_documents(make(texts), block_bytes=900).collect()} == want
+        rest = total - grams(w)
+        scores = [score(tuple(w[max(i + 1 - order, 0) : i + 1]), rest, size - len(w)) for i in range(len(w))]
+        want[d] = (len(w), pytest.approx(sum(scores)))
+    got = score_documents(make(texts), block_bytes=900, **options).collect()
+    assert {r["doc_id"]: (r["n_words"], r["log_score"]) for r in got} == want
 
 
 def test_leaks(spark, make, prose):
