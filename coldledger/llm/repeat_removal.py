@@ -7,6 +7,9 @@ different one once; their suffixes are sorted by the difference-cover method, an
 in that order that share ``size`` bytes are the same string. Each start then learns the
 smallest document that holds its string.
 
+A gram that occurs very often, such as the start of an address, may have other text around it
+each time. Its stretches are cut into their strings, which are brought together one by one.
+
 Blocks of documents exchange grams, stretches and answers, never documents, so a passage in
 every document or a crowd of copies weighs no more than once for each block.
 """
@@ -18,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +36,8 @@ PLACE = 24
 FINER = 4
 # Bytes whose suffixes are sorted together; sorting takes some 150 times as much memory.
 SORTED = 1 << 18
+# From so many uses on, the different stretches of one gram could be more than that.
+OFTEN = 1 << 12
 LARGE = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0xD6E8FEB86659FD93))
 
 ANSWERS = "block int, hashes binary, pieces binary, starts binary, ends binary, least binary"
@@ -73,7 +79,10 @@ def owners(text: bytes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass(slots=True)
 class Stretch:
-    """Text in a block whose starts one gram owns; it may occur in several of the block's documents."""
+    """Text in a block whose starts one gram owns; it may occur in several of the block's documents.
+
+    A single string of a gram that occurs often has its own hash in place of the gram's.
+    """
 
     gram: int
     text: bytes
@@ -81,10 +90,16 @@ class Stretch:
 
 
 class BlockStretches:
-    """The different stretches of a block's documents whose gram occurs in several documents."""
+    """The different stretches of a block's documents whose gram occurs in several documents.
 
-    def __init__(self, rows: pd.DataFrame, shared: np.ndarray, size: int) -> None:
+    Those whose gram is in ``often`` are held as their single strings.
+    """
+
+    def __init__(self, rows: pd.DataFrame, shared: np.ndarray, often: np.ndarray, size: int) -> None:
         found: dict[bytes, Stretch] = {}
+        varied: dict[bytes, int] = {}
+        cut = set(often.tolist())
+        self.size = size
         self.uses: list[list[tuple[int, bytes]]] = []
         for doc, text, copy in zip(rows["id"], rows["text"], rows["copy"], strict=True):
             own = []
@@ -94,13 +109,30 @@ class BlockStretches:
                 known = np.flatnonzero(shared[at] == gram)
                 for g, a, b in zip(gram[known].tolist(), first[known].tolist(), end[known].tolist(), strict=True):
                     piece = text[a : b + size - 1]
+                    own.append((a, piece))
+                    if g in cut:
+                        varied[piece] = min(varied.get(piece, doc), doc)
+                        continue
                     seen = found.setdefault(piece, Stretch(g, piece, doc))
                     seen.least = min(seen.least, doc)
-                    own.append((a, piece))
             self.uses.append(own)
+        for piece, doc in varied.items():
+            for string in self.strings(piece):
+                seen = found.get(string)
+                if seen is None:
+                    found[string] = Stretch(xxhash.xxh64_intdigest(string), string, doc)
+                else:
+                    seen.least = min(seen.least, doc)
         self.all = sorted(found.values(), key=lambda s: (s.gram, s.text))
         self.number = {s.text: k for k, s in enumerate(self.all)}
 
+    def strings(self, piece: bytes) -> list[bytes]:
+        return [piece[i : i + self.size] for i in range(len(piece) - self.size + 1)]
+
+    def parts(self, piece: bytes) -> list[bytes]:
+        """What ``piece`` is held as: itself, or the string at each of its starts."""
+        return [piece] if piece in self.number else self.strings(piece)
+
 
 def least_runs(texts: list[bytes], least: list[int], size: int) -> list[list[tuple[int, int, int]]]:
     """For each text, runs (start, end, document) of starts whose ``size`` bytes that smallest document holds first."""
@@ -202,22 +234,39 @@ def remove_repeats(
     )
 
     def list_grams(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        grams = [np.unique(owners(t, size)[0]) for t, copy in zip(rows["text"], rows["copy"], strict=True) if not copy]
-        grams, docs_with = np.unique(np.concatenate([*grams, np.empty(0, np.uint64)]), return_counts=True)
-        return in_buckets(int(key[0]), blocks, grams, several=(docs_with > 1).astype(np.uint8))
+        own = [
+            np.unique(owners(t, size)[0], return_counts=True)
+            for t, copy in zip(rows["text"], rows["copy"], strict=True) if not copy
+        ]
+        grams = np.concatenate([*(g for g, _ in own), np.empty(0, np.uint64)])
+        grams, place, docs_with = np.unique(grams, return_inverse=True, return_counts=True)
+        uses = np.bincount(place, np.concatenate([*(n for _, n in own), np.empty(0, np.int64)]), len(grams))
+        several = (docs_with > 1).astype(np.uint8)
+        return in_buckets(int(key[0]), blocks, grams, several=several, uses=uses.astype("<i4"))
 
     def shared_grams(rows: pd.DataFrame) -> pd.DataFrame:
         grams = [unpacked(g) for g in rows["hashes"]]
         _, place, blocks_with = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
         several = np.frombuffer(b"".join(rows["several"]), np.uint8) + blocks_with[place] > 1
-        parts = np.split(several, np.cumsum([len(g) for g in grams])[:-1])
-        return pd.DataFrame({"block": rows["block"], "hashes": [packed(g[m]) for g, m in zip(grams, parts, strict=True)]})
+        often = several & (np.bincount(place, np.frombuffer(b"".join(rows["uses"]), "<i4"))[place] >= OFTEN)
+        edges = np.cumsum([len(g) for g in grams])[:-1]
+        return pd.DataFrame(
+            {
+                "block": rows["block"],
+                "hashes": [packed(g[m]) for g, m in zip(grams, np.split(several, edges), strict=True)],
+                "often": [packed(g[m]) for g, m in zip(grams, np.split(often, edges), strict=True)],
+            }
+        )
 
-    def grams_of(known: pd.DataFrame) -> np.ndarray:
-        return np.sort(np.concatenate([*(unpacked(h) for h in known["hashes"] if h), np.empty(0, np.uint64)]))
+    def stretches_of(rows: pd.DataFrame, known: pd.DataFrame) -> BlockStretches:
+        shared, often = (
+            np.sort(np.concatenate([*(unpacked(h) for h in known[c] if h), np.empty(0, np.uint64)]))
+            for c in ("hashes", "often")
+        )
+        return BlockStretches(rows, shared, often, size)
 
     def list_stretches(key: tuple, rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        found = BlockStretches(rows, grams_of(known), size).all
+        found = stretches_of(rows, known).all
         return in_buckets(
             int(key[0]), FINER * blocks, np.array([s.gram for s in found], np.uint64),
             pieces=np.arange(len(found), dtype="<i8"), docs=np.array([s.least for s in found], "<i8"),
@@ -225,24 +274,25 @@ def remove_repeats(
         )
 
     def remove(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        found, runs = BlockStretches(rows, grams_of(known), size), {}
+        found, runs = stretches_of(rows, known), {}
         for columns in known[["pieces", "starts", "ends", "least"]].itertuples(index=False):
             for piece, *run in zip(*(np.frombuffer(c or b"", "<i8").tolist() for c in columns), strict=True):
                 runs.setdefault(piece, []).append(run)
         out = []
         for doc, text, copy, uses in zip(rows["id"], rows["text"], rows["copy"], found.uses, strict=True):
             spans = [(0, len(text))] if copy and len(text) >= size else []
-            for at, piece in uses:
-                number = found.number[piece]
-                if found.all[number].least < doc:
-                    spans.append((at, at + len(piece)))
-                else:
-                    spans += [(at + a, at + b + size - 1) for a, b, least in runs.get(number, ()) if least < doc]
+            for start, piece in uses:
+                for at, part in enumerate(found.parts(piece), start):
+                    number = found.number[part]
+                    if found.all[number].least < doc:
+                        spans.append((at, at + len(part)))
+                    else:
+                        spans += [(at + a, at + b + size - 1) for a, b, least in runs.get(number, ()) if least < doc]
             out.append((doc, len(text), *without(text, spans)))
         return pd.DataFrame(out, columns=["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    listed = dealt.groupBy("block").applyInPandas(list_grams, "block int, bucket int, hashes binary, several binary")
-    shared = listed.groupBy("bucket").applyInPandas(shared_grams, "block int, hashes binary")
+    listed = dealt.groupBy("block").applyInPandas(list_grams, "block int, bucket int, hashes binary, several binary, uses binary")
+    shared = listed.groupBy("bucket").applyInPandas(shared_grams, "block int, hashes binary, often binary")
     stretches = dealt.groupBy("block").cogroup(shared.groupBy("block")).applyInPandas(
         list_stretches, "block int, bucket int, hashes binary, pieces binary, docs binary, lengths binary, text binary"
     )

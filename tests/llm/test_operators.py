@@ -19,9 +19,8 @@ from coldledger.llm.sharding import assign_shards, number_slots
 from coldledger.llm.simhash_dedup import drop_near_duplicates, near_duplicates
 
 
-def test_repeats(make, prose):
-    passage = prose(60)
-    texts = [*ODD, passage, prose(30) + passage[5:] + prose(20), passage, prose(9) + passage[:120] + "é", "ab" * 60, "b" + "ab" * 40]
+def without_repeats(texts):
+    """Bytes removed and what stays of each text, string by string."""
     seen, want = {}, {}
     for d, text in enumerate(texts):
         data = (text or "").encode()
@@ -30,8 +29,23 @@ def test_repeats(make, prose):
             if seen.setdefault(data[i : i + 50], d) < d:
                 gone[i : i + 50] = True
         want[d] = (int(gone.sum()), np.frombuffer(data, np.uint8)[~gone].tobytes())
+    return want
+
+
+def test_repeats(make, prose):
+    passage = prose(60)
+    texts = [*ODD, passage, prose(30) + passage[5:] + prose(20), passage, prose(9) + passage[:120] + "é", "ab" * 60, "b" + "ab" * 40]
     got = remove_repeats(make(texts), block_bytes=20_000).collect()
+    assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in got} == without_repeats(texts)
+
+
+def test_repeats_around_a_frequent_passage(make, prose):
+    pages = [prose(6) for _ in range(2000)]
+    texts = [f"{prose(2)} https://www.example.com/articles/{pages[i * i % 2000]}" for i in range(9000)]
+    got = remove_repeats(make(texts), block_bytes=200_000).collect()
+    want = without_repeats(texts)
     assert {r["doc_id"]: (r["n_removed"], bytes(r["kept"])) for r in got} == want
+    assert sum(n > 0 for n, _ in want.values()) > 1000
 
 
 def test_near_copies(make, prose):
