@@ -26,7 +26,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "pem", "key", "jwt")
 
-PEM = re.compile(r"-----BEGIN ((?:[A-Z0-9]+ )*PRIVATE KEY)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+PEM = re.compile(r"-----BEGIN ((?:[A-Z0-9]+ )*PRIVATE KEY)-----([A-Za-z0-9+/=\s\\]+)-----END \1-----")
+# JSON and settings files write the line ends of a key as escapes, and some escape slashes too.
+ESCAPE = re.compile(r"\\+[nr]?")
 JWT = re.compile(r"(?<![\w-])(eyJ[\w-]+)\.(eyJ[\w-]+)\.([\w-]*)", re.ASCII)
 # The shortest private keys (32-byte curves) take over 40 characters in base64.
 BASE64_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
@@ -118,14 +120,19 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def structural_spans(text: str) -> list[tuple[str, int, int]]:
-    found = [("pem", *m.span()) for m in PEM.finditer(text) if is_key(from_base64(m[2]))] if "-----BEGIN" in text else []
+    found = []
+    if "-----BEGIN" in text:
+        found += [("pem", *m.span()) for m in PEM.finditer(text) if is_key(from_base64(ESCAPE.sub("", m[2])))]
     inside = [(start, end) for _, start, end in found]
     if "eyJ" in text:
         found += [("jwt", *m.span()) for m in JWT.finditer(text) if is_signed_token(m[1], m[2])]
     for m in BASE64_RUN.finditer(text):
+        start, end = m.span()
+        if text[start] in "nr" and text[start - 1 : start] == "\\":
+            start += 1  # the letter belongs to an escaped line end
         # Keys open with a DER sequence ("M" in base64) or the OpenSSH magic ("b").
-        if m[0][0] in "Mb" and is_key(from_base64(m[0])) and not any(a <= m.start() < b for a, b in inside):
-            found.append(("key", *m.span()))
+        if text[start] in "Mb" and is_key(from_base64(text[start:end])) and not any(a <= start < b for a, b in inside):
+            found.append(("key", start, end))
     for m in HEX_RUN.finditer(text):
         if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0])):
             found.append(("key", *m.span()))
