@@ -14,8 +14,11 @@ from coldledger.llm.repeat_removal import remove_repeats
 from coldledger.llm.secret_scan import PATTERN_KINDS, of_kinds, scan_secrets, spans_text
 from coldledger.llm.sharding import assign_shards, number_slots
 from coldledger.llm.simhash_dedup import near_duplicates
-from coldledger.llm.tables import table
+from coldledger.llm.spelling_variants import count_words, group_variants
+from coldledger.llm.tables import saved, table
 from coldledger.llm.url_filter import Rule, judge_urls
+from coldledger.llm.vector_codes import encode_vectors, learn_codebooks
+from coldledger.llm.vector_dedup import link_vectors
 
 # Hosts and paths that are decided before any vocabulary.
 URL_RULES = (
@@ -28,6 +31,8 @@ URL_RULES = (
 # Weights of the sources, in order and repeating.
 SOURCE_WEIGHTS = (1, 2, 3)
 SHARDS = 24
+# Vectors with this cosine are near copies.
+COPY_COSINE = 0.98
 # One document in five is held out from what language identification learns.
 FOLDS = 5
 
@@ -105,3 +110,30 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's address is allowed, and the rule or terms that decide it."""
     judged = judge_urls(table(spark, folder, "pages").select("page_id", "url"), rules=URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "strict_terms", "soft_terms")
+
+
+def vector_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The near copies of each vector under the same label: their number, and the group they form."""
+    return link_vectors(table(spark, folder, "embeddings"), COPY_COSINE)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector as four codebook entries, with the error this makes, also summed by label."""
+    vectors = table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    books = learn_codebooks(vectors)
+    coded = saved(encode_vectors(vectors, books).select("vec_id", "label", "code", "error"))
+    by_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    pairs = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.array_join(pairs, "").alias("code"),
+        "error",
+        "label_error",
+        F.sha2(F.lit(books.text()).cast("binary"), 256).alias("codebooks_sha256"),
+    )
+
+
+def word_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that occur more than once, with the usual spelling of those that look mistyped."""
+    words = count_words(table(spark, folder, "documents"))
+    return group_variants(words.where("n >= 2")).select("word", "form", "root", "n", "n_near", "form_n")

@@ -35,6 +35,12 @@ def text_bytes(column: str) -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
+def finite_vector(column: str) -> Column:
+    """Whether a vector is there and holds only finite components."""
+    infinite = F.lit(float("inf"))
+    return F.col(column).isNotNull() & ~F.exists(column, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == infinite))
+
+
 def unit_draw(*columns: Column) -> Column:
     """A number in [0, 1) that depends on nothing but the values given."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) * F.lit(2.0**-53)
