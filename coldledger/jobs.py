@@ -12,6 +12,7 @@ ends on :data:`coldledger.plans.params.DEFAULT_AS_OF`; pass ``as_of`` or an expl
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,7 @@ from coldledger.plans.ingest import (
 )
 from coldledger.plans.params import (
     BILLING_CUSTOMERS,
+    BILLING_GU_CUSTOMERS,
     DEFAULT_AS_OF,
     DEFAULT_NOW,
     DEFAULT_WINDOW,
@@ -67,6 +69,17 @@ def billing_report(spark: SparkSession, base_dir: str, as_of=None, date_from=Non
     return R.billing_report(x.ledger, x.items, x.depositors, x.units, x.lists, window_of(as_of, date_from, date_to))
 
 
+def billing_working_days(spark: SparkSession, base_dir: str, as_of=None, date_from=None, date_to=None) -> DataFrame:
+    """The billing report for the Mondays to Fridays of the maintained calendar.
+
+    What moves at a weekend, or on a date the calendar lacks, is billed from the next working day on.
+    """
+    x = Extract(spark, base_dir)
+    working = x.calendar.where(F.weekday("cal_date") < 5)
+    w = L.on_calendar(window_of(as_of, date_from, date_to), working)
+    return R.billing_report(x.ledger, x.items, x.depositors, x.units, x.lists, w)
+
+
 def billing_gu_report(spark: SparkSession, base_dir: str, as_of=None, date_from=None, date_to=None) -> DataFrame:
     """GU billing report (28 columns): pallet, billing-kg and case conversions."""
     x = Extract(spark, base_dir)
@@ -281,36 +294,68 @@ def _rep(spark, base_dir, name, filters=None, **window):
     return report(spark, base_dir, name, filters, **window)
 
 
-def billing_daily(spark, base_dir, filters: Filters | None = None, **window) -> DataFrame:
-    return A.billing_daily(_rep(spark, base_dir, "billing", filters, **window))
+BILLING_LISTS = {"billing": BILLING_CUSTOMERS, "billing2": BILLING_GU_CUSTOMERS}
+
+
+def _within(window: ReportWindow, filters: Filters | None) -> ReportWindow | None:
+    """The part of the window that date filters leave, or None."""
+    start = max(window.date_from, as_date(filters and filters.date_from or window.date_from))
+    end = min(window.date_to, as_date(filters and filters.date_to or window.date_to))
+    return ReportWindow(start, end, window.billing_days) if start <= end else None
+
+
+def condensed(spark, base_dir, name: str, filters: Filters | None = None, **window) -> tuple[DataFrame, ReportWindow]:
+    """A billing report's rows with the days of equal balance added up, and the days they stand for."""
+    x, w = Extract(spark, base_dir), window_of(**window)
+    part = _within(w, filters)
+    rows = R.condensed_billing(x.ledger, x.items, x.depositors, x.lists, part or w, BILLING_LISTS[name])
+    others = replace(filters, date_from=None, date_to=None) if filters else None
+    return apply_filters(rows if part else rows.where(F.lit(False)), REPORTS[name], others), part or w
 
 
-def billing_top_customers(spark, base_dir, filters: Filters | None = None, **window) -> DataFrame:
-    return A.billing_top_customers(_rep(spark, base_dir, "billing", filters, **window))
+def _summed(spark, base_dir, name: str, filters: Filters | None = None, store: str | None = None, **window) -> DataFrame:
+    """Billing rows for what only sums or lists them: published ones, or condensed ones from the extract."""
+    if store:
+        return report(spark, base_dir, name, filters, store)
+    return condensed(spark, base_dir, name, filters, **window)[0]
 
 
-def billing_totals(spark, base_dir, filters: Filters | None = None, **window) -> DataFrame:
-    return A.billing_totals(_rep(spark, base_dir, "billing", filters, **window))
+def _daily(spark, base_dir, name: str, filters: Filters | None = None, store: str | None = None, **window) -> DataFrame:
+    if store:
+        return A.billing_daily(report(spark, base_dir, name, filters, store))
+    return R.daily_totals(*condensed(spark, base_dir, name, filters, **window))
 
 
-def billing_totals_approx(spark, base_dir, filters: Filters | None = None, **window) -> DataFrame:
-    return A.billing_totals_approx(_rep(spark, base_dir, "billing", filters, **window))
+def billing_daily(spark, base_dir, filters: Filters | None = None, **options) -> DataFrame:
+    return _daily(spark, base_dir, "billing", filters, **options)
 
 
-def billing_gu_daily(spark, base_dir, filters: Filters | None = None, **window) -> DataFrame:
-    return A.billing_daily(_rep(spark, base_dir, "billing2", filters, **window))
+def billing_top_customers(spark, base_dir, filters: Filters | None = None, **options) -> DataFrame:
+    return A.billing_top_customers(_summed(spark, base_dir, "billing", filters, **options))
 
 
-def billing_gu_top_customers(spark, base_dir, filters: Filters | None = None, **window) -> DataFrame:
-    return A.billing_top_customers(_rep(spark, base_dir, "billing2", filters, **window))
+def billing_totals(spark, base_dir, filters: Filters | None = None, **options) -> DataFrame:
+    return A.billing_totals(_summed(spark, base_dir, "billing", filters, **options))
 
 
-def billing_gu_totals(spark, base_dir, filters: Filters | None = None, **window) -> DataFrame:
-    return A.billing_totals(_rep(spark, base_dir, "billing2", filters, **window))
+def billing_totals_approx(spark, base_dir, filters: Filters | None = None, **options) -> DataFrame:
+    return A.billing_totals_approx(_summed(spark, base_dir, "billing", filters, **options))
 
 
-def overview_stock_on_hand(spark, base_dir, filters: Filters | None = None, **window) -> DataFrame:
-    return A.latest_stock(billing_daily(spark, base_dir, filters, **window))
+def billing_gu_daily(spark, base_dir, filters: Filters | None = None, **options) -> DataFrame:
+    return _daily(spark, base_dir, "billing2", filters, **options)
+
+
+def billing_gu_top_customers(spark, base_dir, filters: Filters | None = None, **options) -> DataFrame:
+    return A.billing_top_customers(_summed(spark, base_dir, "billing2", filters, **options))
+
+
+def billing_gu_totals(spark, base_dir, filters: Filters | None = None, **options) -> DataFrame:
+    return A.billing_totals(_summed(spark, base_dir, "billing2", filters, **options))
+
+
+def overview_stock_on_hand(spark, base_dir, filters: Filters | None = None, **options) -> DataFrame:
+    return A.latest_stock(billing_daily(spark, base_dir, filters, **options))
 
 
 def utilization_daily(spark, base_dir, filters: Filters | None = None, **window) -> DataFrame:
@@ -352,8 +397,8 @@ def throughput_totals(spark, base_dir, filters: Filters | None = None, **window)
 def overview_kpis(spark, base_dir, filters: Filters | None = None, **window) -> DataFrame:
     """Latest stock, billing totals, latest utilization and item-master totals in one row."""
     r = reports(spark, base_dir, filters, **window)
-    totals = A.billing_totals(r["billing"])
-    stock = A.latest_stock(A.billing_daily(r["billing"])).select(
+    totals = billing_totals(spark, base_dir, filters, **window)
+    stock = overview_stock_on_hand(spark, base_dir, filters, **window).select(
         F.col("closing").alias("stock_on_hand"), F.col("txn_date").alias("stock_date"))
     util = A.latest_day(A.rounded_percentages(A.utilization_daily(r["utilization"])), "on_date").select(
         "frozen_pct", "chilled_pct", "dry_pct", F.col("on_date").alias("util_date"))
@@ -382,18 +427,23 @@ def published_headlines(spark: SparkSession, store: str) -> DataFrame:
 # ------------------------------------------------------- lookups & details ---
 
 
+def _listed(spark, base_dir, **options) -> dict[str, DataFrame]:
+    """All reports for listing what they hold: billing ones condensed, so no row is made for each day."""
+    return reports(spark, base_dir, **options) | {name: _summed(spark, base_dir, name, **options) for name in BILLING_LISTS}
+
+
 def meta_customers(spark, base_dir, **window) -> DataFrame:
-    r = reports(spark, base_dir, **window)
+    r = _listed(spark, base_dir, **window)
     return M.meta_customers(r["billing"], r["utilization"], r["throughput"], r["billing2"])
 
 
 def meta_locations(spark, base_dir, **window) -> DataFrame:
-    r = reports(spark, base_dir, **window)
+    r = _listed(spark, base_dir, **window)
     return M.meta_locations(r["billing"], r["utilization"], r["item_master"], r["throughput"], r["billing2"])
 
 
 def meta_base_uoms(spark, base_dir, **window) -> DataFrame:
-    return M.meta_base_uoms(_rep(spark, base_dir, "billing2", **window))
+    return M.meta_base_uoms(_summed(spark, base_dir, "billing2", **window))
 
 
 def customer_search(spark, base_dir, q: str | None = "frozen", **window) -> DataFrame:

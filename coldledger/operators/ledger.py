@@ -139,6 +139,59 @@ def from_units(u: F.Column, dtype: T.DecimalType) -> F.Column:
     return (u.cast(T.DecimalType(38, 0)) * F.lit(Decimal(1) / _UNIT)).cast(dtype)
 
 
+# ------------------------------------------------------------ billing days ---
+
+
+def on_calendar(window: ReportWindow, calendar: DataFrame, day_col: str = "cal_date") -> ReportWindow:
+    """``window`` billed only on the days that ``calendar`` holds, each once however often it is entered.
+
+    Stock that moves on another day is billed from the next billing day on, so a gap in the
+    calendar loses no movement. Brings at most one date per window day to the driver.
+    """
+    day = F.col(day_col)
+    held = calendar.where(day.between(F.lit(window.date_from), F.lit(window.date_to))).select(day).distinct()
+    return ReportWindow(window.date_from, window.date_to, tuple(r[0] for r in held.collect()))
+
+
+def _days_before(window: ReportWindow, day: F.Column) -> F.Column:
+    """How many billing days of the window lie before ``day`` (a day of the window or the one after it)."""
+    counts = [0]
+    for k in range(window.days):
+        counts.append(counts[-1] + (window.date_from + k * _ONE_DAY in set(window.billing_days)))
+    return F.element_at(F.lit(counts), F.datediff(day, F.lit(window.date_from)) + 1)
+
+
+def count_days(window: ReportWindow, start: F.Column, end: F.Column) -> F.Column:
+    """Number of billing days from ``start`` to ``end``, both within the window (``end`` may be the day before)."""
+    if window.billing_days is None:
+        return F.datediff(end, start) + 1
+    return _days_before(window, F.date_add(end, 1)) - _days_before(window, start)
+
+
+def list_days(window: ReportWindow, start: F.Column, end: F.Column) -> F.Column:
+    """The billing days from ``start`` to ``end`` as an array; empty if ``end`` is null or earlier."""
+    none = F.array().cast("array<date>")
+    if window.billing_days is None:
+        return F.when(start <= end, F.sequence(start, end)).otherwise(none)
+    if not window.billing_days:
+        return none
+    held = F.slice(F.lit(list(window.billing_days)), _days_before(window, start) + 1, count_days(window, start, end))
+    return F.when(start <= end, held).otherwise(none)
+
+
+def on_billing_days(entries: DataFrame, window: ReportWindow) -> DataFrame:
+    """Entries up to the window's end, those of the window moved to the billing day they count on.
+
+    What moves after the last billing day is left to the next window's prior balance.
+    """
+    rows = entries.where(F.col("TxnDay") <= F.lit(window.date_to))
+    if window.billing_days is None:
+        return rows
+    day, inside = F.col("TxnDay"), F.col("TxnDay") >= F.lit(window.date_from)
+    following = F.get(F.lit([*window.billing_days, None]).cast("array<date>"), _days_before(window, day))
+    return rows.withColumn("TxnDay", F.when(inside, following).otherwise(day)).where(F.col("TxnDay").isNotNull())
+
+
 def prior_balance(entries: DataFrame, window: ReportWindow) -> DataFrame:
     """Summed quantity per combo of entries posted before the first window day."""
     return (
@@ -151,7 +204,8 @@ def prior_balance(entries: DataFrame, window: ReportWindow) -> DataFrame:
 def daily_movement(entries: DataFrame, window: ReportWindow) -> DataFrame:
     """Inward, outward and net quantity per combo and posting day inside the window."""
     return (
-        entries.where(F.col("TxnDay").between(F.lit(window.date_from), F.lit(window.date_to)))
+        on_billing_days(entries, window)
+        .where(F.col("TxnDay") >= F.lit(window.date_from))
         .groupBy(*KEYS, F.col("TxnDay").alias("TxnDate"))
         .agg(*_movement_sums(F.col("quantity")))
     )
@@ -159,7 +213,7 @@ def daily_movement(entries: DataFrame, window: ReportWindow) -> DataFrame:
 
 def combos(entries: DataFrame, window: ReportWindow) -> DataFrame:
     """Every combo with a prior balance or movement in the window (NULLs equal)."""
-    return entries.where(F.col("TxnDay") <= F.lit(window.date_to)).select(*KEYS).distinct()
+    return on_billing_days(entries, window).select(*KEYS).distinct()
 
 
 def _any_key_null() -> F.Column:
@@ -175,7 +229,7 @@ def _event_rows(entries: DataFrame, window: ReportWindow, all_combos: bool) -> D
     Amounts (i, o, n: inward, outward, net) are in 1/10000 units.
     """
     day_before = window.date_from - _ONE_DAY
-    src = entries.where(F.col("TxnDay") <= F.lit(window.date_to))
+    src = on_billing_days(entries, window)
     if not all_combos:
         # Combos with a NULL key never receive movement or prior balance.
         src = src.where(~_any_key_null())
@@ -253,7 +307,7 @@ def roll_forward(
         keep_event = (event_day >= F.lit(d_from)) & (bal - n + F.col("i") != 0)
         start = F.when(keep_event, event_day).otherwise(F.greatest(F.date_add(event_day, 1), F.lit(d_from)))
         end = F.when(bal != 0, last_day).when(keep_event, event_day)
-    days = F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
+    days = list_days(window, start, end)
 
     # Every per-day value is one of a few per-segment constants, so the exact
     # decimals are made once per segment, before the rows multiply.
@@ -289,6 +343,25 @@ def roll_forward(
     )
 
 
+def billed_stretches(entries: DataFrame, window: ReportWindow) -> DataFrame:
+    """The billed days of each combo as stretches of equal balance, without a row per day.
+
+    Per combo and event day: ``moved`` says whether the event day itself is billed, with ``i`` and
+    ``o`` moving in and out; ``n_days`` billing days from ``start`` to ``end`` follow on which ``bal``
+    stands still. Stretches without a billed day are left out. Amounts are in 1/10000 units.
+    """
+    by_combo = Window.partitionBy(*KEYS).orderBy("EventDay")
+    rows = _event_rows(entries, window, all_combos=False).select(
+        "*",
+        F.sum("n").over(by_combo.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("bal"),
+        F.greatest(F.date_add("EventDay", 1), F.lit(window.date_from)).alias("start"),
+        F.date_sub(F.coalesce(F.lead("EventDay").over(by_combo), F.lit(window.date_to + _ONE_DAY)), 1).alias("end"),
+    )
+    moved = (F.col("EventDay") >= F.lit(window.date_from)) & (F.col("bal") - F.col("n") + F.col("i") != 0)
+    n_days = F.when(F.col("bal") != 0, count_days(window, F.col("start"), F.col("end"))).otherwise(0)
+    return rows.withColumn("moved", moved).withColumn("n_days", n_days).where("moved OR n_days > 0")
+
+
 def monthly_balances(entries: DataFrame, window: ReportWindow) -> DataFrame:
     """Per combo and calendar month of the window: opening, inward, outward, closing, peak, stock-days.
 
@@ -310,18 +383,20 @@ def monthly_balances(entries: DataFrame, window: ReportWindow) -> DataFrame:
     months = F.sequence(F.trunc("start", "month"), F.col("end"), F.expr("interval 1 month"))
     parts = stretches.where(F.col("start") <= F.col("end")).select("*", F.explode(months).alias("Month"))
     parts = parts.withColumn("first_day", F.greatest("start", "Month"))
+    n_days = count_days(window, F.col("first_day"), F.least("end", F.last_day("Month")))
+    parts = parts.withColumn("n_days", n_days).where("n_days > 0")
     zero = F.lit(0).cast("bigint")
     moves = F.col("first_day") == F.col("EventDay")
     # A combo that starts within a month held nothing on the days before.
-    empty_before = F.col("is_first") & moves & (F.col("first_day") > F.greatest(F.col("Month"), d_from))
-    n_days = F.datediff(F.least("end", F.last_day("Month")), "first_day") + 1
+    days_before = count_days(window, F.greatest(F.col("Month"), d_from), F.date_sub("first_day", 1))
+    empty_before = F.col("is_first") & moves & (days_before > 0)
     sums = parts.groupBy(*KEYS, "Month").agg(
         F.min_by(F.when(moves, F.col("bal") - F.col("n")).otherwise(F.col("bal")), "first_day").alias("Opening"),
         F.sum(F.when(moves, F.col("i")).otherwise(zero)).alias("InQty"),
         F.sum(F.when(moves, F.col("o")).otherwise(zero)).alias("OutQty"),
         F.max_by("bal", "first_day").alias("Closing"),
         F.max(F.when(empty_before, F.greatest(F.col("bal"), zero)).otherwise(F.col("bal"))).alias("Peak"),
-        F.sum(F.col("bal") * n_days).alias("StockDays"),
+        F.sum(F.col("bal") * F.col("n_days")).alias("StockDays"),
     )
     amounts = ["Opening", "InQty", "OutQty", "Closing", "Peak", "StockDays"]
     return sums.where("Opening != 0 OR InQty != 0 OR OutQty != 0").select(

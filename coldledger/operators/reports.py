@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,6 +115,80 @@ def billing_report(
     )
 
 
+def condensed_billing(
+    ledger: DataFrame,
+    items: DataFrame,
+    depositors: DataFrame,
+    lists: DataFrame,
+    window: ReportWindow,
+    list_name: str = BILLING_CUSTOMERS,
+) -> DataFrame:
+    """The billing report with the days of equal balance of a combo added up in one row.
+
+    Carries the report's columns apart from the date and the conversions, so whatever only sums
+    rows or lists distinct values gives the same over it. ``stretch`` holds what
+    :func:`daily_totals` needs to tell the days apart again.
+    """
+    entries = L.qualifying_entries(ledger, items, lists, list_name, window.date_to)
+    rows = L.billed_stretches(entries, window)
+    item_dim = items.select(F.col("item_no").alias("ItemNo"), F.col("base_unit_of_measure").alias("Base UOM"))
+    names = depositors.select(F.col("customer_no").alias("CustomerNo"), F.col("name").alias("Customer Name"))
+    rows = lookup(lookup(rows, item_dim, "ItemNo", "inner"), names, "CustomerNo", "left")
+    # Sums over many days and combos outgrow 64 bits.
+    wide, zero = "decimal(38,0)", F.lit(0).cast("bigint")
+    bal = F.col("bal").cast("decimal(19,0)")
+    moved = {c: F.when(F.col("moved"), F.col(c)).otherwise(zero) for c in ("i", "o")}
+    closing = F.when(F.col("moved"), bal).otherwise(F.lit(0)) + bal * F.col("n_days").cast("decimal(6,0)")
+    return rows.select(
+        F.col("ItemNo").alias("Item_No"),
+        F.col("`Base UOM`"),
+        F.col("StorageType"),
+        F.col("LocationCode").alias("Location Code"),
+        F.col("CustomerNo").alias("Customer No"),
+        F.col("`Customer Name`"),
+        L.from_units(moved["i"], L.BALANCE).alias("In Quantity"),
+        L.from_units(moved["o"], L.BALANCE).alias("Out Quantity"),
+        L.from_units(closing.cast(wide), L.BALANCE).alias("Closing"),
+        F.struct("EventDay", "moved", "i", "o", "bal", "start", "end", "n_days").alias("stretch"),
+    )
+
+
+def daily_totals(condensed: DataFrame, window: ReportWindow) -> DataFrame:
+    """Per report day: summed inward, outward and closing stock, by day ascending.
+
+    A sweep: a stretch adds its balance on its first day and takes it away after its last, so
+    what is summed up are two changes a stretch, however many days it lasts. Days without a billed
+    row are left out.
+    """
+    s = "stretch."
+    held, moved = F.col(s + "n_days") > 0, F.col(s + "moved")
+    zero, one = F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+
+    def change(when: F.Column, day: F.Column, sign: int) -> F.Column:
+        return F.when(when, F.struct(day.alias("day"), zero.alias("i"), zero.alias("o"), zero.alias("now"), zero.alias("rows_now"),
+                                     (sign * F.col(s + "bal")).alias("level"), (sign * one).alias("rows")))
+
+    event = F.when(moved, F.struct(F.col(s + "EventDay").alias("day"), F.col(s + "i").alias("i"), F.col(s + "o").alias("o"),
+                                   F.col(s + "bal").alias("now"), one.alias("rows_now"), zero.alias("level"), zero.alias("rows")))
+    changes = F.array(event, change(held, F.col(s + "start"), 1), change(held, F.date_add(F.col(s + "end"), 1), -1))
+    amounts = ["i", "o", "now", "rows_now", "level", "rows"]
+    by_day = condensed.select(F.inline(F.filter(changes, lambda c: c.isNotNull()))).groupBy("day").agg(
+        *[F.sum(F.col(c).cast("decimal(19,0)")).alias(c) for c in amounts])
+    # One row per day from here on: at most the window's days and the one after.
+    spark = condensed.sparkSession
+    days = spark.range(1).select(F.explode(L.list_days(window, F.lit(window.date_from), F.lit(window.date_to))).alias("day"))
+    to_date = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = by_day.join(days.withColumn("billed", F.lit(True)), "day", "full").select(
+        "day", "billed", *[F.coalesce(c, F.lit(0)).alias(c) for c in amounts[:4]],
+        *[F.coalesce(F.sum(c).over(to_date), F.lit(0)).alias(c) for c in amounts[4:]])
+    return swept.where(F.col("billed") & (F.col("rows_now") + F.col("rows") > 0)).select(
+        F.col("day").alias("txn_date"),
+        L.from_units(F.col("i"), L.BALANCE).alias("in_qty"),
+        L.from_units(F.col("o"), L.BALANCE).alias("out_qty"),
+        L.from_units(F.col("now") + F.col("level"), L.BALANCE).alias("closing"),
+    ).orderBy("txn_date")
+
+
 def billing_gu_report(ledger, items, depositors, units, lists, window, deduplicated=False) -> DataFrame:
     """Billing report for the GU allow-list with pallet, billing-kg and case conversions."""
     return billing_report(

@@ -32,16 +32,20 @@ def as_date(value) -> dt.date:
 
 @dataclass(frozen=True)
 class ReportWindow:
-    """Inclusive range of report days."""
+    """Inclusive range of report days; with ``billing_days``, billing counts only these of them."""
 
     date_from: dt.date
     date_to: dt.date
+    billing_days: tuple[dt.date, ...] | None = None
 
     def __post_init__(self):
         object.__setattr__(self, "date_from", as_date(self.date_from))
         object.__setattr__(self, "date_to", as_date(self.date_to))
         if self.date_from > self.date_to:
             raise ValueError(f"empty report window {self.date_from}..{self.date_to}")
+        if self.billing_days is not None:
+            inside = {d for d in self.billing_days if self.date_from <= d <= self.date_to}
+            object.__setattr__(self, "billing_days", tuple(sorted(inside)))
 
     @property
     def days(self) -> int:
