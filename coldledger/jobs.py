@@ -28,7 +28,7 @@ from coldledger.operators.joins import broadcast_if_small, list_codes
 from coldledger.operators.units import duplicate_check, factor_columns, per_unit
 from coldledger.operators.units import uom_pivot as _uom_pivot
 from coldledger.plans import extract as copying
-from coldledger.plans import freshness
+from coldledger.plans import freshness, incremental
 from coldledger.plans import refresh as publishing
 from coldledger.plans.ingest import (
     ingest_ledger,
@@ -619,6 +619,12 @@ def nightly_refresh(spark, base_dir, store: str | None = None, as_of=None, ran_a
     return publishing.nightly_refresh(spark, base_dir, store or new_work_dir(spark, "reports"), w, ran_at=ran_at)
 
 
+def incremental_refresh(spark, base_dir, store: str | None = None, as_of=None, ran_at: dt.datetime | None = None) -> DataFrame:
+    """Bring the published reports up to date by rewriting only the dates that changed; says what each date did."""
+    w = rolling_window(as_of if as_of is not None else DEFAULT_AS_OF)
+    return incremental.incremental_refresh(spark, base_dir, store or new_work_dir(spark, "reports"), w, ran_at=ran_at)
+
+
 def refresh_log(spark, base_dir, log_path: str | None = None, ran_at: dt.datetime = DEFAULT_NOW, **window) -> DataFrame:
     """Append this run's record (status and the five report row counts) to a copy of the log."""
 

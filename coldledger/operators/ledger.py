@@ -155,10 +155,14 @@ def on_calendar(window: ReportWindow, calendar: DataFrame, day_col: str = "cal_d
 
 def _days_before(window: ReportWindow, day: F.Column) -> F.Column:
     """How many billing days of the window lie before ``day`` (a day of the window or the one after it)."""
-    counts = [0]
+    held, counts = set(window.billing_days), [0]
     for k in range(window.days):
-        counts.append(counts[-1] + (window.date_from + k * _ONE_DAY in set(window.billing_days)))
-    return F.element_at(F.lit(counts), F.datediff(day, F.lit(window.date_from)) + 1)
+        counts.append(counts[-1] + (window.date_from + k * _ONE_DAY in held))
+    return F.element_at(F.expr(f"array({','.join(map(str, counts))})"), F.datediff(day, F.lit(window.date_from)) + 1)
+
+
+def _date_array(days: tuple[dt.date | None, ...]) -> F.Column:
+    return F.expr(f"array({','.join(f'DATE {day.isoformat()!r}' if day else 'NULL' for day in days)})").cast("array<date>")
 
 
 def count_days(window: ReportWindow, start: F.Column, end: F.Column) -> F.Column:
@@ -175,7 +179,7 @@ def list_days(window: ReportWindow, start: F.Column, end: F.Column) -> F.Column:
         return F.when(start <= end, F.sequence(start, end)).otherwise(none)
     if not window.billing_days:
         return none
-    held = F.slice(F.lit(list(window.billing_days)), _days_before(window, start) + 1, count_days(window, start, end))
+    held = F.slice(_date_array(window.billing_days), _days_before(window, start) + 1, count_days(window, start, end))
     return F.when(start <= end, held).otherwise(none)
 
 
@@ -188,7 +192,7 @@ def on_billing_days(entries: DataFrame, window: ReportWindow) -> DataFrame:
     if window.billing_days is None:
         return rows
     day, inside = F.col("TxnDay"), F.col("TxnDay") >= F.lit(window.date_from)
-    following = F.get(F.lit([*window.billing_days, None]).cast("array<date>"), _days_before(window, day))
+    following = F.get(_date_array((*window.billing_days, None)), _days_before(window, day))
     return rows.withColumn("TxnDay", F.when(inside, following).otherwise(day)).where(F.col("TxnDay").isNotNull())
 
 

@@ -4,7 +4,8 @@ Published layout under a *store* folder (on storage every executor can reach)::
 
     store/
       snapshots/<run-id>/<report>/   Parquet, dated reports partitioned by date
-      pointers/<stamp>-<run-id>      one per publish; the largest name is current
+      pointers/<stamp>-<run-id>      one per publish; the largest name is current. Names the run that
+                                     wrote each report, or of a dated report the dates of each run
       log/                           refresh log, one Parquet file per appended run
 
 A run writes all five reports into a fresh snapshot folder and only then adds a
@@ -19,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,7 +96,7 @@ def snapshot_dir(store: str, run_id: str) -> str:
     return f"{store}/snapshots/{run_id}"
 
 
-def _pointer(spark: SparkSession, store: str, run_id: str | None = None) -> dict | None:
+def read_pointer(spark: SparkSession, store: str, run_id: str | None = None) -> dict | None:
     """The latest pointer, or that of ``run_id``: the run, and for each report the run that wrote it."""
     fs, p = _fs(spark, f"{store}/pointers")
     if not fs.exists(p):
@@ -106,7 +108,7 @@ def _pointer(spark: SparkSession, store: str, run_id: str | None = None) -> dict
 
 def current_snapshot(spark: SparkSession, store: str) -> str | None:
     """Run-id of the published snapshot, or None before the first publish."""
-    pointer = _pointer(spark, store)
+    pointer = read_pointer(spark, store)
     return pointer and pointer["run"]
 
 
@@ -124,16 +126,20 @@ def write_report(df: DataFrame, path: str, name: str) -> None:
 
 def read_published(spark: SparkSession, store: str, name: str, run_id: str | None = None) -> DataFrame:
     """A published report in declared column order (partition columns restored)."""
-    pointer = _pointer(spark, store, run_id)
+    pointer = read_pointer(spark, store, run_id)
     if pointer is None or name not in pointer["reports"]:
         raise FileNotFoundError(f"{name} is not published in {store}")
     return _written(spark, store, name, pointer["reports"][name])
 
 
-def _written(spark: SparkSession, store: str, name: str, run_id: str) -> DataFrame:
+def _written(spark: SparkSession, store: str, name: str, run_id: str | dict[str, list[str]]) -> DataFrame:
+    """What one run wrote of a report, or the dates named for each of several runs."""
     # With its schema given, a dated report without rows, hence without files, can be read too.
-    schema = REPORTS[name].schema
-    return conform(spark.read.schema(schema).parquet(f"{snapshot_dir(store, run_id)}/{name}"), schema)
+    spec = REPORTS[name]
+    if isinstance(run_id, str):
+        return conform(spark.read.schema(spec.schema).parquet(f"{snapshot_dir(store, run_id)}/{name}"), spec.schema)
+    parts = [_written(spark, store, name, run).where(F.col(spec.date_col).cast("string").isin(days)) for run, days in run_id.items()]
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], spec.schema)
 
 
 def new_run_id() -> str:
@@ -146,8 +152,8 @@ def write_snapshot(store: str, reports: dict[str, DataFrame], run_id: str) -> No
         write_report(df, f"{snapshot_dir(store, run_id)}/{name}", name)
 
 
-def point_to(spark: SparkSession, store: str, run_id: str, reports: dict[str, str]) -> None:
-    """Let readers see ``reports``: for each, the run whose files hold it."""
+def point_to(spark: SparkSession, store: str, run_id: str, reports: dict[str, str | dict[str, list[str]]]) -> None:
+    """Let readers see ``reports``: for each, the run whose files hold it, or the dates that each run holds."""
     stamp = _utcnow().strftime("%Y%m%dT%H%M%S%f")
     write_text_atomic(spark, f"{store}/pointers/{stamp}-{run_id}", json.dumps({"run": run_id, "reports": reports}))
 
@@ -165,7 +171,7 @@ def replace_report(spark: SparkSession, store: str, name: str, df: DataFrame) ->
 
     Only this report is written; the new pointer names the files of the others where they are.
     """
-    run_id, current = new_run_id(), _pointer(spark, store)
+    run_id, current = new_run_id(), read_pointer(spark, store)
     write_snapshot(store, {name: df}, run_id)
     point_to(spark, store, run_id, {**(current["reports"] if current else {}), name: run_id})
     return run_id
