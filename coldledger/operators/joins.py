@@ -18,6 +18,12 @@ def estimated_bytes(df: DataFrame) -> int:
         return BROADCAST_LIMIT_BYTES + 1
 
 
+def input_bytes(df: DataFrame) -> int:
+    """Size of the tables that ``df`` reads, as Catalyst knows it; unlike estimates after joins it can be relied on."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+
+
 def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast when its estimated size is at most ``limit_bytes``."""
     return F.broadcast(df) if estimated_bytes(df) <= limit_bytes else df

@@ -63,6 +63,17 @@ def unique_entries(ledger: DataFrame, columns: list[str]) -> DataFrame:
     return first.select("entry_no", *[F.col(f"_first.{c}").alias(c) for c in cols])
 
 
+def unique_by_repeats(ledger: DataFrame, columns: list[str], repeated: DataFrame) -> DataFrame:
+    """As :func:`unique_entries`, given the entry numbers that occur more than once (``repeated``, small).
+
+    All other rows pass through as they are; only copies of repeated entries are shuffled.
+    """
+    once = ledger.join(F.broadcast(repeated), "entry_no", "left_anti")
+    copies = ledger.join(F.broadcast(repeated), "entry_no", "left_semi")
+    first = unique_entries(copies, columns)
+    return once.select(*first.columns).unionByName(first)
+
+
 def qualifying_entries(
     ledger: DataFrame,
     items: DataFrame,

@@ -16,9 +16,11 @@ from coldledger.sources.tables import Source, table_path
 
 SOURCE_TABLES = ("ledger_entries", "stock_items", "depositors", "warehouse_sites", "unit_conversions", "sku_settings",
                  "daily_utilization", "calendar_days")
+# Kept beside the source system's tables; the reports can't run without them.
+LISTS = "report_lists"
 
 
-def copy_tables(spark: SparkSession, source: Source, store: str, tables=SOURCE_TABLES) -> str:
+def copy_tables(spark: SparkSession, source: Source, store: str, tables=(*SOURCE_TABLES, LISTS)) -> str:
     """Copy ``tables`` unchanged from a folder or a reader; returns the folder of the new extract."""
     run_id = new_run_id()
     folder = snapshot_dir(store, run_id)

@@ -171,7 +171,7 @@ def _refresh(spark: SparkSession, base_dir: str, store: str, window: ReportWindo
             days, now = [""], {}
         if days:
             part = _part(window, days) if spec.date_col else window
-            rows = R.build_reports(spark, x, part, clean)[name]
+            rows = R.build_reports(spark, x, part, clean, names=[name])[name]
             if spec.date_col:
                 rows = rows.where(F.col(spec.date_col).isin([dt.date.fromisoformat(d) for d in days]))
             R.write_snapshot(store, {name: rows}, run_id)

@@ -5,14 +5,15 @@ into a clean ledger and a quarantine with the reason. Nightly batches are merged
 by entry number without rewriting the stored ledger:
 
     store/
-      entries/run=<run>/      valid entries that one merge run brought, one row per entry
-      quarantine/run=<run>/   rejected rows of that run
+      entries/run=<run>/      the entries that one merge run brought, one row per entry, valid or not
       _commits/<run>          the nights the run merged, with a digest of each night's rows
 
 A run becomes visible only once its commit file exists, so one that stopped half-way
 leaves nothing visible and is simply redone by the next. The ledger is the merge of
 all committed runs by entry_no: values and first_extracted_at from the earliest
-copy, last_extracted_at from the latest.
+copy, last_extracted_at from the latest. An entry is judged by its earliest copy, and only
+after the merge, so it makes no difference how the nights were grouped into runs. Once many
+runs have come together, the next one folds them into one.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ ENTRY_TYPES = ["Purchase", "Sale", "Transfer", "Positive Adjmt.", "Negative Adjm
 BUSINESS_COLUMNS = [f.name for f in LEDGER_ENTRIES.fields if f.name not in ("entry_no", "extracted_at")]
 
 CLEAN_COLUMNS = ["entry_no", *BUSINESS_COLUMNS]
+STORED_COLUMNS = [*CLEAN_COLUMNS, "first_extracted_at", "last_extracted_at"]
+
+# Merge runs that a stored ledger may hold before the next one folds them together.
+MOST_RUNS = 30
 
 
 def rejection_reason() -> Column:
@@ -92,19 +97,31 @@ def ingest_ledger(spark: SparkSession, ledger: DataFrame, out_dir: str) -> tuple
 # ------------------------------------------------------------ batch merges ---
 
 
-def _commits(spark: SparkSession, store: str) -> dict[str, list[tuple[dt.date, str]]]:
-    """What each committed run merged: nights with the digests of their rows."""
+def _commits(spark: SparkSession, store: str) -> dict[str, dict]:
+    """What each committed run merged (nights with the digests of their rows) and which runs it stands for."""
     fs, p = _fs(spark, f"{store}/_commits")
     if not fs.exists(p):
         return {}
     names = [st.getPath().getName() for st in fs.listStatus(p)]
-    commits = {n: json.loads(read_text(spark, f"{store}/_commits/{n}")) for n in sorted(names) if not n.endswith(".tmp")}
-    return {n: [(dt.date.fromisoformat(day), digest) for day, digest in nights] for n, nights in commits.items()}
+    return {n: json.loads(read_text(spark, f"{store}/_commits/{n}")) for n in sorted(names) if not n.endswith(".tmp")}
+
+
+def _nights(spark: SparkSession, store: str) -> set[tuple[dt.date, str]]:
+    """Merged nights with the digests of their rows."""
+    commits = _commits(spark, store).values()
+    return {(dt.date.fromisoformat(day), digest) for commit in commits for day, digest in commit["nights"]}
+
+
+def _live_runs(spark: SparkSession, store: str) -> list[str]:
+    """Committed runs that no later one stands for."""
+    commits = _commits(spark, store)
+    replaced = {run for commit in commits.values() for run in commit["replaces"]}
+    return [run for run in commits if run not in replaced]
 
 
 def committed_batches(spark: SparkSession, store: str) -> list[dt.date]:
     """Nights of which ``store`` holds rows, ascending."""
-    return sorted({day for nights in _commits(spark, store).values() for day, _ in nights})
+    return sorted({day for day, _ in _nights(spark, store)})
 
 
 def _pending(spark: SparkSession, store: str, extract: DataFrame, through_day=None) -> list[tuple[dt.date, str]]:
@@ -115,7 +132,7 @@ def _pending(spark: SparkSession, store: str, extract: DataFrame, through_day=No
         days = days.where(F.col("d") <= F.lit(through_day))
     # One row per delivery night: a bounded list, not data.
     present = sorted((r["d"], f"{r['n']}:{r['h']}") for r in days.collect())
-    done = {night for nights in _commits(spark, store).values() for night in nights}
+    done = _nights(spark, store)
     return [night for night in present if night not in done]
 
 
@@ -124,39 +141,39 @@ def pending_batches(spark: SparkSession, store: str, extract: DataFrame, through
     return [day for day, _ in _pending(spark, store, extract, through_day)]
 
 
-def merge_batches(spark: SparkSession, store: str, extract: DataFrame, through_day=None) -> list[dt.date]:
+def merge_batches(spark: SparkSession, store: str, extract: DataFrame, through_day=None, most_runs: int = MOST_RUNS) -> list[dt.date]:
     """Merge every pending night of ``extract`` into ``store``; returns the nights merged.
 
     A night whose rows differ from what was merged of it, as when it arrives in parts, is
     merged again; entries met twice are harmless. All pending nights are written by one run
     into a folder of its own, which counts once a commit file names it: a stopped run leaves
-    nothing visible, and running again with nothing new changes nothing.
+    nothing visible, and running again with nothing new changes nothing. A run that finds
+    ``most_runs`` others writes their merged entries too and stands for them from then on, so
+    reading never has more than that many to merge.
     """
     pending = _pending(spark, store, extract, through_day)
     if not pending:
         return []
     days = [day for day, _ in pending]
+    live = _live_runs(spark, store)
     run = f"{len(_commits(spark, store)) + 1:010d}-{uuid.uuid4().hex[:8]}"
-    classified = first_copies(extract.where(F.to_date("extracted_at").isin(days))).persist(StorageLevel.DISK_ONLY)
-    try:
-        valid = classified.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS, "first_extracted_at", "last_extracted_at")
-        valid.write.parquet(f"{store}/entries/run={run}")
-        quarantine_rows(classified).write.parquet(f"{store}/quarantine/run={run}")
-    finally:
-        classified.unpersist()
-    write_text_atomic(spark, f"{store}/_commits/{run}", json.dumps([(day.isoformat(), digest) for day, digest in pending]))
+    rows = first_copies(extract.where(F.to_date("extracted_at").isin(days))).select(*STORED_COLUMNS)
+    folded = live if len(live) >= most_runs else []
+    if folded:
+        rows = _merged(_stored(spark, store, folded).unionByName(rows))
+    rows.write.parquet(f"{store}/entries/run={run}")
+    commit = {"nights": [(day.isoformat(), digest) for day, digest in pending], "replaces": folded}
+    write_text_atomic(spark, f"{store}/_commits/{run}", json.dumps(commit))
     return days
 
 
-def merged_ledger(spark: SparkSession, store: str) -> DataFrame:
-    """The stored clean ledger: one row per valid entry over all committed runs."""
-    runs = list(_commits(spark, store))
-    cols = [*CLEAN_COLUMNS, "first_extracted_at", "last_extracted_at"]
-    if not runs:
-        schema = {f.name: f.dataType for f in LEDGER_ENTRIES.fields}
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {(schema.get(c) or schema['extracted_at']).simpleString()}" for c in cols))
-    agg = spark.read.parquet(*[f"{store}/entries/run={run}" for run in runs]).groupBy("entry_no").agg(
+def _stored(spark: SparkSession, store: str, runs: list[str]) -> DataFrame:
+    return spark.read.parquet(*[f"{store}/entries/run={run}" for run in runs]).select(*STORED_COLUMNS)
+
+
+def _merged(entries: DataFrame) -> DataFrame:
+    """One row per entry of what several runs brought: the earliest copy's values, the latest extraction."""
+    agg = entries.groupBy("entry_no").agg(
         F.min_by(F.struct(*[F.col(c) for c in BUSINESS_COLUMNS]), F.col("first_extracted_at")).alias("_v"),
         F.min("first_extracted_at").alias("first_extracted_at"),
         F.max("last_extracted_at").alias("last_extracted_at"),
@@ -165,6 +182,28 @@ def merged_ledger(spark: SparkSession, store: str) -> DataFrame:
                       "first_extracted_at", "last_extracted_at")
 
 
+def _all_merged(spark: SparkSession, store: str) -> DataFrame:
+    runs = _live_runs(spark, store)
+    if not runs:
+        schema = {f.name: f.dataType for f in LEDGER_ENTRIES.fields}
+        return spark.createDataFrame([], ", ".join(
+            f"{c} {(schema.get(c) or schema['extracted_at']).simpleString()}" for c in STORED_COLUMNS))
+    stored = _stored(spark, store, runs)
+    # One run holds each entry once, so there is nothing to merge.
+    return stored if len(runs) == 1 else _merged(stored)
+
+
+def merged_ledger(spark: SparkSession, store: str) -> DataFrame:
+    """The stored clean ledger: one row per valid entry over all committed runs."""
+    return _all_merged(spark, store).where(rejection_reason().isNull())
+
+
+def merged_quarantine(spark: SparkSession, store: str) -> DataFrame:
+    """The stored entries that fail validation, with the first rule they fail."""
+    rejected = _all_merged(spark, store).withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
+    return rejected.select("entry_no", "reason", "posting_date", "entry_type", "quantity")
+
+
 # --------------------------------------------------------------- utilization ---
 
 

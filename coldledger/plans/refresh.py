@@ -27,10 +27,19 @@ from pyspark.sql import functions as F
 
 from coldledger.operators import ledger as L
 from coldledger.operators import reports as R
+from coldledger.operators.joins import input_bytes
 from coldledger.plans.params import ReportWindow
 from coldledger.plans.registry import REFRESH_LOG, REPORT_NAMES, REPORTS, conform
 from coldledger.sources.tables import Extract
 
+# Reports made from tables of at most this size are written with all rows of a date in one task.
+DEALT_BY_DATE_BYTES = 1 << 30
+
+
+# So many entry numbers are broadcast at most (8 bytes each).
+MOST_REPEATED = 4_000_000
+
+
 def _utcnow() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
@@ -117,9 +126,15 @@ def write_report(df: DataFrame, path: str, name: str) -> None:
     spec = REPORTS[name]
     rows = conform(df, spec.schema)
     if spec.date_col:
-        # Rows of one date go to few tasks (adaptive execution still splits a large
-        # date), so each date folder gets a few files instead of one per task.
-        rows.hint("rebalance", spec.date_col).write.mode("overwrite").partitionBy(spec.date_col).parquet(path)
+        # Rows of one date go to few tasks, so each date folder gets a few files instead of one per
+        # task. A large date is split by adaptive execution; that would give a small report to one
+        # task, which then writes all folders, so small ones are dealt by date instead.
+        if input_bytes(rows) <= DEALT_BY_DATE_BYTES:
+            width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.repartition(width, spec.date_col)
+        else:
+            rows = rows.hint("rebalance", spec.date_col)
+        rows.write.mode("overwrite").partitionBy(spec.date_col).parquet(path)
     else:
         rows.write.mode("overwrite").parquet(path)
 
@@ -216,28 +231,38 @@ def append_log(
 
 
 def build_reports(spark: SparkSession, extract: Extract, window: ReportWindow, clean_ledger: DataFrame | None = None,
-                  item_master_label: str = R.DEFAULT_ITEM_MASTER_LABEL) -> dict[str, DataFrame]:
-    """The five reports for ``window``. With ``clean_ledger`` (each entry once) no report
+                  item_master_label: str = R.DEFAULT_ITEM_MASTER_LABEL, names=REPORT_NAMES) -> dict[str, DataFrame]:
+    """The reports ``names`` for ``window``. With ``clean_ledger`` (each entry once) no report
     deduplicates the ledger again."""
     x = extract
-    ledger = clean_ledger if clean_ledger is not None else x.ledger
     dd = clean_ledger is not None
-    return {
-        "billing": R.billing_report(ledger, x.items, x.depositors, x.units, x.lists, window, deduplicated=dd),
-        "utilization": R.utilization_report(x.utilization, x.depositors, x.sites, window),
-        "item_master": R.item_master_report(x.skus, ledger, x.items, x.depositors, x.sites, x.units, x.lists,
-                                            label=item_master_label, deduplicated=dd),
-        "throughput": R.throughput_report(ledger, x.sites, x.depositors, window, deduplicated=dd),
-        "billing2": R.billing_gu_report(ledger, x.items, x.depositors, x.units, x.lists, window, deduplicated=dd),
+    ledger = clean_ledger if dd else x.ledger
+    builders = {
+        "billing": lambda: R.billing_report(ledger, x.items, x.depositors, x.units, x.lists, window, deduplicated=dd),
+        "utilization": lambda: R.utilization_report(x.utilization, x.depositors, x.sites, window),
+        "item_master": lambda: R.item_master_report(x.skus, ledger, x.items, x.depositors, x.sites, x.units, x.lists,
+                                                    label=item_master_label, deduplicated=dd),
+        "throughput": lambda: R.throughput_report(ledger, x.sites, x.depositors, window, deduplicated=dd),
+        "billing2": lambda: R.billing_gu_report(ledger, x.items, x.depositors, x.units, x.lists, window, deduplicated=dd),
     }
+    return {name: builders[name]() for name in names}
 
 
-def clean_ledger_table(spark: SparkSession, ledger: DataFrame, path: str) -> DataFrame:
+def clean_ledger_table(spark: SparkSession, ledger: DataFrame, path: str, most_repeated: int = MOST_REPEATED) -> DataFrame:
     """Write the ledger with each entry once (business columns only) and read it back.
 
-    All five reports then read this table; the data-sized dedup shuffle runs once.
+    All five reports then read this table, so repeats are removed once. A first pass over the entry
+    numbers alone finds those that occur more than once. If these are few enough to broadcast, the
+    others are written without a shuffle; if not, all entries are grouped.
     """
-    L.unique_entries(ledger, ledger.columns).write.mode("overwrite").parquet(path)
+    numbers = ledger.groupBy("entry_no").count().where("count > 1").select("entry_no")
+    numbers.write.mode("overwrite").parquet(f"{path}.repeated")
+    repeated = spark.read.schema(numbers.schema).parquet(f"{path}.repeated")
+    if repeated.count() <= most_repeated:
+        rows = L.unique_by_repeats(ledger, ledger.columns, repeated)
+    else:
+        rows = L.unique_entries(ledger, ledger.columns)
+    rows.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

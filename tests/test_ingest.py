@@ -9,6 +9,7 @@ from fixtures import MiniExtract, standard, ts
 from pyspark.sql import functions as F
 
 from coldledger import jobs
+from coldledger.plans import ingest
 from coldledger.plans.ingest import (CLEAN_COLUMNS, DimensionKeyError, first_copies, ingest_ledger,
                                      load_dimensions, merge_batches, merged_ledger)
 from coldledger.sources.tables import SCHEMAS, SchemaMismatch, read_table
@@ -48,6 +49,28 @@ def test_batch_cuts_and_reruns_give_the_same_ledger(spark, tmp_path):
     assert first["first_extracted_at"] == dt.datetime(2026, 1, 1, 2) and first["last_extracted_at"] == dt.datetime(2026, 1, 4, 2)
 
 
+def test_copies_that_differ_in_validity(spark, tmp_path):
+    x = MiniExtract(spark)
+    night = [dt.datetime(2026, 1, d, 2, 0) for d in range(1, 6)]
+    # Made-up deliveries: the first copy of entry 1 is invalid, a later one of entry 2.
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2025-12-31"), 0, extracted=night[0], entry_no=1)
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2025-12-31"), 5, extracted=night[1], entry_no=1)
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2025-12-31"), 7, extracted=night[1], entry_no=2)
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2025-12-31"), 0, extracted=night[3], entry_no=2)
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2025-12-31"), 9, extracted=night[4], entry_no=3)
+    merge_batches(spark, str(tmp_path / "once"), x.ledger)
+    want = _rows(merged_ledger(spark, str(tmp_path / "once")))
+    assert [(r[0], r[-2], r[-1]) for r in want] == [(2, night[1], night[3]), (3, night[4], night[4])]
+    for most_runs in (30, 2):
+        store = str(tmp_path / f"most-{most_runs}")
+        for day in range(1, 6):
+            merge_batches(spark, store, x.ledger, through_day=dt.date(2026, 1, day), most_runs=most_runs)
+        assert _rows(merged_ledger(spark, store)) == want
+        assert [(r["entry_no"], r["reason"]) for r in ingest.merged_quarantine(spark, store).collect()] == [(1, "zero_quantity")]
+        assert merge_batches(spark, store, x.ledger) == []
+        assert len(ingest._live_runs(spark, store)) == (4 if most_runs == 30 else 2)  # no rows on the third night
+
+
 def test_a_night_delivered_in_parts_gives_the_same_ledger(spark, tmp_path):
     ledger = _nightly_ledger(spark).withColumn("extracted_at", F.lit(dt.datetime(2026, 1, 1, 2)).cast("timestamp_ntz"))
     once, parts = str(tmp_path / "once"), str(tmp_path / "parts")

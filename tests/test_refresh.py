@@ -9,6 +9,7 @@ from fixtures import MiniExtract
 from pyspark.sql import functions as F
 
 from coldledger import jobs
+from coldledger.operators.ledger import unique_by_repeats, unique_entries
 from coldledger.plans import freshness, refresh
 from coldledger.plans.params import DEFAULT_NOW, rolling_window
 from coldledger.plans.refresh import (append_log, current_snapshot, nightly_refresh, publish, read_log,
@@ -111,3 +112,14 @@ def test_age_text(spark, ago, text):
 
 def test_default_now_is_used_by_job(spark):
     assert jobs.refresh_state(spark, data_dir("sf0.001"), DEFAULT_NOW).count() == 1
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_clean_ledger_holds_first_copies(spark, tmp_path, size):
+    ledger = jobs.Extract(spark, data_dir(size)).ledger
+    want = sorted(map(repr, unique_entries(ledger, ledger.columns).collect()))
+    for most in (0, 10**6):
+        clean = refresh.clean_ledger_table(spark, ledger, str(tmp_path / f"clean-{most}"), most_repeated=most)
+        assert sorted(map(repr, clean.collect())) == want
+    plan = unique_by_repeats(ledger, ledger.columns, ledger.select("entry_no").limit(5))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan

@@ -95,6 +95,14 @@ def test_headlines_come_from_the_published_reports(spark, tmp_path):
     assert got["billing2", "total_in"] is None and got["utilization", "frozen_pct"] is None
 
 
+def test_jobs_run_on_the_copied_extract(spark, tmp_path):
+    x, store, window = standard(spark), str(tmp_path), {"date_from": "2026-01-01", "date_to": "2026-01-31"}
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2026-01-02"), 48)
+    assert jobs.source_extract(spark, x.df, store).count() == 8
+    copied = jobs.billing_monthly_statement(spark, current_extract(spark, store), **window).collect()
+    assert copied == jobs.billing_monthly_statement(spark, x.df, **window).collect() and len(copied) == 1
+
+
 def test_failed_copy_leaves_the_previous_extract(spark, tmp_path):
     x, store = standard(spark), str(tmp_path)
     x.add("depositors", ("C1", "Acme Foods"))
