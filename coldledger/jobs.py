@@ -17,7 +17,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldledger.operators import audits as U
 from coldledger.operators import checks as C
+from coldledger.operators import forecast
 from coldledger.operators import ledger as L
 from coldledger.operators import lookups as M
 from coldledger.operators import reports as R
@@ -263,6 +265,39 @@ def stock_ageing(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> Dat
     return S.stock_ageing(Extract(spark, base_dir).ledger, as_date(as_of))
 
 
+def minimum_billing(spark: SparkSession, base_dir: str, as_of=None, date_from=None, date_to=None) -> DataFrame:
+    """Monthly stock-days per agreement, and what to charge if stock below the agreed minimum counts as the minimum."""
+    x = Extract(spark, base_dir)
+    return U.minimum_billing(x.ledger, x.items, x.skus, x.lists, window_of(as_of, date_from, date_to))
+
+
+def billing_coverage(spark: SparkSession, base_dir: str, as_of=None, date_from=None, date_to=None) -> DataFrame:
+    """Which billing report charges the ledger entries of each depositor, or why none does."""
+    x = Extract(spark, base_dir)
+    return U.billing_coverage(x.ledger, x.items, x.depositors, x.lists, window_of(as_of, date_from, date_to))
+
+
+def space_reconciliation(spark: SparkSession, base_dir: str, as_of=None, date_from=None, date_to=None) -> DataFrame:
+    """Days with space in use and days with stock in the ledger, by month, depositor, site and chamber."""
+    x = Extract(spark, base_dir)
+    return U.space_reconciliation(x.utilization, x.ledger, window_of(as_of, date_from, date_to))
+
+
+def negative_stock_periods(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Periods in which the ledger shows less than no stock."""
+    return U.negative_periods(Extract(spark, base_dir).ledger, as_date(as_of))
+
+
+# First day of the four weeks that the bundled extract can be compared with.
+DEFAULT_FORECAST_DAY = dt.date(2026, 6, 3)
+
+
+def dock_forecast(spark: SparkSession, base_dir: str, first_day=DEFAULT_FORECAST_DAY) -> DataFrame:
+    """Expected inward and outward pallets per site and day for four weeks."""
+    x = Extract(spark, base_dir)
+    return forecast.dock_forecast(x.ledger, x.sites, as_date(first_day))
+
+
 # ------------------------------------------------------------- item master ---
 
 
