@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from coldledger import jobs
 from coldledger.functions.text import csv_cell, decimal_text, double_text
+from coldledger.operators import export
 from coldledger.operators.export import csv_lines, number_rows, write_csv_file
 from coldledger.plans.registry import REPORTS, order_columns
 
@@ -69,3 +70,24 @@ def test_empty_export_is_only_the_mark(spark, tmp_path):
     path = write_csv_file(spark, lines, str(tmp_path / "empty.csv"))
     assert open(path, "rb").read() == b"\xef\xbb\xbf"
     assert os.path.getsize(path) == 3
+
+
+def test_storage_that_joins_files_gives_the_same_bytes(spark, tmp_path, monkeypatch):
+    report = spark.range(0, 500, numPartitions=5).select("id", F.lit("é,").alias("text"))
+    lines = csv_lines(spark, report, [F.col("id").desc()]).repartition(4)
+    copied = write_csv_file(spark, lines, str(tmp_path / "copied.csv"))
+
+    def join(spark, fs, parts):
+        """Stands in for storage that appends files to the first one."""
+        names = [p.toUri().getPath() for p in parts]
+        whole = b"".join(open(name, "rb").read() for name in names)
+        with open(names[0], "wb") as first:
+            first.write(whole)
+        for name in names:  # checksums of the files as they were
+            crc = os.path.join(os.path.dirname(name), f".{os.path.basename(name)}.crc")
+            os.path.exists(crc) and os.remove(crc)
+        return True
+
+    monkeypatch.setattr(export, "join_in_storage", join)
+    joined = write_csv_file(spark, lines, str(tmp_path / "deep" / "joined.csv"))
+    assert open(joined, "rb").read() == open(copied, "rb").read()
