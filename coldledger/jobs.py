@@ -377,6 +377,24 @@ def billing_totals_approx(spark, base_dir, filters: Filters | None = None, **opt
     return A.billing_totals_approx(_summed(spark, base_dir, "billing", filters, **options))
 
 
+def _day_figures(spark, base_dir, name: str, store: str | None = None, **window) -> DataFrame:
+    if store:
+        return publishing.published_days(spark, store, name)
+    return A.day_figures(report(spark, base_dir, name, **window))
+
+
+def billing_range_totals(spark, base_dir, date_from, date_to, store: str | None = None, name: str = "billing") -> DataFrame:
+    """Headline totals of any range of days; with ``store``, from the sketches published by day alone."""
+    inside = F.col("Date").between(F.lit(as_date(date_from)), F.lit(as_date(date_to)))
+    options = {"store": store} if store else {"date_from": date_from, "date_to": date_to}
+    return A.totals_of_days(_day_figures(spark, base_dir, name, **options).where(inside))
+
+
+def billing_totals_monthly(spark, base_dir, store: str | None = None, **window) -> DataFrame:
+    """Headline totals of each calendar month, with approximate counts of active items and depositors."""
+    return A.totals_of_days(_day_figures(spark, base_dir, "billing", store, **window), F.trunc("Date", "month").alias("month"))
+
+
 def billing_gu_daily(spark, base_dir, filters: Filters | None = None, **options) -> DataFrame:
     return _daily(spark, base_dir, "billing2", filters, **options)
 

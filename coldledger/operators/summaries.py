@@ -70,6 +70,33 @@ def billing_totals_approx(report: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+# Size of the distinct-count sketches: a relative error of about 1.2 %, 8 kB each at most.
+SKETCH_LOG_SIZE = 13
+_SKETCHES = {"items": "Item_No", "customers": "Customer No"}
+
+
+def day_figures(report: DataFrame) -> DataFrame:
+    """Per report day: summed movement and closing stock, and sketches of the items and depositors billed.
+
+    Sketches of several days merge into that of all of them, which plain distinct counts can't.
+    """
+    return report.groupBy("Date").agg(
+        F.sum(_c("In Quantity")).cast(SUM38).alias("in_qty"),
+        F.sum(_c("Out Quantity")).cast(SUM38).alias("out_qty"),
+        F.sum(_c("Closing")).cast(SUM38).alias("closing"),
+        *[F.hll_sketch_agg(_c(c), SKETCH_LOG_SIZE).alias(name) for name, c in _SKETCHES.items()],
+    )
+
+
+def totals_of_days(days: DataFrame, *by) -> DataFrame:
+    """As :func:`billing_totals_approx` over any set of :func:`day_figures`, one row for each ``by``."""
+    return days.groupBy(*by).agg(
+        F.sum("in_qty").cast(SUM38).alias("total_in"),
+        F.sum("out_qty").cast(SUM38).alias("total_out"),
+        *[F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"active_{name}") for name in _SKETCHES],
+    )
+
+
 def latest_stock(daily: DataFrame) -> DataFrame:
     """Closing stock of the latest day of a daily billing series; no row if it is empty."""
     return (

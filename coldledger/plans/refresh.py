@@ -4,6 +4,7 @@ Published layout under a *store* folder (on storage every executor can reach)::
 
     store/
       snapshots/<run-id>/<report>/   Parquet, dated reports partitioned by date
+      snapshots/<run-id>/<report>.days/  sums and sketches by day of the billing reports
       pointers/<stamp>-<run-id>      one per publish; the largest name is current. Names the run that
                                      wrote each report, or of a dated report the dates of each run
       log/                           refresh log, one Parquet file per appended run
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 from coldledger.operators import ledger as L
 from coldledger.operators import reports as R
 from coldledger.operators.joins import input_bytes
+from coldledger.operators.summaries import day_figures
 from coldledger.plans.params import ReportWindow
 from coldledger.plans.registry import REFRESH_LOG, REPORT_NAMES, REPORTS, conform
 from coldledger.sources.tables import Extract
@@ -36,6 +38,8 @@ from coldledger.sources.tables import Extract
 DEALT_BY_DATE_BYTES = 1 << 30
 
 
+# Reports with figures by day beside them.
+BILLING_REPORTS = ("billing", "billing2")
 # So many entry numbers are broadcast at most (8 bytes each).
 MOST_REPEATED = 4_000_000
 
@@ -164,7 +168,23 @@ def new_run_id() -> str:
 def write_snapshot(store: str, reports: dict[str, DataFrame], run_id: str) -> None:
     """Write reports where no reader sees them yet."""
     for name, df in reports.items():
-        write_report(df, f"{snapshot_dir(store, run_id)}/{name}", name)
+        path = f"{snapshot_dir(store, run_id)}/{name}"
+        write_report(df, path, name)
+        if name in BILLING_REPORTS:
+            written = df.sparkSession.read.schema(REPORTS[name].schema).parquet(path)
+            day_figures(written).coalesce(1).write.mode("overwrite").parquet(f"{path}.days")
+
+
+def published_days(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """Figures by day of a published billing report, a row a day, to be summed up over any range."""
+    pointer = read_pointer(spark, store)
+    if pointer is None or name not in pointer["reports"]:
+        raise FileNotFoundError(f"{name} is not published in {store}")
+    held = pointer["reports"][name]
+    runs = {held: None} if isinstance(held, str) else held
+    parts = [spark.read.parquet(f"{snapshot_dir(store, run)}/{name}.days") for run in runs]
+    parts = [part if days is None else part.where(F.col("Date").cast("string").isin(days)) for part, days in zip(parts, runs.values(), strict=True)]
+    return reduce(DataFrame.union, parts) if parts else day_figures(spark.createDataFrame([], REPORTS[name].schema))
 
 
 def point_to(spark: SparkSession, store: str, run_id: str, reports: dict[str, str | dict[str, list[str]]]) -> None:
