@@ -2,7 +2,8 @@
 
 Count tables are partitioned by n-gram hash and joined to the n-grams of the documents, whose
 scores are then summed. Documents are dealt into blocks; each block sends every different
-n-gram once, with its count, and gets back the corpus count of those that occur elsewhere.
+n-gram once, with its count, and gets back the corpus counts of those that occur elsewhere, in
+the order in which it sent them.
 So neither a frequent n-gram nor a long document makes a large group. A document's own
 n-grams are taken off the counts: it is scored by what the rest of the corpus says.
 """
@@ -15,10 +16,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldledger.llm.hash_tables import block_count, from_planes, in_blocks, in_buckets, packed, planes, unpacked
+from coldledger.llm.hash_tables import block_count, bucket_edges, from_planes, in_blocks, in_buckets, planes, unpacked
 from coldledger.llm.mixing import word_count
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
+# Hashes have so many bits more than it takes to number all n-grams: one in 4 million at most is
+# taken for another one.
+SPARE_BITS = 22
 
 
 def word_hashes(text: bytes) -> np.ndarray:
@@ -84,18 +88,24 @@ def score_documents(
         F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0)), F.coalesce(F.sum(word_count(F.col(text_col))), F.lit(0))
     ).first()
     blocks = block_count(size, block_bytes)
+    bits = min(64, max(32, int(corpus_words * order).bit_length() + SPARE_BITS))
     dealt = in_blocks(docs, id_col, text_col, blocks)
 
-    def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        words = Words(rows["text"].tolist(), order)
+    def own_grams(texts: list[bytes]) -> tuple[Words, np.ndarray, np.ndarray]:
+        words = Words(texts, order)
+        words.grams = [g >> np.uint64(64 - bits) for g in words.grams]
         grams = np.concatenate([g[words.has(n)] for n, g in enumerate(words.grams, 1)])
-        grams, counts = np.unique(grams, return_counts=True)
-        return in_buckets(int(key[0]), blocks, grams, counts=counts.astype("<i8"))
+        return words, *np.unique(grams, return_counts=True)
+
+    def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        _, grams, counts = own_grams(rows["text"].tolist())
+        sent = in_buckets(int(key[0]), blocks, grams, bits, counts=counts.astype("<i8"))
+        return sent.assign(counts=[planes(np.frombuffer(c, "<i8")) for c in sent["counts"]])
 
     def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-        """Corpus counts, sent back to the blocks whose own count is not all there is."""
+        """Which n-grams of each block occur elsewhere too (a bit each), and their corpus counts."""
         grams = [unpacked(g) for g in rows["hashes"]]
-        counts = [np.frombuffer(c, "<i8") for c in rows["counts"]]
+        counts = [from_planes(c).astype(np.int64) for c in rows["counts"]]
         known, place = np.unique(np.concatenate(grams), return_inverse=True)
         total = np.bincount(place, np.concatenate(counts), len(known)).astype("<i8")
         full = np.split(total[place], np.cumsum([len(g) for g in grams])[:-1])
@@ -103,30 +113,28 @@ def score_documents(
         return pd.DataFrame(
             {
                 "block": rows["block"],
-                "hashes": [packed(g[m]) for g, m in zip(grams, more, strict=True)],
+                "bucket": rows["bucket"],
+                "shared": [np.packbits(m).tobytes() for m in more],
                 "counts": [planes(f[m]) for f, m in zip(full, more, strict=True)],
             }
         )
 
     def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        words = Words(rows["text"].tolist(), order)
-        elsewhere = np.concatenate([*map(unpacked, known["hashes"]), np.empty(0, np.uint64)])
-        totals = np.concatenate([*(from_planes(c).astype(np.int64) for c in known["counts"]), np.empty(0, np.int64)])
-        sort = np.argsort(elsewhere)
+        words, grams, counts = own_grams(rows["text"].tolist())
+        edges = bucket_edges(grams, blocks, bits)
+        for bucket, shared, totals in zip(known["bucket"], known["shared"], known["counts"], strict=True):
+            own = counts[edges[bucket] : edges[bucket + 1]]
+            own[np.unpackbits(np.frombuffer(shared, np.uint8), count=len(own)).astype(bool)] = from_planes(totals)
         others = []
         for n, gram in enumerate(words.grams, 1):
-            here, place = np.unique(gram, return_inverse=True)
-            counts = np.bincount(place[words.has(n)], minlength=len(here))
-            at = np.searchsorted(elsewhere, here, sorter=sort)
-            at = sort[np.minimum(at, len(sort) - 1)] if len(sort) else at
-            if len(sort):
-                counts = np.where(elsewhere[at] == here, totals[at], counts)
-            others.append(counts[place] - own_counts(words.doc, np.where(words.has(n), place, len(here))))
+            # Where fewer than n words end, the place counts for nothing.
+            place = np.where(words.has(n), np.searchsorted(grams, gram), len(grams))
+            others.append(np.append(counts, 0)[place] - own_counts(words.doc, place))
         logs = backoff_logs(others, [words.has(n) for n in range(1, order + 1)], corpus_words - words.sizes[words.doc], discount)
         return pd.DataFrame({"id": rows["id"], "n_words": words.sizes, "log_score": np.bincount(words.doc, logs, len(rows))})
 
     counted = dealt.groupBy("block").applyInPandas(count, "block int, bucket int, hashes binary, counts binary")
-    totals = counted.groupBy("bucket").applyInPandas(add_up, "block int, hashes binary, counts binary")
+    totals = counted.groupBy("bucket").applyInPandas(add_up, "block int, bucket int, shared binary, counts binary")
     scored = dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInPandas(
         score, "id long, n_words long, log_score double"
     )

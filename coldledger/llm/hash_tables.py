@@ -46,10 +46,15 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.cumsum(from_planes(data), dtype=np.uint64)
 
 
-def in_buckets(block: int, buckets: int, hashes: np.ndarray, **columns: np.ndarray | list[bytes]) -> pd.DataFrame:
+def bucket_edges(hashes: np.ndarray, buckets: int, bits: int = 64) -> np.ndarray:
+    """Where each bucket begins in sorted hashes of so many bits, and where the last one ends."""
+    bucket = (hashes >> np.uint64(bits - 24)) * np.uint64(buckets) >> np.uint64(24)
+    return np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+
+
+def in_buckets(block: int, buckets: int, hashes: np.ndarray, bits: int = 64, **columns: np.ndarray | list[bytes]) -> pd.DataFrame:
     """Rows (block, bucket, hashes, ...) of sorted hashes and what belongs to each (numbers or texts), as bytes."""
-    bucket = (hashes >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)
-    edges = np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+    edges = bucket_edges(hashes, buckets, bits)
     spans = [(k, a, b) for k, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a]
     return pd.DataFrame(
         {
