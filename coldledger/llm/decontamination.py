@@ -108,7 +108,7 @@ class ItemIndex:
                     item = self.items[n][0]
                     if alike >= self.threshold and alike > best.get(item, (0, 0, 0))[2]:
                         best[item] = (start, length, alike)
-        return [(item, *found) for item, found in sorted(best.items())]
+        return [(item, *best[item]) for item in sorted(best, key=lambda i: (i is None, i or 0))]
 
 
 def _matcher(index: Broadcast, size: int, radius: int, threshold: float):
@@ -137,10 +137,10 @@ def find_items(
 
     Documents stay in their tasks. Of the benchmark, each pass holds ``PASS_BYTES`` of text; a
     larger one takes more passes. Null and empty texts, of documents or items, match nothing.
-    Repeated items are reported under each id. A column named ``matches`` is replaced.
+    Repeated items are reported under each id, and those without an id together under null. A column named ``matches`` is replaced.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col(item_col).cast("long").alias("id"), text_bytes(item_text_col).alias("text")).where("id is not null")
+    items = benchmark.select(F.col(item_col).cast("long").alias("id"), text_bytes(item_text_col).alias("text"))
     held = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     passes = held // PASS_BYTES + 1
     found = docs.withColumn("matches", F.array().cast(MATCH_TYPE))

@@ -92,19 +92,30 @@ def near_duplicates(
     """For each row: its id, ``fingerprint`` (a long) and ``component_id``, the smallest id linked to it.
 
     Texts without words, null ones included, have fingerprint 0 and are linked like others.
+    Rows without an id take part; ``component_id`` is null only if all rows linked lack one.
     Other columns take no part. Each fingerprint enters the search once, however many
     documents share it.
     """
     prints = saved(docs.select(F.col(id_col).alias("id"), fingerprint(text_bytes(text_col), words).alias("fingerprint")))
-    first = saved(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
-    roots = component_roots(close_links(first, max_bits))
-    component = first.join(roots, first["id"] == roots["a"], "left").select(
-        "fingerprint", F.coalesce("b", "id").alias("component_id")
+    first = saved(prints.groupBy("fingerprint").agg(F.min("id").alias("least")))
+    # Fingerprints stand for their documents in the search: none is null or occurs twice.
+    roots = component_roots(close_links(first.select(F.col("fingerprint").alias("id"), "fingerprint"), max_bits))
+    placed = first.join(roots, first["fingerprint"] == roots["a"], "left").select(
+        "fingerprint", "least", F.coalesce("b", "fingerprint").alias("root")
     )
+    smallest = placed.groupBy("root").agg(F.min("least").alias("component_id"))
+    component = placed.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(component, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without near copies: the document with the smallest id of each group stays."""
+    """``docs`` without near copies: the document with the smallest id of each group stays.
+
+    If ids are missing or repeat, rows are numbered anew for the search, and one row of each group stays.
+    """
+    odd = docs.groupBy(id_col).count().where(F.col(id_col).isNull() | (F.col("count") > 1))
+    if not odd.isEmpty():
+        numbered = saved(docs.withColumn("_row", F.monotonically_increasing_id()))
+        return drop_near_duplicates(numbered, "_row", **options).drop("_row")
     groups = near_duplicates(docs, id_col, **options)
     return keep_ids(docs, saved(groups.where(F.col(id_col) == F.col("component_id")).select(id_col)), id_col)
