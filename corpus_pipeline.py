@@ -1,7 +1,8 @@
 """Prepare a text corpus for training: clean, deduplicate, decontaminate, mix and shard it.
 
 Each stage takes the documents that the one before kept, written as Parquet, and returns
-documents with the same columns; the last adds the shard.
+documents with the same columns; the last adds the shard. Null texts count as empty ones. Documents
+without an id, or with an id that others have too, are judged like all others.
 """
 
 from __future__ import annotations
@@ -20,8 +21,14 @@ from coldledger.session import new_work_dir
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those whose language stays undecided."""
-    judged = identify_languages(docs, fit_languages(docs))
+    """Drop documents without a letter, and those whose language stays undecided.
+
+    Languages are learned from the labelled documents. If there are none, nothing else is dropped.
+    """
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = identify_languages(docs, model)
     return judged.where((F.col("lang_pred") != UNKNOWN) & ~F.col("ambiguous")).select(*docs.columns)
 
 
