@@ -622,10 +622,13 @@ def report_row_counts(spark, base_dir, **window) -> DataFrame:
 # ------------------------------------------------------------------ loading ---
 
 
-def source_extract(spark, source, store: str | None = None) -> DataFrame:
-    """Copy the source system's tables (a folder or a reader) into the extract of ``store``; count what was written."""
+def source_extract(spark, source, store: str | None = None, overlap_days: int | None = None) -> DataFrame:
+    """Copy the source system's tables (a folder or a reader) into the extract of ``store``; count what was written.
+
+    With ``overlap_days``, only the ledger rows of the time since the last extract, and of so many days before, are read.
+    """
     store = store or new_work_dir(spark, "extract")
-    return copying.table_counts(spark, copying.copy_tables(spark, source, store))
+    return copying.table_counts(spark, copying.copy_tables(spark, source, store, overlap_days=overlap_days))
 
 
 def ledger_ingest(spark, base_dir, out_dir: str | None = None) -> DataFrame:

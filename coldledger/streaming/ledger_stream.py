@@ -4,13 +4,15 @@ Extract batches land as Parquet files in a folder; a Structured Streaming query
 picks them up in arrival order and hands each micro-batch to :func:`_process`,
 which writes three outputs keyed by the micro-batch (epoch) id:
 
-    store/entries/epoch=<n>/      first arrivals of entries new in this epoch (with rejection reason)
+    store/entries/epoch=<n>/band=<m>/  first arrivals of entries new in this epoch (with rejection reason)
     store/balance/epoch=<n>/      per (item, depositor, location, storage type) sums of those entries
     store/throughput/epoch=<n>/   per (day, location, storage type, depositor) sums by entry type
 
 An entry counts once, at its first arrival: a micro-batch keeps each entry's
 earliest copy and drops entries already stored by earlier epochs (a left anti join
-against the stored entry numbers; the new batch is the small side). Each epoch's
+against the stored entry numbers; the new batch is the small side). Entries are stored by
+bands of their number, which rises with time, so a batch only reads the bands it touches,
+not the whole history. Each epoch's
 outputs are written with dynamic partition overwrite, so a micro-batch that is
 replayed after a failure replaces its own partial output; together with the
 stream checkpoint this gives exactly-once results. Readers sum the per-epoch
@@ -32,8 +34,18 @@ from coldledger.sources.tables import LEDGER_ENTRIES
 BALANCE_KEYS = ["item_no", "customer_no", "location_code", "storage_type"]
 
 
-def _write_epoch(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
+# Entry numbers of one band of the stored entries: 2 to the power of this.
+BAND_BITS = 20
+
+
+def _write_epoch(df: DataFrame, path: str, *within: str) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch", *within).parquet(path))
+
+
+def stored_numbers(spark: SparkSession, path: str, batch: DataFrame, epoch_id: int) -> DataFrame:
+    """Entry numbers that earlier epochs stored, from the bands that ``batch`` touches."""
+    bands = [r[0] for r in batch.select("band").distinct().collect()]  # one number per million entries
+    return spark.read.parquet(path).where((F.col("epoch") < epoch_id) & F.col("band").isin(bands)).select("entry_no")
 
 
 def unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
@@ -51,12 +63,12 @@ def _process(spark: SparkSession, store: str, batch: DataFrame, epoch_id: int) -
         F.min_by(F.struct(*[F.col(c) for c in BUSINESS_COLUMNS]), F.col("extracted_at")).alias("_v"),
         F.min("extracted_at").alias("extracted_at"),
     ).select("entry_no", *[F.col(f"_v.{c}").alias(c) for c in BUSINESS_COLUMNS], "extracted_at")
+    firsts = firsts.withColumn("band", F.shiftright("entry_no", BAND_BITS))
     entries_path = f"{store}/entries"
     if path_exists(spark, entries_path):
-        seen = spark.read.parquet(entries_path).where(F.col("epoch") < epoch_id).select("entry_no")
-        firsts = unseen(firsts, seen)
+        firsts = unseen(firsts, stored_numbers(spark, entries_path, firsts, epoch_id))
     new = firsts.withColumn("reason", rejection_reason()).withColumn("epoch", F.lit(epoch_id))
-    _write_epoch(new, entries_path)
+    _write_epoch(new, entries_path, "band")
 
     stored = spark.read.parquet(entries_path).where(F.col("epoch") == epoch_id)
     q = F.col("quantity")

@@ -103,6 +103,33 @@ def test_jobs_run_on_the_copied_extract(spark, tmp_path):
     assert copied == jobs.billing_monthly_statement(spark, x.df, **window).collect() and len(copied) == 1
 
 
+def test_repeated_extracts_equal_one_full_copy(spark, tmp_path):
+    x, store, asked = standard(spark), str(tmp_path), []
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2026-01-02"), 48)
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2026-01-20"), 5)
+
+    def source(name):
+        rows = x.df(name)
+        return rows.withColumn("quantity", seen(F.col("entry_no"), F.col("quantity"))) if name == "ledger_entries" else rows
+
+    counter = spark.sparkContext.accumulator(0)
+
+    @F.udf("decimal(18,4)")
+    def seen(entry_no, quantity):
+        counter.add(1)
+        return quantity
+
+    for _ in range(3):
+        jobs.source_extract(spark, source, store, overlap_days=5)
+        asked.append(counter.value)
+        copied = spark.read.parquet(f"{current_extract(spark, store)}/ledger_entries.parquet")
+        assert sorted(map(tuple, copied.collect())) == sorted(map(tuple, x.ledger.collect()))
+        # A late posting, and a row of a night already copied.
+        x.entry("I4", "C2", "L2", "DRY", ts("2026-01-01"), 7, extracted=ts("2026-01-22"))
+        x.entry("I4", "C2", "L2", "DRY", ts("2026-01-19"), 8, extracted=ts("2026-01-21"))
+    assert asked == [2, 2 + 3, 2 + 3 + 5]  # the row of 3 January is asked for once
+
+
 def test_failed_copy_leaves_the_previous_extract(spark, tmp_path):
     x, store = standard(spark), str(tmp_path)
     x.add("depositors", ("C1", "Acme Foods"))
