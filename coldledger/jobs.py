@@ -480,9 +480,12 @@ def published_headlines(spark: SparkSession, store: str) -> DataFrame:
 # ------------------------------------------------------- lookups & details ---
 
 
-def _listed(spark, base_dir, **options) -> dict[str, DataFrame]:
-    """All reports for listing what they hold: billing ones condensed, so no row is made for each day."""
-    return reports(spark, base_dir, **options) | {name: _summed(spark, base_dir, name, **options) for name in BILLING_LISTS}
+def _listed(spark, base_dir, store: str | None = None, **window) -> dict[str, DataFrame]:
+    """All reports for listing what they hold: from the small tables published beside them, or from the
+    extract with billing condensed, so that no row is made for each day."""
+    if store:
+        return {name: publishing.published_choices(spark, store, name) for name in REPORTS}
+    return reports(spark, base_dir, **window) | {name: _summed(spark, base_dir, name, **window) for name in BILLING_LISTS}
 
 
 def meta_customers(spark, base_dir, **window) -> DataFrame:
@@ -495,8 +498,9 @@ def meta_locations(spark, base_dir, **window) -> DataFrame:
     return M.meta_locations(r["billing"], r["utilization"], r["item_master"], r["throughput"], r["billing2"])
 
 
-def meta_base_uoms(spark, base_dir, **window) -> DataFrame:
-    return M.meta_base_uoms(_summed(spark, base_dir, "billing2", **window))
+def meta_base_uoms(spark, base_dir, store: str | None = None, **window) -> DataFrame:
+    rows = publishing.published_choices(spark, store, "billing2") if store else _summed(spark, base_dir, "billing2", **window)
+    return M.meta_base_uoms(rows)
 
 
 def customer_search(spark, base_dir, q: str | None = "frozen", **window) -> DataFrame:

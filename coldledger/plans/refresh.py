@@ -4,7 +4,8 @@ Published layout under a *store* folder (on storage every executor can reach)::
 
     store/
       snapshots/<run-id>/<report>/   Parquet, dated reports partitioned by date
-      snapshots/<run-id>/<report>.days/  sums and sketches by day of the billing reports
+      summaries/<run-id>/<report>.days/     sums and sketches by day of the billing reports
+      summaries/<run-id>/<report>.choices/  what filter lists offer: depositors, places, units by date
       pointers/<stamp>-<run-id>      one per publish; the largest name is current. Names the run that
                                      wrote each report, or of a dated report the dates of each run
       log/                           refresh log, one Parquet file per appended run
@@ -21,6 +22,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,14 @@ DEALT_BY_DATE_BYTES = 1 << 30
 
 # Reports with figures by day beside them.
 BILLING_REPORTS = ("billing", "billing2")
+# Columns of each report that filter lists are made from.
+CHOICES = {
+    "billing": ["Customer No", "Customer Name", "Location Code"],
+    "utilization": ["Primary_Customer_No", "Customer_Name", "Code"],
+    "item_master": ["LocationCode"],
+    "throughput": ["Customer_No", "Customer_name", "Location_Code"],
+    "billing2": ["Customer No", "Customer Name", "Location Code", "Base UOM"],
+}
 # So many entry numbers are broadcast at most (8 bytes each).
 MOST_REPEATED = 4_000_000
 
@@ -170,21 +180,42 @@ def write_snapshot(store: str, reports: dict[str, DataFrame], run_id: str) -> No
     for name, df in reports.items():
         path = f"{snapshot_dir(store, run_id)}/{name}"
         write_report(df, path, name)
+        written = df.sparkSession.read.schema(REPORTS[name].schema).parquet(path)
+        choices(written, name).coalesce(1).write.mode("overwrite").parquet(_summary_path(store, run_id, name, "choices"))
         if name in BILLING_REPORTS:
-            written = df.sparkSession.read.schema(REPORTS[name].schema).parquet(path)
-            day_figures(written).coalesce(1).write.mode("overwrite").parquet(f"{path}.days")
+            day_figures(written).coalesce(1).write.mode("overwrite").parquet(_summary_path(store, run_id, name, "days"))
 
 
-def published_days(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """Figures by day of a published billing report, a row a day, to be summed up over any range."""
+def _summary_path(store: str, run_id: str, name: str, kind: str) -> str:
+    return f"{store}/summaries/{run_id}/{name}.{kind}"
+
+
+def choices(report: DataFrame, name: str) -> DataFrame:
+    """The columns of a report that filter lists are made from, each combination once a date."""
+    date_col = REPORTS[name].date_col
+    return report.select(*([date_col] if date_col else []), *[F.col(f"`{c}`") for c in CHOICES[name]]).distinct()
+
+
+def _summary(spark: SparkSession, store: str, name: str, kind: str, empty: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A small table that was written along with a published report, for the dates that are published."""
     pointer = read_pointer(spark, store)
     if pointer is None or name not in pointer["reports"]:
         raise FileNotFoundError(f"{name} is not published in {store}")
-    held = pointer["reports"][name]
+    held, day = pointer["reports"][name], F.col(REPORTS[name].date_col or "none").cast("string")
     runs = {held: None} if isinstance(held, str) else held
-    parts = [spark.read.parquet(f"{snapshot_dir(store, run)}/{name}.days") for run in runs]
-    parts = [part if days is None else part.where(F.col("Date").cast("string").isin(days)) for part, days in zip(parts, runs.values(), strict=True)]
-    return reduce(DataFrame.union, parts) if parts else day_figures(spark.createDataFrame([], REPORTS[name].schema))
+    parts = [spark.read.parquet(_summary_path(store, run, name, kind)) for run in runs]
+    parts = [part if days is None else part.where(day.isin(days)) for part, days in zip(parts, runs.values(), strict=True)]
+    return reduce(DataFrame.union, parts) if parts else empty(spark.createDataFrame([], REPORTS[name].schema))
+
+
+def published_days(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """Figures by day of a published billing report, a row a day, to be summed up over any range."""
+    return _summary(spark, store, name, "days", day_figures)
+
+
+def published_choices(spark: SparkSession, store: str, name: str) -> DataFrame:
+    """What a published report offers filter lists, without reading the report."""
+    return _summary(spark, store, name, "choices", lambda report: choices(report, name))
 
 
 def point_to(spark: SparkSession, store: str, run_id: str, reports: dict[str, str | dict[str, list[str]]]) -> None:

@@ -8,6 +8,7 @@ from conftest import data_dir
 from fixtures import D, standard, ts
 from pyspark.sql import functions as F
 
+from coldledger import jobs
 from coldledger.plans.incremental import incremental_refresh
 from coldledger.plans.params import ReportWindow, rolling_window
 from coldledger.plans.refresh import build_reports, nightly_refresh, publish, read_log, read_pointer, read_published
@@ -61,6 +62,10 @@ def test_late_entries_rewrite_only_what_they_change(spark, tmp_path, billing_day
     again = changes(incremental_refresh(spark, x.df, store, windows[2]))
     assert {change for _, change in again.values()} == {"unchanged"}
     assert os.listdir(f"{store}/snapshots/{read_pointer(spark, store)['run']}") == ["item_master"]
+    for job in (jobs.meta_customers, jobs.meta_locations, jobs.meta_base_uoms, jobs.customer_search):
+        offered = job(spark, None, store=store)
+        assert offered.collect() == job(spark, x.df, date_from="2026-01-02", date_to="2026-01-07").collect() or billing_days
+        assert all(".choices/" in name for name in offered.inputFiles()) and (job is jobs.customer_search or offered.count())
     x.add("depositors", ("C3", "New"))  # a changed lookup table may touch any date
     x.rows["depositors"][0] = ("C1", "Acme Foods Ltd")
     x.rows["ledger_entries"].pop(0)  # and so may an entry that goes away
