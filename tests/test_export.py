@@ -6,6 +6,7 @@ import io
 import os
 from decimal import Decimal
 
+import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
@@ -72,7 +73,17 @@ def test_empty_export_is_only_the_mark(spark, tmp_path):
     assert os.path.getsize(path) == 3
 
 
-def test_storage_that_joins_files_gives_the_same_bytes(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def many_parts(spark):
+    """Small results are written as several files."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_storage_that_joins_files_gives_the_same_bytes(spark, tmp_path, monkeypatch, many_parts):
     report = spark.range(0, 500, numPartitions=5).select("id", F.lit("é,").alias("text"))
     lines = csv_lines(spark, report, [F.col("id").desc()]).repartition(4)
     copied = write_csv_file(spark, lines, str(tmp_path / "copied.csv"))
@@ -80,6 +91,7 @@ def test_storage_that_joins_files_gives_the_same_bytes(spark, tmp_path, monkeypa
     def join(spark, fs, parts):
         """Stands in for storage that appends files to the first one."""
         names = [p.toUri().getPath() for p in parts]
+        assert len(names) > 1
         whole = b"".join(open(name, "rb").read() for name in names)
         with open(names[0], "wb") as first:
             first.write(whole)
