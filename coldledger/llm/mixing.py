@@ -1,8 +1,8 @@
 """Mix sources to target weights by Pareto order sampling.
 
 A source that should supply ``r`` times its words gives every document ``floor(r)`` certain
-copies. The rest is a fixed-size sample: documents are ranked by their random odds divided
-by the odds of inclusion, and the first ones fill the source's remaining words.
+copies. The rest is a fixed-size sample of unequal probabilities: documents are ranked by their
+random odds divided by their odds of inclusion, and the first ones fill the source's remaining words.
 """
 
 from __future__ import annotations
@@ -27,6 +27,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def by_length(size: Column) -> Column:
+    """Odds that grow with each doubling of a text: long ones are scarce and show how texts hang together."""
+    return F.log2(size + 2)
+
+
 def source_key(source: Column) -> Column:
     """A join key that never is null: null is a source of its own."""
     return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
@@ -45,7 +50,7 @@ def cyclic_weights(docs: DataFrame, source_col: str, cycle: Sequence[float]) ->
 def source_targets(sizes: DataFrame, max_repeat: float) -> DataFrame:
     """Share all words by weight; no source gets over ``max_repeat`` times its own.
 
-    ``sizes`` has a row for each source: source_key, source_size, weight. Sources are sorted by
+    ``sizes`` has a row for each source: source_key, source_size, weight, _scale. Sources are sorted by
     the level at which they are full, so running sums give the level that uses up every word.
     """
     by_level = Window.orderBy("_full_at", "source_key")
@@ -63,7 +68,7 @@ def source_targets(sizes: DataFrame, max_repeat: float) -> DataFrame:
         .withColumn("_first", F.when(F.col("_level") <= F.col("_full_at"), F.struct("_full_at", "source_key", "_level")))
         .withColumn("_level", F.min("_first").over(everything)["_level"])
         .withColumn("target", F.least("_full", F.coalesce(F.col("weight") * F.col("_level"), F.col("_full"))))
-        .select("source_key", "source_size", "target")
+        .select("source_key", "source_size", "target", "_scale")
     )
 
 
@@ -83,7 +88,7 @@ def _sample(rows: DataFrame, plan: DataFrame, side: Callable[[DataFrame], DataFr
     within = Window.partitionBy("source_key").orderBy("_rank").rangeBetween(Window.unboundedPreceding, 0)
     for i in range(PASSES):
         plan = plan.withColumn(f"_most{i}", F.lit(float("inf")) if i == 0 else F.col("_gap"))
-        left = _ranked(rows.join(side(plan), "source_key").where(F.col("_share") > 0))
+        left = _ranked(rows.join(side(plan), "source_key").where((F.col("_share") > 0) & F.col("_odds").isNotNull()))
         left = left.where((F.col("_size") <= F.col(f"_most{i}")) & ~_picked(i))
         bands = (
             left.groupBy("source_key", "_band").agg(F.sum("_size").alias("_sum"), F.first("_gap").alias("_gap"))
@@ -112,12 +117,14 @@ def _sample(rows: DataFrame, plan: DataFrame, side: Callable[[DataFrame], DataFr
 
 
 def _ranked(rows: DataFrame) -> DataFrame:
-    """Pareto ranks: random odds over the odds of being included."""
-    odds = F.col("_draw") / (1 - F.col("_draw"))
-    share = F.least(F.greatest(F.col("_share"), F.lit(1e-12)), F.lit(1 - 1e-12))
-    return rows.withColumn("_band", F.floor(F.col("_draw") * BANDS).cast("int")).withColumn(
-        "_rank", odds * (1 - share) / share
-    )
+    """Pareto ranks: random odds over odds of inclusion.
+
+    What makes the chances of a source add up to its share is one factor for all its documents.
+    The order doesn't depend on it, so only the documents' own odds are divided out.
+    """
+    rank = F.col("_odds") * F.col("_scale")
+    band = F.when(rank.isNotNull(), F.least(F.floor(BANDS * (1 - 1 / (1 + rank))).cast("int"), F.lit(BANDS - 1)))
+    return rows.withColumn("_rank", rank).withColumn("_band", band)
 
 
 def mix_sources(
@@ -128,22 +135,29 @@ def mix_sources(
     source_col: str = "source",
     max_repeat: float = 3.0,
     seed: int = 17,
+    prefer: Column | None = None,
 ) -> DataFrame:
     """Add ``size``, ``source_size``, ``target`` and ``copies`` to ``docs``; such columns are replaced.
 
     ``weights`` has a row for each source (source, weight); sources without a positive weight
-    supply nothing. ``copies`` says how often the mix holds the document. Draws depend on the
+    supply nothing. ``copies`` says how often the mix holds the document. Beyond the copies that
+    all documents of a source get, a document's odds of one more grow with ``prefer``; where that is
+    null or not above 0 there is none, and without it all odds are equal. Draws depend on the
     seed and the id, so reruns agree, and rows that repeat an id are taken together. Documents
     stay where they are: only ids, sizes and a row for each source are shuffled.
     """
     draw = unit_draw(F.lit(seed), F.col(id_col))
-    rows = saved(docs.select(source_key(F.col(source_col)).alias("source_key"), size.alias("_size"), draw.alias("_draw")))
-    sizes = rows.groupBy("source_key").agg(F.sum("_size").alias("source_size")).join(
-        weights.select(source_key(F.col("source")).alias("source_key"), "weight"), "source_key"
-    )
+    liking = F.lit(1.0) if prefer is None else prefer.cast("double")
+    liking = F.when((liking > 0) & (liking < float("inf")), liking)
+    drawn = (source_key(F.col(source_col)).alias("source_key"), size.alias("_size"), (draw / (1 - draw) / liking).alias("_odds"))
+    rows = saved(docs.select(*drawn, liking.alias("_liking")))
+    # Ranks are scaled by a power of two, which changes no digit of them, to fill the bands evenly.
+    scale = F.pow(F.lit(2.0), F.round(F.log2(F.avg("_liking"))))
+    sizes = rows.groupBy("source_key").agg(F.sum("_size").alias("source_size"), F.coalesce(scale, F.lit(1.0)).alias("_scale"))
+    weighted = sizes.join(weights.select(source_key(F.col("source")).alias("source_key"), "weight"), "source_key")
     ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     plan = saved(
-        source_targets(sizes, max_repeat)
+        source_targets(weighted, max_repeat)
         .withColumn("_whole", F.floor(ratio + 1e-9).cast("int"))
         .withColumn("_share", F.greatest(ratio - F.col("_whole"), F.lit(0.0)))
         .withColumn("_gap", F.col("_share") * F.col("source_size"))
@@ -151,7 +165,7 @@ def mix_sources(
     side = F.broadcast if plan.count() <= BROADCAST_ROWS else (lambda df: df)
     plan = _sample(rows, plan, side)
     own = [c for c in docs.columns if c not in ("size", "source_size", "target", "copies")]
-    placed = docs.select(*own, size.alias("_size"), draw.alias("_draw"), source_key(F.col(source_col)).alias("source_key"))
+    placed = docs.select(*own, *drawn)
     copies = F.col("_whole") + F.when((F.col("_share") > 0) & _picked(PASSES), 1).otherwise(0)
     return _ranked(placed.join(side(plan), "source_key", "left")).select(
         *own,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coldledger.llm.backoff_scoring import score_documents
 from coldledger.llm.decontamination import find_items
 from coldledger.llm.language_id import fit_languages, identify_languages
-from coldledger.llm.mixing import cyclic_weights, mix_sources, word_count
+from coldledger.llm.mixing import by_length, cyclic_weights, mix_sources, word_count
 from coldledger.llm.partition_search import search
 from coldledger.llm.repeat_removal import remove_repeats
 from coldledger.llm.secret_scan import PATTERN_KINDS, of_kinds, scan_secrets, spans_text
@@ -40,7 +40,8 @@ FOLDS = 5
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources at their target weights takes from each document."""
     docs = table(spark, folder, "documents")
-    mixed = mix_sources(docs, word_count(F.col("text")), cyclic_weights(docs, "source", SOURCE_WEIGHTS))
+    size = word_count(F.col("text"))
+    mixed = mix_sources(docs, size, cyclic_weights(docs, "source", SOURCE_WEIGHTS), prefer=by_length(size))
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "copies"
     )

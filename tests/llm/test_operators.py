@@ -12,11 +12,12 @@ from llm.conftest import ODD
 from coldledger.llm.backoff_scoring import score_documents
 from coldledger.llm.decontamination import find_items
 from coldledger.llm.language_id import fit_languages, identify_languages
-from coldledger.llm.mixing import cyclic_weights, mix_sources, repeated, word_count
+from coldledger.llm.mixing import PASSES, by_length, cyclic_weights, mix_sources, repeated, word_count
 from coldledger.llm.partition_search import search
 from coldledger.llm.repeat_removal import remove_repeats
 from coldledger.llm.sharding import assign_shards, number_slots
 from coldledger.llm.simhash_dedup import drop_near_duplicates, near_duplicates
+from coldledger.llm.tables import unit_draw
 
 
 def without_repeats(texts):
@@ -100,6 +101,35 @@ def test_mix(make, prose):
     assert repeated(mixed).count() == sum(r["copies"] for r in rows)
 
 
+def test_mix_takes_documents_in_the_order_of_their_ranks(make, prose):
+    docs = make([*ODD, *[prose(3 + i * 7 % 90) for i in range(500)]])
+    size, seed = word_count(F.col("text")), 5
+    odds = F.when(F.col("doc_id") % 50 != 0, by_length(size))
+    mixed = mix_sources(docs, size, cyclic_weights(docs, "source", (1, 2, 3)), seed=seed, prefer=odds)
+    rows = mixed.withColumns({"draw": unit_draw(F.lit(seed), F.col("doc_id")), "odds": odds}).collect()
+    for source in ("a", "b", None):
+        own = [r for r in rows if r["source"] == source]
+        whole, taken = int(own[0]["target"] / own[0]["source_size"] + 1e-9), set()
+        gap = own[0]["target"] - whole * own[0]["source_size"]
+        ranked = sorted((r["draw"] / (1 - r["draw"]) / r["odds"], r["doc_id"], r["size"]) for r in own if r["odds"])
+        for k in range(PASSES):
+            most = gap if k else math.inf
+            for _, i, words in [r for r in ranked if r[1] not in taken and r[2] <= most]:
+                if words > gap:
+                    break
+                taken.add(i)
+                gap -= words
+        assert {r["doc_id"]: r["copies"] for r in own} == {r["doc_id"]: whole + (r["doc_id"] in taken) for r in own}
+
+
+def test_preferred_documents_are_taken_more_often(make, prose):
+    docs = make([prose(20) for _ in range(2000)], sources=("a", "b"))
+    liked = F.when(F.col("doc_id") % 4 < 2, 9.0).otherwise(1.0)
+    rows = mix_sources(docs, word_count(F.col("text")), cyclic_weights(docs, "source", (1, 3)), prefer=liked).collect()
+    extra = Counter(r["doc_id"] % 4 < 2 for r in rows if r["source"] == "a" and r["copies"])
+    assert 2.2 < extra[True] / extra[False] < 4.5  # odds 3 and 1/3 take three in four and one in four
+
+
 def test_shards(spark):
     keys = spark.range(3000).select(F.when(F.col("id") > 0, F.col("id")).alias("key"), F.lit("x").alias("slot"))
     for shards in (1, 24, 60):
