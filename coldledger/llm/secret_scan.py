@@ -32,11 +32,15 @@ ESCAPE = re.compile(r"\\+[nr]?")
 JWT = re.compile(r"(?<![\w-])(eyJ[\w-]+)\.(eyJ[\w-]+)\.([\w-]*)", re.ASCII)
 # The shortest private keys (32-byte curves) take over 40 characters in base64.
 BASE64_RUN = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
+# The next line of base64 that was wrapped, with plain or escaped line ends.
+NEXT_LINE = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*([A-Za-z0-9+/]+={0,2})")
 HEX_RUN = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{60,}")
 
 OPENSSH_MAGIC = b"openssh-key-v1\0"
 # DER tags of what private keys are made of.
-INTEGER, OCTETS, SEQUENCE = 0x02, 0x04, 0x30
+INTEGER, OCTETS, IDENTIFIER, SEQUENCE = 0x02, 0x04, 0x06, 0x30
+# Object identifiers of encryption by password begin so (PKCS #5 and PKCS #12).
+BY_PASSWORD = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int>>"
 
@@ -63,12 +67,17 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_der_private_key(data: bytes) -> bool:
-    """A sequence that opens with a version and holds RSA numbers, a wrapped key, or a curve's secret."""
+    """A sequence of a version and RSA numbers, a wrapped key or a curve's secret, or a key under a password."""
     outer = der_items(data)
     if not outer or len(outer) != 1 or outer[0][0] != SEQUENCE:
         return False
     parts = der_items(outer[0][1])
-    if not parts or len(parts) < 2 or parts[0] not in ((INTEGER, b"\0"), (INTEGER, b"\1")):
+    if not parts or len(parts) < 2:
+        return False
+    if parts[0][0] == SEQUENCE:
+        how = der_items(parts[0][1]) or [(0, b"")]
+        return len(parts) == 2 and parts[1][0] == OCTETS and how[0][0] == IDENTIFIER and how[0][1].startswith(BY_PASSWORD)
+    if parts[0] not in ((INTEGER, b"\0"), (INTEGER, b"\1")):
         return False
     tags = [tag for tag, _ in parts]
     if tags[1] == OCTETS:
@@ -92,6 +101,9 @@ def is_openssh_key(data: bytes) -> bool:
 
 
 def is_key(data: bytes) -> bool:
+    """A private key, or a PEM file of one that was itself encoded."""
+    if data.startswith(b"-----BEGIN"):
+        return any(is_key(from_base64(ESCAPE.sub("", m[2]))) for m in PEM.finditer(data.decode("latin-1")))
     return is_openssh_key(data) or is_der_private_key(data)
 
 
@@ -113,6 +125,15 @@ def is_signed_token(header: str, payload: str) -> bool:
     return isinstance(head, dict) and isinstance(head.get("alg"), str) and isinstance(body, dict)
 
 
+def wrapped_ends(text: str, start: int, end: int) -> list[int]:
+    """Where base64 that goes on in lines as long as its first may end: with its last line, or before a shorter one."""
+    ends, full = [end], True
+    while full and (m := NEXT_LINE.match(text, ends[-1])) and len(m[1]) <= end - start:
+        full = len(m[1]) == end - start
+        ends.append(m.end())
+    return ends[:0:-1][:2]
+
+
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     found = [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
@@ -126,13 +147,24 @@ def structural_spans(text: str) -> list[tuple[str, int, int]]:
     inside = [(start, end) for _, start, end in found]
     if "eyJ" in text:
         found += [("jwt", *m.span()) for m in JWT.finditer(text) if is_signed_token(m[1], m[2])]
+    tried = 0  # wrapped lines up to here belong to a block that was looked at from its first line
     for m in BASE64_RUN.finditer(text):
         start, end = m.span()
         if text[start] in "nr" and text[start - 1 : start] == "\\":
             start += 1  # the letter belongs to an escaped line end
-        # Keys open with a DER sequence ("M" in base64) or the OpenSSH magic ("b").
-        if text[start] in "Mb" and is_key(from_base64(text[start:end])) and not any(a <= start < b for a, b in inside):
-            found.append(("key", start, end))
+        if any(a <= start < b for a, b in inside):
+            continue
+        ends = [end]
+        if start >= tried:
+            ends += wrapped_ends(text, start, end)
+            tried = max(ends)
+        # Keys open with a DER sequence ("M" in base64), the OpenSSH magic ("b") or a PEM marker ("L").
+        if text[start] in "MbL":
+            for end in ends:
+                if is_key(from_base64(ESCAPE.sub("", text[start:end]))):
+                    found.append(("key", start, end))
+                    inside.append((start, end))
+                    break
     for m in HEX_RUN.finditer(text):
         if len(m[0]) % 2 == 0 and is_key(bytes.fromhex(m[0])):
             found.append(("key", *m.span()))
