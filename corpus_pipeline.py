@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from coldledger.llm.decontamination import find_items
 from coldledger.llm.language_id import UNKNOWN, fit_languages, identify_languages
-from coldledger.llm.mixing import cyclic_weights, mix_sources, repeated, word_count
+from coldledger.llm.mixing import by_length, cyclic_weights, mix_sources, repeated, word_count
 from coldledger.llm.queries import SHARDS, SOURCE_WEIGHTS
 from coldledger.llm.sharding import assign_shards
 from coldledger.llm.simhash_dedup import drop_near_duplicates
@@ -46,7 +46,8 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or sample documents so that each source supplies its share of the words."""
     weights = cyclic_weights(docs, "source", SOURCE_WEIGHTS)
-    return repeated(mix_sources(docs, word_count(F.col("text")), weights)).select(*docs.columns)
+    size = word_count(F.col("text"))
+    return repeated(mix_sources(docs, size, weights, prefer=by_length(size))).select(*docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
