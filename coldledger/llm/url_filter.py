@@ -23,6 +23,10 @@ SOFT_TERMS = (
 )
 
 
+# Text of a vocabulary that every task can hold as an automaton.
+VOCABULARY_BYTES = 16 << 20
+
+
 @dataclass(frozen=True)
 class Rule:
     """Allow or block a host with its subdomains, below a path that starts with ``path``."""
@@ -47,6 +51,22 @@ def url_path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def read_vocabulary(terms: DataFrame, term_col: str = "term", strict_col: str = "strict") -> tuple[list[str], list[str]]:
+    """Strict and soft terms of a maintained table, for ``judge_urls``.
+
+    Terms are trimmed, lower-cased and counted once; one that is listed as both is strict, null
+    strictness is soft, and empty or null terms are left out. Every task holds the whole
+    vocabulary, so one of over ``VOCABULARY_BYTES`` is refused.
+    """
+    term = F.lower(F.trim(F.col(term_col)))
+    rows = terms.groupBy(term.alias("term")).agg(F.max(F.coalesce(F.col(strict_col), F.lit(False))).alias("strict")).where("term != ''")
+    held = rows.agg(F.coalesce(F.sum(F.octet_length("term")), F.lit(0))).first()[0]
+    if held > VOCABULARY_BYTES:
+        raise ValueError(f"the vocabulary holds {held} bytes of terms; tasks can hold {VOCABULARY_BYTES}")
+    listed = sorted(tuple(r) for r in rows.collect())
+    return [t for t, strict in listed if strict], [t for t, strict in listed if not strict]
+
+
 def term_finder(strict: Iterable[str], soft: Iterable[str]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for term in soft:
