@@ -36,24 +36,28 @@ BALANCE_KEYS = ["item_no", "customer_no", "location_code", "storage_type"]
 
 # Entry numbers of one band of the stored entries: 2 to the power of this.
 BAND_BITS = 20
+# So many rows a batch may have for its entry numbers to be broadcast.
+MOST_SENT = 1_000_000
 
 
 def _write_epoch(df: DataFrame, path: str, *within: str) -> None:
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch", *within).parquet(path))
 
 
-def stored_numbers(spark: SparkSession, path: str, batch: DataFrame, epoch_id: int) -> DataFrame:
-    """Entry numbers that earlier epochs stored, from the bands that ``batch`` touches."""
-    bands = [r[0] for r in batch.select("band").distinct().collect()]  # one number per million entries
+def stored_numbers(spark: SparkSession, path: str, bands: list[int], epoch_id: int) -> DataFrame:
+    """Entry numbers that earlier epochs stored in ``bands``."""
     return spark.read.parquet(path).where((F.col("epoch") < epoch_id) & F.col("band").isin(bands)).select("entry_no")
 
 
-def unseen(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def unseen(batch: DataFrame, stored: DataFrame, few: bool = True) -> DataFrame:
     """Rows of ``batch`` whose entry_no isn't among the ``stored`` ones.
 
-    The batch's numbers go to the stored ones, which are many and stay where they are; the
-    few found there then leave the batch.
+    The numbers of a batch of ``few`` rows go to the stored ones, which are many and stay where they
+    are; the few found there then leave the batch. Those of a large batch would fill the memory of
+    Spark's driver on their way, so both sides are sorted by number instead.
     """
+    if not few:
+        return batch.join(stored.hint("merge"), "entry_no", "left_anti")
     repeats = stored.join(broadcast_if_small(batch.select("entry_no")), "entry_no", "left_semi").distinct()
     return batch.join(repeats, "entry_no", "left_anti")
 
@@ -63,10 +67,13 @@ def _process(spark: SparkSession, store: str, batch: DataFrame, epoch_id: int) -
         F.min_by(F.struct(*[F.col(c) for c in BUSINESS_COLUMNS]), F.col("extracted_at")).alias("_v"),
         F.min("extracted_at").alias("extracted_at"),
     ).select("entry_no", *[F.col(f"_v.{c}").alias(c) for c in BUSINESS_COLUMNS], "extracted_at")
-    firsts = firsts.withColumn("band", F.shiftright("entry_no", BAND_BITS))
+    band = F.shiftright("entry_no", BAND_BITS).alias("band")
+    firsts = firsts.select("*", band)
     entries_path = f"{store}/entries"
     if path_exists(spark, entries_path):
-        firsts = unseen(firsts, stored_numbers(spark, entries_path, firsts, epoch_id))
+        bands = {r["band"]: r["count"] for r in batch.groupBy(band).count().collect()}  # a row per million entry numbers
+        stored = stored_numbers(spark, entries_path, list(bands), epoch_id)
+        firsts = unseen(firsts, stored, sum(bands.values()) <= MOST_SENT)
     new = firsts.withColumn("reason", rejection_reason()).withColumn("epoch", F.lit(epoch_id))
     _write_epoch(new, entries_path, "band")
 

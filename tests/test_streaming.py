@@ -70,3 +70,11 @@ def test_stored_history_is_not_shuffled(spark, tmp_path):
     plan = new._jdf.queryExecution().sparkPlan().toString()
     assert "BroadcastHashJoin [entry_no" in plan and "LeftSemi" in plan
     assert sorted(r[0] for r in new.collect()) == list(range(100_000, 100_010))
+
+
+def test_large_batches_are_not_broadcast(spark, tmp_path):
+    spark.range(100_000).select(F.col("id").alias("entry_no")).write.parquet(str(tmp_path / "stored"))
+    spark.range(99_990, 100_010).select(F.col("id").alias("entry_no")).write.parquet(str(tmp_path / "batch"))
+    new = unseen(spark.read.parquet(str(tmp_path / "batch")), spark.read.parquet(str(tmp_path / "stored")), few=False)
+    assert "Broadcast" not in new._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(r[0] for r in new.collect()) == list(range(100_000, 100_010))
