@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from coldledger.operators import reports as R
 from coldledger.plans.ingest import first_copies
 from coldledger.plans.params import ReportWindow
+from coldledger.streaming import ledger_stream
 from coldledger.streaming.ledger_stream import (run_ledger_stream, stream_balance, stream_ledger,
                                                 stream_throughput, unseen)
 
@@ -78,3 +79,27 @@ def test_large_batches_are_not_broadcast(spark, tmp_path):
     new = unseen(spark.read.parquet(str(tmp_path / "batch")), spark.read.parquet(str(tmp_path / "stored")), few=False)
     assert "Broadcast" not in new._jdf.queryExecution().sparkPlan().toString()
     assert sorted(r[0] for r in new.collect()) == list(range(100_000, 100_010))
+
+
+def _redelivered(spark, tmp_path, monkeypatch):
+    """An entry that comes again with a second night, whose batch counts as large."""
+    monkeypatch.setattr(ledger_stream, "MOST_SENT", 1)
+    x, nights = standard(spark), [dt.date(2026, 1, 1), dt.date(2026, 1, 2)]
+    first, second = (dt.datetime.combine(n, dt.time(2)) for n in nights)
+    no = x.entry("I1", "C1", "L1", "FROZEN", ts("2026-01-01"), 10, pallets=1, extracted=first)
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2026-01-01"), 10, pallets=1, extracted=second, entry_no=no)
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2026-01-02"), 5, pallets=1, extracted=second)
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
+    os.makedirs(landing)
+    _land(x.ledger, landing, nights)
+    sent = []
+    kept = ledger_stream.unseen
+    monkeypatch.setattr(ledger_stream, "unseen", lambda batch, stored, few: sent.append(few) or kept(batch, stored, few))
+    run_ledger_stream(spark, landing, store, max_files_per_trigger=1)
+    assert sent == [False]
+    return store, first, second
+
+
+def test_balance_counts_repeats_once_in_large_batches(spark, tmp_path, monkeypatch):
+    store, _, _ = _redelivered(spark, tmp_path, monkeypatch)
+    assert [(r["balance"], r["entries"]) for r in stream_balance(spark, store).collect()] == [(15, 2)]
