@@ -103,3 +103,8 @@ def _redelivered(spark, tmp_path, monkeypatch):
 def test_balance_counts_repeats_once_in_large_batches(spark, tmp_path, monkeypatch):
     store, _, _ = _redelivered(spark, tmp_path, monkeypatch)
     assert [(r["balance"], r["entries"]) for r in stream_balance(spark, store).collect()] == [(15, 2)]
+
+
+def test_ledger_keeps_first_arrivals_in_large_batches(spark, tmp_path, monkeypatch):
+    store, first, second = _redelivered(spark, tmp_path, monkeypatch)
+    assert sorted((r["quantity"], r["extracted_at"]) for r in stream_ledger(spark, store).collect()) == [(5, second), (10, first)]
