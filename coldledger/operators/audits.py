@@ -95,6 +95,7 @@ def space_reconciliation(utilization: DataFrame, ledger: DataFrame, window: Repo
 
     Whether any item has stock is counted by a sweep: each stretch with stock adds one on its first
     day and takes it off after its last. So a site sees one row a day, however many items it holds.
+    The days of a month are then compared as bits of one number, a row a month.
     """
     keys = ["customer_no", "location_code", "storage_type"]
     d_from, d_to = F.lit(window.date_from), F.lit(window.date_to)
@@ -102,7 +103,9 @@ def space_reconciliation(utilization: DataFrame, ledger: DataFrame, window: Repo
         F.col("primary_customer_no").alias("customer_no"), F.col("code").alias("location_code"), F.col("on_date").alias("day"),
         F.inline(F.array(*[F.struct(F.lit(c).alias("storage_type"), F.col(c.lower()).alias("space")) for c in CHAMBERS])))
     space = used.where(_given("customer_no") & _given("location_code")).groupBy(*keys, "day").agg(F.sum("space").alias("space"))
-    space = space.where("space > 0").select(*keys, "day", F.lit(True).alias("has_space"))
+    bit = F.lit(1).cast("bigint")
+    space = space.where("space > 0").groupBy(F.trunc("day", "month").alias("month"), *keys).agg(
+        F.bit_or(F.call_function("shiftleft", bit, F.dayofmonth("day") - 1)).alias("space"))
 
     held = daily_balances(ledger, PLACE, window.date_to, window.date_from).where("bal > 0").where(
         _given("customer_no") & _given("location_code") & F.col("storage_type").isin(*CHAMBERS))
@@ -115,13 +118,20 @@ def space_reconciliation(utilization: DataFrame, ledger: DataFrame, window: Repo
     counted = by_day.select(
         *keys, "day", F.sum("more").over(place.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("items"),
         F.date_sub(F.lead("day").over(place), 1).alias("last_day"))
-    stock = counted.where("items > 0").select(*keys, F.explode(F.sequence("day", "last_day")).alias("day"), F.lit(True).alias("has_stock"))
-
-    both = space.join(stock, [*keys, "day"], "full")
-    return both.groupBy(F.trunc("day", "month").alias("month"), *keys).agg(
-        F.count("has_space").cast("int").alias("space_days"),
-        F.count("has_stock").cast("int").alias("stock_days"),
-        F.count(F.when(F.col("has_space") & F.col("has_stock"), 1)).cast("int").alias("both_days"),
+    months = F.sequence(F.trunc("day", "month"), F.col("last_day"), F.expr("interval 1 month"))
+    first = F.greatest("day", "month")
+    n_days = F.datediff(F.least("last_day", F.last_day("month")), first) + 1
+    held_days = F.call_function("shiftleft", F.call_function("shiftleft", bit, n_days) - 1, F.dayofmonth(first) - 1)
+    stock = counted.where("items > 0").select("*", F.explode(months).alias("month")).groupBy("month", *keys).agg(
+        F.bit_or(held_days).alias("stock"))
+
+    both = space.join(stock, ["month", *keys], "full")
+    space_days, stock_days = (F.coalesce(c, F.lit(0).cast("bigint")) for c in ("space", "stock"))
+    return both.select(
+        "month", *keys,
+        F.bit_count(space_days).cast("int").alias("space_days"),
+        F.bit_count(stock_days).cast("int").alias("stock_days"),
+        F.bit_count(space_days.bitwiseAND(stock_days)).cast("int").alias("both_days"),
     )
 
 

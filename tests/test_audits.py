@@ -101,6 +101,12 @@ def test_space_reconciliation(spark, given):
     assert {tuple(r)[:4]: list(r)[4:] for r in got} == want and len(got) == len(want) > 0
 
 
+def test_space_and_stock_are_joined_by_month(spark, given):
+    plan = jobs.space_reconciliation(spark, given[0], date_from=START, date_to=END)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join FullOuter" in line]
+    assert len(joins) == 1 and "month" in joins[0] and "day" not in joins[0]
+
+
 def test_billing_coverage(spark, given):
     folder, t = given
     names = {r["customer_no"]: r["name"] for r in t.read("depositors")}
