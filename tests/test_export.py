@@ -11,12 +11,22 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from coldledger import jobs
-from coldledger.functions.text import csv_cell, decimal_text, double_text
+from coldledger.functions.text import csv_cell, csv_value, decimal_text, double_text
 from coldledger.operators import export
 from coldledger.operators.export import csv_lines, number_rows, write_csv_file
 from coldledger.plans.registry import REPORTS, order_columns
 
 
+@pytest.fixture
+def many_parts(spark):
+    """Small results are written as several files."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
 def test_cell_quoting(spark):
     df = spark.createDataFrame([('a"b',), ("x,y",), ("l\nm",), ("c\rd",), (None,), ("",), ("plain",)], "s string")
     got = [r[0] for r in df.select(csv_cell(F.col("s"))).collect()]
@@ -34,6 +44,11 @@ def test_number_text(spark):
                    "0.0000000003333333333333333", "-0.0000000015", "0", "125000000000000000000", "123.0625"]
 
 
+def test_whole_numbers_keep_their_zeros(spark):
+    rows = spark.sql("SELECT CAST(100 AS DECIMAL(10,0)) AS a, CAST(100 AS DECIMAL(10,2)) AS b, 100D AS c, 0D AS d, DOUBLE('NaN') AS e")
+    assert list(rows.select(*[csv_value(F.col(f.name), f.dataType) for f in rows.schema]).first()) == ["100", "100", "100", "0", "NaN"]
+
+
 def test_numbering_is_consecutive_across_partitions(spark):
     df = spark.range(0, 5000, numPartitions=7).select((F.col("id") * 7919 % 5000).alias("v"))
     out = number_rows(df, [F.col("v").desc()], name="n").collect()
@@ -41,6 +56,19 @@ def test_numbering_is_consecutive_across_partitions(spark):
     assert all(r["v"] == 5000 - r["n"] for r in out)
 
 
+def test_lines_are_sorted_once_and_stored_without_the_cells(spark, tmp_path, monkeypatch, many_parts):
+    stored = []
+    kept = export._in_order
+    monkeypatch.setattr(export, "_in_order", lambda *given: stored.append(kept(*given)) or stored[-1])
+    # Made-up texts with line breaks, which stay inside their cells.
+    report = spark.range(0, 300, numPartitions=6).select("id", F.concat(F.lit("a\r\n"), F.col("id") % 7).alias("text"))
+    lines = export.export_report(spark, report, [F.col("id").desc()], str(tmp_path / "report.csv"))
+    assert [frame.columns for frame in stored] == [["line", "_at"]] and stored[0].rdd.getNumPartitions() > 1
+    want = ["id,text", *[f'{i},"a\r\n{i % 7}"' for i in range(299, -1, -1)]]
+    assert [tuple(r) for r in lines.orderBy("line_no").collect()] == list(enumerate(want))
+    assert open(tmp_path / "report.csv", "rb").read().decode("utf-8-sig") == "".join(f"{line}\r\n" for line in want)
+
+
 def test_throughput_csv_round_trips(spark, tmp_path):
     folder = data_dir("sf0.001")
     report = jobs.throughput_report(spark, folder)
@@ -73,16 +101,6 @@ def test_empty_export_is_only_the_mark(spark, tmp_path):
     assert os.path.getsize(path) == 3
 
 
-@pytest.fixture
-def many_parts(spark):
-    """Small results are written as several files."""
-    name = "spark.sql.adaptive.coalescePartitions.enabled"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "false")
-    yield
-    spark.conf.set(name, before)
-
-
 def test_storage_that_joins_files_gives_the_same_bytes(spark, tmp_path, monkeypatch, many_parts):
     report = spark.range(0, 500, numPartitions=5).select("id", F.lit("é,").alias("text"))
     lines = csv_lines(spark, report, [F.col("id").desc()]).repartition(4)
