@@ -181,9 +181,10 @@ def write_snapshot(store: str, reports: dict[str, DataFrame], run_id: str) -> No
         path = f"{snapshot_dir(store, run_id)}/{name}"
         write_report(df, path, name)
         written = df.sparkSession.read.schema(REPORTS[name].schema).parquet(path)
-        choices(written, name).coalesce(1).write.mode("overwrite").parquet(_summary_path(store, run_id, name, "choices"))
+        # Neither table is squeezed into one file: a single task would have to read all that leads up to it.
+        choices(written, name).write.mode("overwrite").parquet(_summary_path(store, run_id, name, "choices"))
         if name in BILLING_REPORTS:
-            day_figures(written).coalesce(1).write.mode("overwrite").parquet(_summary_path(store, run_id, name, "days"))
+            day_figures(written).write.mode("overwrite").parquet(_summary_path(store, run_id, name, "days"))
 
 
 def _summary_path(store: str, run_id: str, name: str, kind: str) -> str:

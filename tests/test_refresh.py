@@ -123,3 +123,15 @@ def test_clean_ledger_holds_first_copies(spark, tmp_path, size):
         assert sorted(map(repr, clean.collect())) == want
     plan = unique_by_repeats(ledger, ledger.columns, ledger.select("entry_no").limit(5))._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftAnti" in plan
+
+
+def test_choices_are_not_gathered_in_one_task(spark, tmp_path):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")  # else a table as small as this one fits in one file
+    try:
+        run = publish(spark, str(tmp_path), {"throughput": jobs.throughput_report(spark, data_dir("sf0.001"))})
+    finally:
+        spark.conf.set(name, before)
+    files = os.listdir(refresh._summary_path(str(tmp_path), run, "throughput", "choices"))
+    assert sum(f.endswith(".parquet") for f in files) > 1
