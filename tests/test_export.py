@@ -69,6 +69,16 @@ def test_lines_are_sorted_once_and_stored_without_the_cells(spark, tmp_path, mon
     assert open(tmp_path / "report.csv", "rb").read().decode("utf-8-sig") == "".join(f"{line}\r\n" for line in want)
 
 
+def test_gu_export_stores_only_lines(spark, monkeypatch):
+    stored, frame = [], type(spark.range(1))
+    kept = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda rows, eager=True: stored.append(rows.columns) or kept(rows, eager))
+    folder = data_dir("sf0.001")
+    lines = jobs.billing_gu_csv(spark, folder)
+    assert stored == [["line", "_at"]]
+    assert lines.count() == jobs.billing_gu_report(spark, folder).count() + 1
+
+
 def test_throughput_csv_round_trips(spark, tmp_path):
     folder = data_dir("sf0.001")
     report = jobs.throughput_report(spark, folder)
