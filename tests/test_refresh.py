@@ -135,3 +135,16 @@ def test_choices_are_not_gathered_in_one_task(spark, tmp_path):
         spark.conf.set(name, before)
     files = os.listdir(refresh._summary_path(str(tmp_path), run, "throughput", "choices"))
     assert sum(f.endswith(".parquet") for f in files) > 1
+
+
+def test_published_throughput_lists_its_choices_from_several_tasks(spark, tmp_path):
+    name, folder, store = "spark.sql.adaptive.coalescePartitions.enabled", data_dir("sf0.001"), str(tmp_path)
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        rows = jobs.publish_throughput(spark, folder, store)
+    finally:
+        spark.conf.set(name, before)
+    listed = refresh.published_choices(spark, store, "throughput")
+    assert len(listed.inputFiles()) > 1
+    assert sorted(map(str, listed.collect())) == sorted(map(str, refresh.choices(rows, "throughput").collect()))
