@@ -43,6 +43,9 @@ def balance_invariants(report: DataFrame, entries: DataFrame) -> DataFrame:
         "StorageType",
         F.col("TxnDay").alias("Date"),
     ).agg(F.sum("quantity").alias("net"))
+    # The report's rows come dealt by combo over the shuffle width. With the few daily sums dealt
+    # the same way, the union keeps that layout and the many daily rows aren't shuffled again.
+    moves = moves.repartition(int(report.sparkSession.conf.get("spark.sql.shuffle.partitions")), *combo)
     amount = moves.schema["net"].dataType
     nothing = [F.lit(None).cast("decimal(38,4)").alias(c) for c in ("Opening", "In Quantity", "Out Quantity", "Closing")]
     tagged = moves.select(*combo, "Date", "net", F.lit(0).alias("kind"), *nothing).unionByName(

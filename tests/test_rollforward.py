@@ -4,9 +4,11 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from conftest import data_dir
 from fixtures import standard, ts
 from pyspark.sql import functions as F
 
+from coldledger import jobs
 from coldledger.operators import ledger as L
 from coldledger.operators import reports as R
 from coldledger.plans.params import ReportWindow
@@ -212,3 +214,11 @@ def test_collation_matches_codes_ignoring_case_and_trailing_blanks(spark):
     assert billing(x).count() == 0
     loose = R.billing_report(x.ledger, x.items, x.depositors, x.units, x.lists, W, collation="UTF8_LCASE_RTRIM")
     assert [r["In Quantity"] for r in loose.collect()] == [6]
+
+
+def test_invariants_do_not_shuffle_daily_rows(spark):
+    plan = jobs.balance_invariant_check(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    union = next(i for i, line in enumerate(lines) if "- Union" in line)
+    window = max(i for i, line in enumerate(lines[:union]) if "Window [" in line)
+    assert not [line for line in lines[window:union] if "Exchange" in line]
