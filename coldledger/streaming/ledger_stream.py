@@ -10,9 +10,8 @@ which writes three outputs keyed by the micro-batch (epoch) id:
 
 An entry counts once, at its first arrival: a micro-batch keeps each entry's
 earliest copy and drops entries already stored by earlier epochs (a left anti join
-against the stored entry numbers; the new batch is the small side). Entries are stored by
-bands of their number, which rises with time, so a batch only reads the bands it touches,
-not the whole history. Each epoch's
+against the stored entry numbers). Entries are stored by bands of their number, which
+rises with time, so a batch only reads the bands it touches, not the whole history. Each epoch's
 outputs are written with dynamic partition overwrite, so a micro-batch that is
 replayed after a failure replaces its own partial output; together with the
 stream checkpoint this gives exactly-once results. Readers sum the per-epoch
