@@ -60,6 +60,7 @@ def billing_report(
     deduplicated: bool = False,
     raw_between: bool = False,
     collation: str | None = None,
+    stretches: bool = False,
 ) -> DataFrame:
     """Daily opening / in / out / closing stock per billed combo, with unit conversions.
 
@@ -68,7 +69,8 @@ def billing_report(
     report uses pallets only; the GU variant pallets, billing kilograms and cases.
     Set ``deduplicated`` when ``ledger`` already holds each entry once; see
     :func:`coldledger.operators.ledger.qualifying_entries` for ``raw_between`` and
-    ``collation``.
+    ``collation``. With ``stretches`` the days of a month that differ in nothing else are one row,
+    listed in its ``Dates``.
     """
     entries = L.qualifying_entries(ledger, items, lists, list_name, window.date_to, deduplicated, raw_between,
                                    collation)
@@ -86,7 +88,10 @@ def billing_report(
         seg = lookup(seg, cust_dim, "CustomerNo", "left")
         return lookup(seg, factors, "ItemNo", "left")
 
-    rows = L.roll_forward(entries, window, all_days=False, enrich=enrich)
+    if stretches:
+        rows, date = L.roll_stretches(entries, window, enrich), F.col("TxnDates").alias("Dates")
+    else:
+        rows, date = L.roll_forward(entries, window, all_days=False, enrich=enrich), F.col("TxnDate").alias("Date")
     conv_cols = []
     for i, (_code, conv_name, op_name, in_name, out_name, cl_name) in enumerate(uom_columns):
         f = F.col(f"_f{i}")
@@ -98,7 +103,7 @@ def billing_report(
             per_unit(F.col("Closing"), f).alias(cl_name),
         ]
     return rows.select(
-        F.col("TxnDate").alias("Date"),
+        date,
         F.col("ItemNo").alias("Item_No"),
         F.col("`Item Name`"),
         F.col("`Base UOM`"),
@@ -189,11 +194,11 @@ def daily_totals(condensed: DataFrame, window: ReportWindow) -> DataFrame:
     ).orderBy("txn_date")
 
 
-def billing_gu_report(ledger, items, depositors, units, lists, window, deduplicated=False) -> DataFrame:
+def billing_gu_report(ledger, items, depositors, units, lists, window, deduplicated=False, stretches=False) -> DataFrame:
     """Billing report for the GU allow-list with pallet, billing-kg and case conversions."""
     return billing_report(
         ledger, items, depositors, units, lists, window,
-        list_name=BILLING_GU_CUSTOMERS, uom_columns=BILLING_GU_UOM_COLUMNS, deduplicated=deduplicated,
+        list_name=BILLING_GU_CUSTOMERS, uom_columns=BILLING_GU_UOM_COLUMNS, deduplicated=deduplicated, stretches=stretches,
     )
 
 

@@ -88,6 +88,50 @@ def day_figures(report: DataFrame) -> DataFrame:
     )
 
 
+def on_each_day(stretches: DataFrame, *columns: str) -> DataFrame:
+    """Each combination of ``columns`` once for every date it is billed on.
+
+    ``stretches`` list the days of one month in ``Dates``. They are united as bits of a number, so
+    what is shuffled is a row a month.
+    """
+    first, n, bit = F.element_at("Dates", 1), F.size("Dates"), F.lit(1).cast("bigint")
+
+    def shifted(what, by):
+        return F.call_function("shiftleft", what, by)
+
+    unbroken = shifted(shifted(bit, n) - 1, F.dayofmonth(first) - 1)
+    broken = F.aggregate("Dates", F.lit(0).cast("bigint"), lambda bits, d: bits.bitwiseOR(shifted(bit, F.dayofmonth(d) - 1)))
+    bits = F.when(F.datediff(F.element_at("Dates", -1), first) + 1 == n, unbroken).otherwise(broken)
+    months = stretches.groupBy(F.trunc(first, "month").alias("_month"), *[_c(c) for c in columns]).agg(F.bit_or(bits).alias("_bits"))
+    days = F.filter(F.sequence("_month", F.last_day("_month")), lambda d: F.col("_bits").bitwiseAND(shifted(bit, F.dayofmonth(d) - 1)) != 0)
+    return months.select(F.explode(days).alias("Date"), *[_c(c) for c in columns])
+
+
+def day_figures_of_stretches(stretches: DataFrame) -> DataFrame:
+    """As :func:`day_figures`, for a billing report whose rows list their days in ``Dates``.
+
+    Amounts are added up for each set of days first, of which a month has few, and then by day.
+    """
+    amounts = {"in_qty": "In Quantity", "out_qty": "Out Quantity", "closing": "Closing"}
+    sets = stretches.groupBy("Dates").agg(*[F.sum(_c(c)).cast(SUM38).alias(name) for name, c in amounts.items()])
+    days = sets.select(F.explode("Dates").alias("Date"), *amounts).groupBy("Date").agg(
+        *[F.sum(name).cast(SUM38).alias(name) for name in amounts])
+    for name, c in _SKETCHES.items():
+        found = on_each_day(stretches, c).groupBy("Date").agg(F.hll_sketch_agg(_c(c), SKETCH_LOG_SIZE).alias(name))
+        days = days.join(found, "Date")
+    return days
+
+
+def added_up(stretches: DataFrame) -> DataFrame:
+    """Rows that list their days in ``Dates``, with movement and stock summed over these days.
+
+    What only sums rows or lists distinct values gives the same over them as over a row for each day.
+    """
+    n = F.size("Dates").cast("decimal(4,0)")
+    amounts = {c: (_c(c) * n).cast(SUM38) for c in ("In Quantity", "Out Quantity", "Closing")}
+    return stretches.withColumns(amounts).drop("Dates")
+
+
 def totals_of_days(days: DataFrame, *by) -> DataFrame:
     """As :func:`billing_totals_approx` over any set of :func:`day_figures`, one row for each ``by``."""
     return days.groupBy(*by).agg(

@@ -4,6 +4,7 @@ Published layout under a *store* folder (on storage every executor can reach)::
 
     store/
       snapshots/<run-id>/<report>/   Parquet, dated reports partitioned by date
+      snapshots/<run-id>/<report>.stretches/  a billing report with the days of equal figures in one row
       summaries/<run-id>/<report>.days/     sums and sketches by day of the billing reports
       summaries/<run-id>/<report>.choices/  what filter lists offer: depositors, places, units by date
       pointers/<stamp>-<run-id>      one per publish; the largest name is current. Names the run that
@@ -27,11 +28,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from coldledger.operators import ledger as L
 from coldledger.operators import reports as R
 from coldledger.operators.joins import input_bytes
-from coldledger.operators.summaries import day_figures
+from coldledger.operators.summaries import day_figures, day_figures_of_stretches, on_each_day
 from coldledger.plans.params import ReportWindow
 from coldledger.plans.registry import REFRESH_LOG, REPORT_NAMES, REPORTS, conform
 from coldledger.sources.tables import Extract
@@ -163,14 +165,53 @@ def read_published(spark: SparkSession, store: str, name: str, run_id: str | Non
 
 def _written(spark: SparkSession, store: str, name: str, run_id: str | dict[str, list[str]]) -> DataFrame:
     """What one run wrote of a report, or the dates named for each of several runs."""
-    # With its schema given, a dated report without rows, hence without files, can be read too.
     spec = REPORTS[name]
     if isinstance(run_id, str):
-        return conform(spark.read.schema(spec.schema).parquet(f"{snapshot_dir(store, run_id)}/{name}"), spec.schema)
-    parts = [_written(spark, store, name, run).where(F.col(spec.date_col).cast("string").isin(days)) for run, days in run_id.items()]
+        return _a_row_a_day(_as_stored(spark, store, name, run_id), name)
+    parts = [_a_row_a_day(on_days(_as_stored(spark, store, name, run), name, days), name) for run, days in run_id.items()]
     return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], spec.schema)
 
 
+def _a_row_a_day(rows: DataFrame, name: str) -> DataFrame:
+    return conform(rows.withColumn("Date", F.explode("Dates")), REPORTS[name].schema) if "Dates" in rows.columns else rows
+
+
+def _as_stored(spark: SparkSession, store: str, name: str, run_id: str) -> DataFrame:
+    """What one run wrote of a report, in the form it wrote: a row for each day, or with ``Dates``."""
+    # With its schema given, a dated report without rows, hence without files, can be read too.
+    path, schema = f"{snapshot_dir(store, run_id)}/{name}", REPORTS[name].schema
+    if name in BILLING_REPORTS and path_exists(spark, f"{path}.stretches"):
+        path, schema = f"{path}.stretches", stretched_schema(name)
+    return conform(spark.read.schema(schema).parquet(path), schema)
+
+
+def stretched_schema(name: str) -> T.StructType:
+    """The columns of a billing report with ``Dates`` in place of the date."""
+    fields = [f for f in REPORTS[name].schema.fields if f.name != REPORTS[name].date_col]
+    return T.StructType([T.StructField("Dates", T.ArrayType(T.DateType())), *fields])
+
+
+def on_days(rows: DataFrame, name: str, days: list[str]) -> DataFrame:
+    """The part of a dated report, in either form, that lies on ``days``."""
+    if "Dates" not in rows.columns:
+        return rows.where(F.col(REPORTS[name].date_col).isin([dt.date.fromisoformat(d) for d in days]))
+    held = F.filter("Dates", lambda d: d.isin([dt.date.fromisoformat(day) for day in days]))
+    return rows.withColumn("Dates", held).where(F.size("Dates") > 0)
+
+
+def read_stretches(spark: SparkSession, store: str, name: str, run_id: str | dict[str, list[str]] | None = None) -> DataFrame:
+    """A billing report as published, or as written by a run (by several, for the dates named), with ``Dates`` for the date."""
+    if run_id is None:
+        run_id = read_pointer(spark, store)["reports"][name]
+    runs = {run_id: None} if isinstance(run_id, str) else run_id
+    schema, parts = stretched_schema(name), []
+    for run, days in runs.items():
+        rows = _as_stored(spark, store, name, run)
+        rows = rows if days is None else on_days(rows, name, days)
+        parts.append(rows if "Dates" in rows.columns else conform(rows.withColumn("Dates", F.array("Date")), schema))
+    return reduce(DataFrame.union, parts) if parts else spark.createDataFrame([], schema)
+
+
 def new_run_id() -> str:
     return _utcnow().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
@@ -179,6 +220,12 @@ def write_snapshot(store: str, reports: dict[str, DataFrame], run_id: str) -> No
     """Write reports where no reader sees them yet."""
     for name, df in reports.items():
         path = f"{snapshot_dir(store, run_id)}/{name}"
+        if "Dates" in df.columns:
+            conform(df, stretched_schema(name)).write.mode("overwrite").parquet(f"{path}.stretches")
+            written = _as_stored(df.sparkSession, store, name, run_id)
+            on_each_day(written, *CHOICES[name]).write.mode("overwrite").parquet(_summary_path(store, run_id, name, "choices"))
+            day_figures_of_stretches(written).write.mode("overwrite").parquet(_summary_path(store, run_id, name, "days"))
+            continue
         write_report(df, path, name)
         written = df.sparkSession.read.schema(REPORTS[name].schema).parquet(path)
         # Neither table is squeezed into one file: a single task would have to read all that leads up to it.
@@ -283,19 +330,22 @@ def append_log(
 
 
 def build_reports(spark: SparkSession, extract: Extract, window: ReportWindow, clean_ledger: DataFrame | None = None,
-                  item_master_label: str = R.DEFAULT_ITEM_MASTER_LABEL, names=REPORT_NAMES) -> dict[str, DataFrame]:
+                  item_master_label: str = R.DEFAULT_ITEM_MASTER_LABEL, names=REPORT_NAMES,
+                  stretches: bool = False) -> dict[str, DataFrame]:
     """The reports ``names`` for ``window``. With ``clean_ledger`` (each entry once) no report
-    deduplicates the ledger again."""
+    deduplicates the ledger again. With ``stretches`` the billing reports list days of equal figures in one row."""
     x = extract
     dd = clean_ledger is not None
     ledger = clean_ledger if dd else x.ledger
     builders = {
-        "billing": lambda: R.billing_report(ledger, x.items, x.depositors, x.units, x.lists, window, deduplicated=dd),
+        "billing": lambda: R.billing_report(ledger, x.items, x.depositors, x.units, x.lists, window, deduplicated=dd,
+                                            stretches=stretches),
         "utilization": lambda: R.utilization_report(x.utilization, x.depositors, x.sites, window),
         "item_master": lambda: R.item_master_report(x.skus, ledger, x.items, x.depositors, x.sites, x.units, x.lists,
                                                     label=item_master_label, deduplicated=dd),
         "throughput": lambda: R.throughput_report(ledger, x.sites, x.depositors, window, deduplicated=dd),
-        "billing2": lambda: R.billing_gu_report(ledger, x.items, x.depositors, x.units, x.lists, window, deduplicated=dd),
+        "billing2": lambda: R.billing_gu_report(ledger, x.items, x.depositors, x.units, x.lists, window, deduplicated=dd,
+                                                stretches=stretches),
     }
     return {name: builders[name]() for name in names}
 
@@ -336,7 +386,7 @@ def nightly_refresh(
     try:
         x = Extract(spark, base_dir)
         clean = clean_ledger_table(spark, x.ledger, f"{store}/work/{run_id}/clean_ledger")
-        reports = build_reports(spark, x, window, clean)
+        reports = build_reports(spark, x, window, clean, stretches=True)
         write_snapshot(store, reports, run_id)
         counts_df = written_counts(spark, store, run_id)
         counts = {r["report"]: int(r["rows"]) for r in counts_df.collect()}
@@ -352,7 +402,8 @@ def written_counts(spark: SparkSession, store: str, run_id: str) -> DataFrame:
     """(report, rows) of the reports that one run wrote."""
     out = None
     for name in REPORT_NAMES:
-        c = _written(spark, store, name, run_id).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("report"), "rows")
+        rows = _as_stored(spark, store, name, run_id)
+        n = F.coalesce(F.sum(F.size("Dates")), F.lit(0)) if "Dates" in rows.columns else F.count(F.lit(1))
+        c = rows.agg(n.cast("bigint").alias("rows")).select(F.lit(name).alias("report"), "rows")
         out = c if out is None else out.unionByName(c)
     return out

@@ -5,13 +5,14 @@ import os
 
 import pytest
 from conftest import data_dir
-from fixtures import MiniExtract
+from fixtures import MiniExtract, standard, ts
 from pyspark.sql import functions as F
 
 from coldledger import jobs
 from coldledger.operators.ledger import unique_by_repeats, unique_entries
+from coldledger.operators.summaries import totals_of_days
 from coldledger.plans import freshness, refresh
-from coldledger.plans.params import DEFAULT_NOW, rolling_window
+from coldledger.plans.params import DEFAULT_NOW, ReportWindow, rolling_window
 from coldledger.plans.refresh import (append_log, current_snapshot, nightly_refresh, publish, read_log,
                                       read_published, replace_report)
 
@@ -148,3 +149,24 @@ def test_published_throughput_lists_its_choices_from_several_tasks(spark, tmp_pa
     listed = refresh.published_choices(spark, store, "throughput")
     assert len(listed.inputFiles()) > 1
     assert sorted(map(str, listed.collect())) == sorted(map(str, refresh.choices(rows, "throughput").collect()))
+
+
+@pytest.mark.parametrize("billing_days", [None, tuple(dt.date(2026, 1, 28) + dt.timedelta(days=d) for d in (0, 1, 3, 4, 8, 9))])
+def test_billing_is_stored_without_a_row_for_each_day(spark, tmp_path, billing_days):
+    x, store, window = standard(spark), str(tmp_path), ReportWindow(dt.date(2026, 1, 27), dt.date(2026, 2, 8), billing_days)
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2026-01-02"), 10)
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2026-01-30"), -4, "Sale")
+    x.entry("I4", "C2", "L2", "DRY", ts("2026-01-29"), 7, pallets=1)
+    x.entry("I4", "C2", "L2", "DRY", ts("2026-02-05"), -7, "Sale", pallets=1)
+    refresh.nightly_refresh(spark, x.df, store, window)
+    rows = refresh.build_reports(spark, refresh.Extract(spark, x.df), window)["billing"]
+    whole = sorted(map(str, refresh.conform(rows, refresh.REPORTS["billing"].schema).collect()))
+    assert sorted(map(str, read_published(spark, store, "billing").collect())) == whole
+    assert 0 < refresh.read_stretches(spark, store, "billing").count() < len(whole)
+    listed = refresh.published_choices(spark, store, "billing")
+    assert sorted(map(str, listed.collect())) == sorted(map(str, refresh.choices(rows, "billing").collect()))
+
+    def totals(days):
+        return sorted(map(str, totals_of_days(days, "Date").collect()))
+
+    assert totals(refresh.published_days(spark, store, "billing")) == totals(refresh.day_figures(rows))
