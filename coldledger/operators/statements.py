@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldledger.operators import ledger as L
-from coldledger.operators.joins import broadcast_if_small, lookup
+from coldledger.operators.joins import lookup
 from coldledger.operators.units import factor_columns, per_unit
 from coldledger.plans.params import BILLING_CUSTOMERS, ReportWindow
 
@@ -50,41 +52,50 @@ def restatements(
 ) -> DataFrame:
     """Billing days of ``window`` whose figures differ between what was known at ``invoiced_at`` and now.
 
-    An entry counts from its first delivery, so a repeat delivered later changes nothing. Only
-    combos that got a late entry are rolled forward again. A day that one version lacks counts as
-    zeros there.
+    An entry counts from its first delivery, so a repeat delivered later changes nothing. A day that
+    one version lacks counts as zeros there. Both versions' balances are kept side by side from one
+    day with entries to the next, so only days that differ become rows.
     """
     columns = ["item_no", "customer_no", "location_code", "storage_type", "posting_date", "quantity", "delivered_at"]
     once = L.unique_entries(ledger.withColumn("delivered_at", F.col("extracted_at")), columns)
-
-    def billed(rows: DataFrame) -> DataFrame:
-        return L.qualifying_entries(rows, items, lists, list_name, window.date_to, deduplicated=True)
-
-    known = F.col("delivered_at") < F.lit(invoiced_at)
-    touched = broadcast_if_small(billed(once.where(~known)).select(*L.KEYS).distinct())
-    amounts = {"opening": ("Opening", L.BALANCE), "in": ("InQty", L.SUM_QTY), "out": ("OutQty", L.SUM_QTY),
-               "closing": ("Closing", L.BALANCE)}
-
-    def version(rows: DataFrame, name: str) -> DataFrame:
-        days = L.roll_forward(billed(rows).join(touched, L.KEYS, "left_semi"), window)
-        return days.select(*L.KEYS, "TxnDate", *[source for source, _ in amounts.values()], F.lit(name).alias("version"))
-
-    both = version(once.where(known), "before").unionByName(version(once, "after"))
-
-    def figure(source: str, name: str) -> F.Column:
-        return F.sum(F.when(F.col("version") == name, F.col(source)).otherwise(F.lit(0)))
-
-    days = both.groupBy("TxnDate", *L.KEYS).agg(*[
-        figure(source, name).cast(dtype).alias(f"{out}_{name}")
-        for out, (source, dtype) in amounts.items() for name in ("before", "after")
+    entries = L.qualifying_entries(once, items, lists, list_name, window.date_to, deduplicated=True, also=("delivered_at",))
+    d_from, one_day = F.lit(window.date_from), dt.timedelta(days=1)
+    q, zero = L.to_units(F.col("quantity")), F.lit(0).cast("bigint")
+    versions = {"before": F.col("delivered_at") < F.lit(invoiced_at), "after": F.lit(True)}
+    event_day = F.greatest(F.col("TxnDay"), F.lit(window.date_from - one_day)).alias("EventDay")
+    events = L.on_billing_days(entries, window).dropna(subset=L.KEYS).groupBy(*L.KEYS, event_day).agg(*[
+        F.sum(F.when(known & counts, amount).otherwise(zero)).alias(f"{name}_{version}")
+        for version, known in versions.items() for name, counts, amount in (("in", q > 0, q), ("out", q < 0, -q))
     ])
-    changed = F.lit(False)
-    for out in amounts:
-        changed = changed | (F.col(f"{out}_before") != F.col(f"{out}_after"))
-    return days.where(changed).select(
-        F.col("TxnDate").alias("txn_date"), *[F.col(k).alias(v) for k, v in _COMBO_NAMES.items()],
-        *[f"{out}_{name}" for out in amounts for name in ("before", "after")],
-    )
+    by_combo = Window.partitionBy(*L.KEYS).orderBy("EventDay")
+    to_date = by_combo.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balances = events.select(
+        "*", *[F.sum(F.col(f"in_{v}") - F.col(f"out_{v}")).over(to_date).alias(f"bal_{v}") for v in versions],
+        F.date_sub(F.coalesce(F.lead("EventDay").over(by_combo), F.lit(window.date_to + one_day)), 1).alias("last"))
+
+    names = [f"{figure}_{v}" for figure in ("opening", "in", "out", "closing") for v in versions]
+    moving, still = {}, {}
+    for v in versions:
+        inward, outward, bal = F.col(f"in_{v}"), F.col(f"out_{v}"), F.col(f"bal_{v}")
+        opening = bal - inward + outward
+        # A day with neither opening stock nor inward movement isn't billed.
+        for figure, value in (("opening", opening), ("in", inward), ("out", outward), ("closing", bal)):
+            moving[f"{figure}_{v}"] = F.when(opening + inward != 0, value).otherwise(zero)
+            still[f"{figure}_{v}"] = bal if figure in ("opening", "closing") else zero
+
+    def differ(figures: dict[str, F.Column]) -> F.Column:
+        return reduce(or_, [figures[f"{f}_before"] != figures[f"{f}_after"] for f in ("opening", "in", "out", "closing")])
+
+    def stretch(days: F.Column, figures: dict[str, F.Column]) -> F.Column:
+        return F.when(differ(figures), F.struct(days.alias("days"), *[figures[n].alias(n) for n in names]))
+
+    own_day = F.when(F.col("EventDay") >= d_from, F.array("EventDay")).otherwise(F.array().cast("array<date>"))
+    following = L.list_days(window, F.greatest(F.date_add("EventDay", 1), d_from), F.col("last"))
+    found = F.filter(F.array(stretch(own_day, moving), stretch(following, still)), lambda s: s.isNotNull())
+    kinds = {"opening": L.BALANCE, "in": L.SUM_QTY, "out": L.SUM_QTY, "closing": L.BALANCE}
+    amounts = [L.from_units(F.col(n), kinds[n.split("_")[0]]).alias(n) for n in names]
+    return balances.select(*L.KEYS, F.inline(found)).select(*L.KEYS, "days", *amounts).select(
+        F.explode("days").alias("txn_date"), *[F.col(k).alias(v) for k, v in _COMBO_NAMES.items()], *names)
 
 
 def stock_ageing(ledger: DataFrame, as_of: dt.date, deduplicated: bool = False) -> DataFrame:

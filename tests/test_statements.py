@@ -148,3 +148,14 @@ def test_failed_copy_leaves_the_previous_extract(spark, tmp_path):
     again = jobs.source_extract(spark, folder, store)
     assert {r["table_name"]: tuple(r)[1:] for r in again.collect()} == first
     assert current_extract(spark, store) != folder
+
+
+def test_restatements_keep_no_row_for_each_day_before_they_differ(spark):
+    x = standard(spark)
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2026-01-02"), 10, extracted=ts("2026-01-03"))
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2026-05-30"), 5, extracted=ts("2026-06-02"))
+    days = jobs.billing_restatements(spark, x.df)
+    assert sorted((r["txn_date"].day, r["closing_before"], r["closing_after"]) for r in days.collect()) == [(30, 10, 15), (31, 10, 15)]
+    plan = days._jdf.queryExecution().optimizedPlan().toString()
+    # Days are listed last, after everything that is grouped or sorted.
+    assert plan.index("explode(") < plan.index("Window") and plan.count("explode(") == 1
