@@ -55,3 +55,12 @@ def test_raw_extract_dedups_before_filtering(spark):
     agg = text.find("min_by")
     semi = text.find("LeftSemi")
     assert agg != -1 and semi != -1 and semi < agg  # the semi joins sit above the dedup in the tree
+
+
+def test_large_ledgers_are_grouped_by_more_tasks(spark, monkeypatch):
+    ledger = spark.read.parquet(f"{data_dir('sf0.001')}/ledger_entries.parquet")
+    few = L.unique_entries(ledger, ledger.columns)
+    monkeypatch.setattr(L, "ENTRY_BYTES_A_TASK", 1000)
+    many = L.unique_entries(ledger, ledger.columns)
+    assert many.rdd.getNumPartitions() == L.partitions_for(ledger) > 8
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect()))
