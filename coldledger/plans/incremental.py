@@ -31,13 +31,16 @@ LOOKUPS = {
 # Reports in which a movement changes all later days as well.
 CARRIED_ON = {"billing": BILLING_CUSTOMERS, "billing2": BILLING_GU_CUSTOMERS}
 
+# How a run's digests are made: those made in another way are not compared but made again.
+STATE_FORM = 2
+
 Days = dict[str, str]
 
 
 def _row_digest(columns: list[str], seed: int) -> Column:
     """Adds up to the same number for the same rows in any order; nulls count by their place."""
     cols = [F.col(f"`{c}`") for c in columns]
-    return F.sum(F.xxhash64(F.lit(seed), *cols, *[c.isNull() for c in cols]).cast("decimal(38,0)")).cast("string")
+    return F.sum(F.xxhash64(F.lit(seed), *cols, *[c.isNull() for c in cols]).cast("decimal(38,0)"))
 
 
 def digests(rows: DataFrame, day: Column | None = None) -> dict[str, tuple[int, str]]:
@@ -47,10 +50,27 @@ def digests(rows: DataFrame, day: Column | None = None) -> dict[str, tuple[int,
     """
     key = F.lit("") if day is None else F.coalesce(day.cast("string"), F.lit("none"))
     columns = rows.columns
-    found = rows.groupBy(key.alias("_day")).agg(
-        F.count(F.lit(1)).alias("_rows"), _row_digest(columns, 1).alias("_a"), _row_digest(columns, 2).alias("_b")
-    )
-    return {r["_day"]: (r["_rows"], f"{r['_rows']}:{r['_a']}:{r['_b']}") for r in found.collect()}
+    return _by_day(rows.groupBy(key.alias("_day")).agg(*_counted(columns)))
+
+
+def _counted(columns: list[str]) -> list[Column]:
+    return [F.count(F.lit(1)).alias("_rows"), _row_digest(columns, 1).alias("_a"), _row_digest(columns, 2).alias("_b")]
+
+
+def _by_day(found: DataFrame) -> dict[str, tuple[int, str]]:
+    return {r["_day"]: (r["_rows"], f"{r['_rows']}:{r['_a']:f}:{r['_b']:f}") for r in found.collect()}
+
+
+def stretch_digests(stretches: DataFrame) -> dict[str, tuple[int, str]]:
+    """As :func:`digests` by date, for a billing report whose rows list their days in ``Dates``.
+
+    A row counts alike on each of its days, however they are spread over rows. It is added to the
+    others with the same days first, so no row a day is made.
+    """
+    sums = ["_rows", "_a", "_b"]
+    sets = stretches.groupBy("Dates").agg(*_counted([c for c in stretches.columns if c != "Dates"]))
+    days = sets.select(F.explode("Dates").alias("_date"), *sums).withColumn("_day", F.col("_date").cast("string"))
+    return _by_day(days.groupBy("_day").agg(*[F.sum(c).alias(c) for c in sums]))
 
 
 def _source_digests(x: Extract, clean: DataFrame, window: ReportWindow) -> dict[str, Days]:
@@ -113,15 +133,17 @@ def _published_state(spark: SparkSession, store: str) -> tuple[dict, dict]:
     if pointer is None:
         return {}, {}
     kept = R.read_text(spark, _state_path(store, pointer["run"]))
-    if kept:
-        state = json.loads(kept)
+    state = json.loads(kept) if kept else {}
+    if state.get("form") == STATE_FORM:
         return state, {name: {d: tuple(v) for d, v in days.items()} for name, days in state["reports"].items()}
-    return {}, {name: _report_digests(R.read_published(spark, store, name, pointer["run"]), name) for name in pointer["reports"]}
+    return {}, {name: _report_digests(spark, store, name, held) for name, held in pointer["reports"].items()}
 
 
-def _report_digests(rows: DataFrame, name: str) -> dict[str, tuple[int, str]]:
+def _report_digests(spark: SparkSession, store: str, name: str, held: str | dict[str, list[str]]) -> dict[str, tuple[int, str]]:
+    if name in CARRIED_ON:
+        return stretch_digests(R.read_stretches(spark, store, name, held))
     date_col = REPORTS[name].date_col
-    return digests(rows, date_col and F.col(date_col))
+    return digests(R._written(spark, store, name, held), date_col and F.col(date_col))
 
 
 def _holders(published: str | dict[str, list[str]] | None, days) -> dict[str, str]:
@@ -171,11 +193,11 @@ def _refresh(spark: SparkSession, base_dir: str, store: str, window: ReportWindo
             days, now = [""], {}
         if days:
             part = _part(window, days) if spec.date_col else window
-            rows = R.build_reports(spark, x, part, clean, names=[name])[name]
+            rows = R.build_reports(spark, x, part, clean, names=[name], stretches=True)[name]
             if spec.date_col:
-                rows = rows.where(F.col(spec.date_col).isin([dt.date.fromisoformat(d) for d in days]))
+                rows = R.on_days(rows, name, days)
             R.write_snapshot(store, {name: rows}, run_id)
-            now |= _report_digests(R._written(spark, store, name, run_id), name)
+            now |= _report_digests(spark, store, name, run_id)
         if not spec.date_col:
             now.setdefault("", (0, "0"))
         holder = _holders(pointer["reports"].get(name), had)
@@ -192,6 +214,6 @@ def _refresh(spark: SparkSession, base_dir: str, store: str, window: ReportWindo
             files[name] = runs
         else:
             files[name] = holder[""]
-    kept = {"window": span, "billing_days": _billing_days(window), "sources": sources, "reports": state}
+    kept = {"form": STATE_FORM, "window": span, "billing_days": _billing_days(window), "sources": sources, "reports": state}
     R.write_text_atomic(spark, _state_path(store, run_id), json.dumps(kept))
     return outcome, files, {name: sum(n for n, _ in days.values()) for name, days in state.items()}

@@ -9,7 +9,7 @@ from fixtures import D, standard, ts
 from pyspark.sql import functions as F
 
 from coldledger import jobs
-from coldledger.plans.incremental import incremental_refresh
+from coldledger.plans.incremental import incremental_refresh, stretch_digests
 from coldledger.plans.params import ReportWindow, rolling_window
 from coldledger.plans.refresh import build_reports, nightly_refresh, publish, read_log, read_pointer, read_published
 from coldledger.plans.registry import REPORTS, conform
@@ -107,3 +107,10 @@ def test_failure_keeps_what_is_published(spark, tmp_path):
         incremental_refresh(spark, stops, store, window)
     assert read_pointer(spark, store) == before
     assert read_log(spark, f"{store}/log").first()["status"] == "failed"
+
+
+def test_digests_by_date_do_not_depend_on_how_days_share_rows(spark):
+    days = [dt.date(2026, 1, d) for d in (1, 2, 3)]
+    together = stretch_digests(spark.createDataFrame([(days, "I1", 5)], "Dates array<date>, item string, n int"))
+    apart = stretch_digests(spark.createDataFrame([([d], "I1", 5) for d in days], "Dates array<date>, item string, n int"))
+    assert together == apart and sorted(together) == [d.isoformat() for d in days]
