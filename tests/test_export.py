@@ -14,7 +14,7 @@ from coldledger import jobs
 from coldledger.functions.text import csv_cell, csv_value, decimal_text, double_text
 from coldledger.operators import export
 from coldledger.operators.export import csv_lines, number_rows, write_csv_file
-from coldledger.plans.registry import REPORTS, order_columns
+from coldledger.plans.registry import REPORTS, Filters, order_columns
 
 
 @pytest.fixture
@@ -79,6 +79,20 @@ def test_gu_export_stores_only_lines(spark, monkeypatch):
     assert lines.count() == jobs.billing_gu_report(spark, folder).count() + 1
 
 
+def test_billing_exports_convert_quantities_after_sorting(spark, monkeypatch):
+    sorted_rows, frame = [], type(spark.range(1))
+    kept = frame.orderBy
+    monkeypatch.setattr(frame, "orderBy", lambda rows, *order: sorted_rows.append(rows.columns) or kept(rows, *order))
+    folder = data_dir("sf0.001")
+    some = Filters(date_from="2026-06-01", date_to="2026-06-02")
+    got = [r["line"] for r in jobs.billing_gu_csv(spark, folder, some).collect()]
+    assert "Closing" in sorted_rows[0] and len(sorted_rows[0]) < len(REPORTS["billing2"].columns)
+    monkeypatch.undo()
+    report = jobs.report(spark, folder, "billing2", some)
+    want = csv_lines(spark, report, order_columns(REPORTS["billing2"])).collect()
+    assert len(got) > 1 and sorted(got) == sorted(r["line"] for r in want)
+
+
 def test_throughput_csv_round_trips(spark, tmp_path):
     folder = data_dir("sf0.001")
     report = jobs.throughput_report(spark, folder)

@@ -222,3 +222,19 @@ def test_invariants_do_not_shuffle_daily_rows(spark):
     union = next(i for i, line in enumerate(lines) if "- Union" in line)
     window = max(i for i, line in enumerate(lines[:union]) if "Window [" in line)
     assert not [line for line in lines[window:union] if "Exchange" in line]
+
+
+def test_entries_of_other_depositors_are_not_shuffled(spark, tmp_path):
+    x = standard(spark).add("report_lists", ("billing_customers", "c1"))
+    x.lists.write.parquet(str(tmp_path / "lists"))  # stored, so its size is known
+    lists = spark.read.parquet(str(tmp_path / "lists"))
+    first, second = ts("2026-01-03"), ts("2026-01-04")
+    moved = x.entry("I1", "G1", "L1", "FROZEN", ts("2026-01-02"), 5, extracted=first)
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2026-01-02"), 5, extracted=second, entry_no=moved)
+    kept = x.entry("I1", "C1", "L1", "FROZEN", ts("2026-01-02"), 7, extracted=first)
+    x.entry("I1", "G1", "L1", "FROZEN", ts("2026-01-02"), 7, extracted=second, entry_no=kept)
+    for collation in (None, "UTF8_LCASE"):
+        entries = L.qualifying_entries(x.ledger, x.items, lists, "billing_customers", W.date_to, collation=collation)
+        assert [(r["entry_no"], r["CustomerNo"], r["quantity"]) for r in entries.collect()] == [(kept, "C1", 7)]
+        plan = entries._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("min_by") < plan.index("Join LeftOuter")  # marked before copies are brought together
