@@ -74,7 +74,8 @@ def _process(spark: SparkSession, store: str, batch: DataFrame, epoch_id: int) -
         stored = stored_numbers(spark, entries_path, list(bands), epoch_id)
         firsts = unseen(firsts, stored, sum(bands.values()) <= MOST_SENT)
     new = firsts.withColumn("reason", rejection_reason()).withColumn("epoch", F.lit(epoch_id))
-    _write_epoch(new, entries_path, "band")
+    # Dealt by band: if each task held rows of every band, there would be tasks times bands files to keep track of.
+    _write_epoch(new.hint("rebalance", "band"), entries_path, "band")
 
     stored = spark.read.parquet(entries_path).where(F.col("epoch") == epoch_id)
     q = F.col("quantity")

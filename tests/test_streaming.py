@@ -108,3 +108,22 @@ def test_balance_counts_repeats_once_in_large_batches(spark, tmp_path, monkeypat
 def test_ledger_keeps_first_arrivals_in_large_batches(spark, tmp_path, monkeypatch):
     store, first, second = _redelivered(spark, tmp_path, monkeypatch)
     assert sorted((r["quantity"], r["extracted_at"]) for r in stream_ledger(spark, store).collect()) == [(5, second), (10, first)]
+
+
+def test_files_of_a_batch_do_not_grow_with_its_tasks(spark, tmp_path):
+    x, night = standard(spark), dt.date(2026, 1, 1)
+    for band in range(3):
+        for i in range(40):
+            x.entry("I1", "C1", "L1", "FROZEN", ts("2026-01-01"), 1, pallets=1, extracted=dt.datetime.combine(night, dt.time(2)),
+                    entry_no=(band << ledger_stream.BAND_BITS) + i)
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
+    os.makedirs(landing)
+    _land(x.ledger, landing, [night])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small data keeps its eight tasks
+    try:
+        run_ledger_stream(spark, landing, store)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    bands = sorted(f.parent.name for f in (tmp_path / "store" / "entries").rglob("*.parquet"))
+    assert bands == ["band=0", "band=1", "band=2"]
+    assert [(r["balance"], r["entries"]) for r in stream_balance(spark, store).collect()] == [(120, 120)]
