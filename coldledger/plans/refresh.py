@@ -114,6 +114,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files and folders that the glob ``pattern`` names, none if there are none."""
+    fs, p = _fs(spark, pattern)
+    return [str(found.getPath()) for found in fs.globStatus(p) or []]
+
+
 # --------------------------------------------------------------- snapshots ---
 
 

@@ -27,7 +27,7 @@ from coldledger.operators import reports as R
 from coldledger.operators.joins import broadcast_if_small
 from coldledger.plans.ingest import BUSINESS_COLUMNS, rejection_reason
 from coldledger.plans.params import ReportWindow
-from coldledger.plans.refresh import path_exists
+from coldledger.plans.refresh import matching_paths, path_exists
 from coldledger.sources.tables import LEDGER_ENTRIES
 
 BALANCE_KEYS = ["item_no", "customer_no", "location_code", "storage_type"]
@@ -44,8 +44,12 @@ def _write_epoch(df: DataFrame, path: str, *within: str) -> None:
 
 
 def stored_numbers(spark: SparkSession, path: str, bands: list[int], epoch_id: int) -> DataFrame:
-    """Entry numbers that earlier epochs stored in ``bands``."""
-    return spark.read.parquet(path).where((F.col("epoch") < epoch_id) & F.col("band").isin(bands)).select("entry_no")
+    """Entry numbers that earlier epochs stored in ``bands``; the files of other bands aren't even listed."""
+    folders = matching_paths(spark, f"{path}/epoch=*/band={{{','.join(map(str, bands))}}}")
+    if not folders:
+        return spark.range(0).select(F.col("id").alias("entry_no"))
+    stored = spark.read.option("basePath", path).parquet(*folders)
+    return stored.where(F.col("epoch") < epoch_id).select("entry_no")
 
 
 def unseen(batch: DataFrame, stored: DataFrame, few: bool = True) -> DataFrame:
@@ -77,7 +81,10 @@ def _process(spark: SparkSession, store: str, batch: DataFrame, epoch_id: int) -
     # Dealt by band: if each task held rows of every band, there would be tasks times bands files to keep track of.
     _write_epoch(new.hint("rebalance", "band"), entries_path, "band")
 
-    stored = spark.read.parquet(entries_path).where(F.col("epoch") == epoch_id)
+    own = f"{entries_path}/epoch={epoch_id}"
+    if not path_exists(spark, own):  # nothing but repeats
+        return
+    stored = spark.read.parquet(own)
     q = F.col("quantity")
     balance = stored.groupBy(*BALANCE_KEYS).agg(
         F.sum(q).alias("balance"),

@@ -127,3 +127,26 @@ def test_files_of_a_batch_do_not_grow_with_its_tasks(spark, tmp_path):
     bands = sorted(f.parent.name for f in (tmp_path / "store" / "entries").rglob("*.parquet"))
     assert bands == ["band=0", "band=1", "band=2"]
     assert [(r["balance"], r["entries"]) for r in stream_balance(spark, store).collect()] == [(120, 120)]
+
+
+def test_only_files_of_touched_bands_are_listed(spark, tmp_path):
+    path = str(tmp_path / "entries")
+    rows = spark.range(12).select(F.col("id").alias("entry_no"), (F.col("id") % 2).alias("epoch"), F.expr("id div 4").alias("band"))
+    rows.write.partitionBy("epoch", "band").parquet(path)
+    stored = ledger_stream.stored_numbers(spark, path, [1, 2, 7], 1)
+    assert {f.split("/")[-2] for f in stored.inputFiles()} == {"band=1", "band=2"}
+    assert sorted(r[0] for r in stored.collect()) == [4, 6, 8, 10]
+    assert ledger_stream.stored_numbers(spark, path, [7], 1).collect() == []
+
+
+def test_batch_of_repeats_changes_nothing(spark, tmp_path):
+    x, nights = standard(spark), [dt.date(2026, 1, 1), dt.date(2026, 1, 2)]
+    first, second = (dt.datetime.combine(n, dt.time(2)) for n in nights)
+    no = x.entry("I1", "C1", "L1", "FROZEN", ts("2026-01-01"), 10, pallets=1, extracted=first)
+    x.entry("I1", "C1", "L1", "FROZEN", ts("2026-01-01"), 10, pallets=1, extracted=second, entry_no=no)
+    landing, store = str(tmp_path / "landing"), str(tmp_path / "store")
+    os.makedirs(landing)
+    _land(x.ledger, landing, nights)
+    run_ledger_stream(spark, landing, store, max_files_per_trigger=1)
+    assert [(r["balance"], r["entries"]) for r in stream_balance(spark, store).collect()] == [(10, 1)]
+    assert [r["extracted_at"] for r in stream_ledger(spark, store).collect()] == [first]
